@@ -9,12 +9,17 @@ def rmse(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def variance(values: Column) -> Column:
+    """Aggregate: the population variance. Equal values give exactly 0, which merged moments may miss."""
+    return F.when(F.min(values) == F.max(values), 0.0).otherwise(F.var_pop(values))
+
+
 def constant_rmse(constant: Column, rating: Column) -> Column:
     """Aggregate: the error of always predicting `constant`, which may itself be an aggregate.
 
     Mean squared error is variance plus squared bias, so the constant needs no pass of its own.
     """
-    return F.sqrt(F.var_pop(rating) + F.pow(F.avg(rating) - constant, 2))
+    return F.sqrt(variance(rating) + F.pow(F.avg(rating) - constant, 2))
 
 
 def improvement_pct(baseline_rmse: Column, model_rmse: Column) -> Column:

@@ -2,14 +2,21 @@
 
 import numpy as np
 
-from tastemill.functions.vectors import first_per_row
+from tastemill.functions.batches import first_per_run
 
 # Scores computed at a time: few enough to stay in the processor's cache.
 _CHUNK_SCORES = 2**18
 _MIN_CHUNK_ROWS = 16
 
 
+def comparable(scores: np.ndarray, decimals: int | None) -> np.ndarray:
+    """What the scores are ranked by: themselves, or their values rounded to `decimals`."""
+    return scores if decimals is None else np.rint(scores * 10.0**decimals)
+
+
 class Candidates:
+    """A block of vectors with their ids, ready to be searched by any number of queries."""
+
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids)
         self.ids = ids[order].astype(np.int64)
@@ -30,13 +37,16 @@ class Candidates:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if not len(self.ids):
             return found[0]
+        if barred is not None:
+            is_candidate = np.isin(barred[1], self.ids)
+            barred_rows, barred_columns = barred[0][is_candidate], np.searchsorted(self.ids, barred[1][is_candidate])
         step = max(_MIN_CHUNK_ROWS, _CHUNK_SCORES // len(self.ids))
         for start in range(0, len(queries), step):
             chunk = queries[start : start + step]
             rough = chunk @ self._by_position
             if barred is not None:
-                here = slice(*np.searchsorted(barred[0], [start, start + step]))
-                rough[barred[0][here] - start, np.searchsorted(self.ids, barred[1][here])] = -np.inf
+                here = slice(*np.searchsorted(barred_rows, [start, start + step]))
+                rough[barred_rows[here] - start, barred_columns[here]] = -np.inf
             rows, columns = self._contenders(chunk, rough, k, decimals)
 
             # The matrix product may round equal vectors differently. Adding the terms in a fixed
@@ -44,8 +54,7 @@ class Candidates:
             scores = np.zeros(len(rows))
             for position, values in enumerate(self._by_position):
                 scores += chunk[rows, position] * values[columns]
-            compared = scores if decimals is None else np.rint(scores * 10.0**decimals)
-            winners = np.lexsort((-compared, rows))[first_per_row(rows, k)]
+            winners = np.lexsort((-comparable(scores, decimals), rows))[first_per_run(rows, k)]
             found.append((rows[winners] + start, self.ids[columns[winners]], scores[winners]))
         return tuple(np.concatenate(part) for part in zip(*found))
 

@@ -11,10 +11,6 @@ def dot(left: str, right: str, rank: int) -> Column:
     return F.expr(" + ".join(f"double({left}[{i}]) * double({right}[{i}])" for i in range(rank)))
 
 
-def length(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
-
-
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long Arrow lists as the rows of a float64 matrix."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -30,10 +26,3 @@ def to_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
-
-
-def first_per_row(rows: np.ndarray, k: int) -> np.ndarray:
-    """A mask of the first `k` entries of every run in the sorted array `rows`."""
-    keep = np.ones(len(rows), dtype=bool)
-    keep[k:] = rows[k:] != rows[:-k]
-    return keep

@@ -15,10 +15,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import Lookup
-from tastemill.operators.least_squares import fit_side, pair_totals
+from tastemill.operators.joins import lookup_join
+from tastemill.operators.least_squares import fit_items, fit_users
 from tastemill.operators.model import ITERATIONS, RANK, REG, FactorModel
 from tastemill.operators.ordering import total_before
+from tastemill.operators.pairs import RatedPairs
 from tastemill.session import checkpointed
 from tastemill.settings import BLOCK_RATINGS, HOT_KEY_ROWS
 
@@ -27,6 +28,9 @@ SIDES = ["userid", "itemid"]
 # With more users and items than this, every iteration is done by `least_squares`.
 MAX_CODES = 2**31 - 1
 
+# The most ratings that are fitted as a single block.
+_ONE_BLOCK_RATINGS = 40_000
+
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -56,13 +60,11 @@ class TrainingSet:
         spark = rows.sparkSession
         self._rows = rows
         self.n_rows = rows.count()
-        # As many blocks as cores, unless that makes them tiny or too large for memory.
-        per_core = self.n_rows / spark.sparkContext.defaultParallelism
-        block_rows = min(max(per_core, HOT_KEY_ROWS.of(spark)), BLOCK_RATINGS.of(spark))
-        self._n_blocks = math.ceil(self.n_rows / block_rows)
+        self._n_blocks = _block_count(self.n_rows, BLOCK_RATINGS.of(spark))
+        code_rows = max(self.n_rows / self._n_blocks, HOT_KEY_ROWS.of(spark))
 
         ids = rows.unpivot([], SIDES, "side", "id").groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
-        ids = ids.withColumn("n_codes", F.ceil(F.col("n_ratings") / block_rows))
+        ids = ids.withColumn("n_codes", F.ceil(F.col("n_ratings") / code_rows))
         self._codes = checkpointed(total_before(ids, ["side", "id"], "n_codes", "first_code"))
         n_codes, n_ids = self._codes.agg(F.coalesce(F.sum("n_codes"), F.lit(0)), F.count("*")).collect()[0]
         self._has_shared_ids = n_codes > n_ids
@@ -105,7 +107,7 @@ class TrainingSet:
         coded = self._rows.select(*SIDES, F.col("rating").cast("float"), *keep, lot.alias("_lot"))
         for side in SIDES:
             codes = self._codes_of(side).select(side, "first_code", "n_codes")
-            coded = Lookup.choose(self._rows, codes, [side]).join(coded, codes)
+            coded = lookup_join(coded, codes, [side], like=self._rows)
             code = F.col("first_code") + F.pmod("_lot", "n_codes")
             coded = coded.withColumn(side, code.cast("int")).drop("first_code", "n_codes")
         return coded.drop("_lot")
@@ -118,19 +120,27 @@ class TrainingSet:
         return checkpointed(vectors.select(side, "features"))
 
 
+def _block_count(n_ratings: int, max_block_ratings: int) -> int:
+    """Twice the blocks for four times the ratings, as every two blocks exchange factors in each iteration.
+
+    The random start depends on the blocks. Taking them from the data alone, and not from the number of
+    cores, makes a rerun agree on any cluster.
+    """
+    doublings = math.ceil(math.log(max(n_ratings / _ONE_BLOCK_RATINGS, 1), 4))
+    return max(2**doublings, math.ceil(n_ratings / max_block_ratings))
+
+
 def _random_users(rows: DataFrame, params: AlsParams) -> DataFrame:
     numbers = [F.hash("userid", F.lit(i), F.lit(params.seed)) / 2**31 for i in range(params.rank)]
     return checkpointed(rows.select("userid").distinct().withColumn("features", F.array(numbers)))
 
 
 def _iterate_exactly(rows: DataFrame, users: DataFrame, params: AlsParams, iterations: int) -> FactorModel:
-    pairs = checkpointed(pair_totals(rows))
-
-    def solved(side: str, fixed: DataFrame) -> DataFrame:
-        vectors = fit_side(pairs, side, fixed, params.reg, params.alpha)
-        return checkpointed(vectors.select(side, F.col("features").cast("array<float>")))
+    def kept(vectors: DataFrame) -> DataFrame:
+        return checkpointed(vectors.drop("n_ratings").withColumn("features", F.col("features").cast("array<float>")))
 
-    for _ in range(iterations):
-        items = solved("itemid", users)
-        users = solved("userid", items)
+    with RatedPairs(rows) as pairs:
+        for _ in range(iterations):
+            items = kept(fit_items(pairs, users, params.reg, params.alpha))
+            users = kept(fit_users(pairs, items, params.reg, params.alpha))
     return FactorModel(users, items)

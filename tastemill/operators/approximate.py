@@ -19,7 +19,7 @@ from tastemill.operators.recommend import LIST_LENGTH, best_items, directions
 from tastemill.operators.topk import as_places, merge_matches, top_k, without_self
 from tastemill.session import checkpointed
 
-# These bound everything that is collected: the sample, the cell centres and the pilots' matches.
+# These bound everything that is collected: the sample, and the matches of cell centres and pilots.
 MAX_CELLS = 8_192
 SAMPLE_PER_CELL = 32
 PILOTS = 300
@@ -41,16 +41,10 @@ def approximate_best_items(model: FactorModel, k: int = LIST_LENGTH, recall: flo
         return best_items(model, k)
     pilots, centres = sample[:PILOTS], _cell_centres(sample[PILOTS:], n_cells)
 
-    spark = users.sparkSession
-    cell = _nearest_cells(spark, centres, 1)[0]
-    rankings = checkpointed(as_places(top_k(_as_table(spark, centres, "cell"), model.items, MAX_SHORTLIST, "cell")))
-    wanted = as_places(top_k(_as_table(spark, pilots, "userid").withColumn("cell", cell), model.items, k))
-    depths = wanted.select("cell", "itemid").join(rankings, ["cell", "itemid"], "left").select("place").collect()
-    depth = _quantile([row.place or math.inf for row in depths], recall)
-    if max(depth, k) > MAX_SHORTLIST:
+    shortlists = _shortlists(model.items, pilots, centres, k, recall)
+    if shortlists is None:
         return best_items(model, k)
-
-    shortlists = rankings.where(F.col("place") <= max(depth, k)).join(model.items, "itemid")
+    cell = _nearest_cells(users.sparkSession, centres, 1)[0]
     return top_k(users.withColumn("cell", cell), shortlists, k, within="cell").drop("cell")
 
 
@@ -59,7 +53,8 @@ def similar_users(users: DataFrame, k: int = LIST_LENGTH, recall: float = 0.93)
     spark = users.sparkSession
     units = directions(users, "userid")
     # Ties go to the lower id, so further copies of a vector can be nobody's neighbour.
-    eligible = checkpointed(top_n(units, ["features"], ["userid"], k + 1).drop("place"))
+    copies = [F.xxhash64("features"), "features"]
+    eligible = checkpointed(top_n(units, copies, ["userid"], k + 1).drop("place"))
     n_eligible = eligible.count()
     if n_eligible <= PILOTS:
         lists = top_k(units, eligible, k + 1, "userid", "userid")
@@ -75,6 +70,22 @@ def similar_users(users: DataFrame, k: int = LIST_LENGTH, recall: float = 0.93)
     return as_places(without_self(lists, "userid", k), "other_userid", "similarity")
 
 
+def _shortlists(items: DataFrame, pilots: np.ndarray, centres: np.ndarray, k: int, recall: float) -> DataFrame | None:
+    """Each `cell`'s best items: as many as hold the share `recall` of its pilots' true lists, if so few do."""
+    spark = items.sparkSession
+    searched = top_k(_as_table(spark, np.vstack([pilots, centres]), "row"), items, max(k, MAX_SHORTLIST), "row")
+    ranked = np.stack(searched.select("row", "matches.id").toArrow().sort_by("row")["id"].to_numpy())
+    wanted, by_cell = ranked[: len(pilots), :k], ranked[len(pilots) :]
+
+    homes = _nearest(pilots, centres, 1)[:, 0]
+    found = np.sum([np.isin(by_cell[home], best) for home, best in zip(homes, wanted)], axis=0).cumsum()
+    depth = max(k, np.searchsorted(found, recall * wanted.size) + 1)
+    if depth > by_cell.shape[1]:
+        return None
+    lists = spark.createDataFrame(pa.table({"cell": np.arange(len(centres)), "ids": from_matrix(by_cell[:, :depth])}))
+    return lists.select("cell", F.explode("ids").alias("itemid")).join(items, "itemid")
+
+
 def _probes_needed(pilots: np.ndarray, users: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
     """How many of their nearest cells hold the share `recall` of the pilots' true neighbours."""
     exact = top_k(_as_table(users.sparkSession, pilots, "pilot"), users, k + 1, "pilot", "userid")

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.errors import constant_rmse
-from tastemill.operators.joins import Lookup
-from tastemill.operators.least_squares import OTHER_SIDE, pair_totals
+from tastemill.operators.joins import lookup_join
 from tastemill.operators.model import REG
+from tastemill.operators.pairs import RatedPairs
 from tastemill.operators.splits import TEST, TRAIN, in_split
 from tastemill.session import checkpointed
 
@@ -36,24 +36,21 @@ def bias_predictions(split: DataFrame, reg: float = REG, sweeps: int = 10) -> Da
     Each sweep sets all item offsets, then all user offsets, to their mean remaining error on train
     divided by `1 + reg`. Users and items that train lacks keep offset 0.
     """
-    pairs = checkpointed(pair_totals(split.where(in_split(TRAIN))))
-    mean = F.lit(pairs.agg(F.try_divide(F.sum("total"), F.sum("n_ratings"))).collect()[0][0]).cast("double")
-    zeros = {side: pairs.select(side).distinct().withColumn("offset", F.lit(0.0)) for side in OTHER_SIDE}
-    lookups = {side: Lookup.choose(pairs, table, [side]) for side, table in zeros.items()}
-
-    def refitted(side: str, fixed: DataFrame) -> DataFrame:
-        rated = lookups[OTHER_SIDE[side]].join(pairs, fixed)
+    with RatedPairs(split.where(in_split(TRAIN))) as pairs:
+        mean = F.lit(pairs.rows.agg(F.try_divide(F.sum("total"), F.sum("n_ratings"))).collect()[0][0]).cast("double")
         remaining = F.sum(F.col("total") - F.col("n_ratings") * (mean + F.col("offset")))
-        return rated.groupBy(side).agg((remaining / ((1 + reg) * F.sum("n_ratings"))).alias("offset"))
+        offset = (remaining / ((1 + reg) * F.sum("n_ratings"))).alias("offset")
 
-    offsets = zeros
-    for _ in range(sweeps):
-        items = checkpointed(refitted("itemid", offsets["userid"]))
-        offsets = {"itemid": items, "userid": refitted("userid", items)}
+        rated = pairs.rows.withColumn("offset", F.lit(0.0))
+        for _ in range(sweeps):
+            items = checkpointed(rated.groupBy("itemid").agg(offset))
+            users = pairs.with_items(items).groupBy("userid").agg(offset)
+            rated = pairs.with_users(users)
+        users = checkpointed(users)
 
     test = split.where(in_split(TEST))
     predicted = test.withColumn("prediction", mean)
-    for side, table in {"userid": checkpointed(offsets["userid"]), "itemid": offsets["itemid"]}.items():
-        predicted = Lookup.choose(test, table, [side]).join(predicted, table, "left")
+    for key, offsets in {"userid": users, "itemid": items}.items():
+        predicted = lookup_join(predicted, offsets, [key], "left", like=test)
         predicted = predicted.withColumn("prediction", F.col("prediction") + F.zeroifnull("offset")).drop("offset")
     return predicted

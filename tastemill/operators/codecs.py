@@ -1,26 +1,39 @@
 """Typed rows to JSON documents and back.
 
-Decoders never fail on a bad document. Each returns one row per document of its type, with a `status`
-and, unless that is `ok`, the original `doc_json` for the quarantine.
+The `decode_*` functions are for documents of unknown quality, and never fail on a bad one. Each returns
+one row per document of its type, with a `status` and, unless that is `ok`, the original `doc_json`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tastemill.functions.jsonvalues import is_given, is_true, json_integer, json_kind, json_members, json_string
 from tastemill.functions.text import comma_entries, to_integer
-from tastemill.schemas import DECLARED_MAPPING, DOCUMENT_MEMBERS, GENRES, RATINGS
+from tastemill.operators.sizes import over_all_cores
+from tastemill.schemas import DECLARED_MAPPING, DOCUMENT_MEMBERS, DOCUMENT_TABLES, GENRES, RATINGS
 
 
-def to_document(doc_type: str, id_column: str | None = None) -> Column:
+def to_document(doc_type: str, with_id: bool = False) -> Column:
     """The current row as a JSON document of the given type. Nulls are written, not left out.
 
-    With `id_column`, the document is wrapped as `{"_id": ..., "_source": document}`.
+    `with_id` wraps it as `{"_id": doc_id, "_source": document}`.
     """
-    document = F.struct([F.col(column).alias(member) for member, column in DOCUMENT_MEMBERS[doc_type].items()])
-    if id_column:
-        document = F.struct(F.col(id_column).alias("_id"), document.alias("_source"))
-    return F.to_json(document, {"ignoreNullFields": "false"})
+    members = ", ".join(f"{column} AS `{member}`" for member, column in DOCUMENT_MEMBERS[doc_type].items())
+    document = f"struct(doc_id AS _id, struct({members}) AS _source)" if with_id else f"struct({members})"
+    return F.to_json(F.expr(document), {"ignoreNullFields": "false"})
+
+
+def from_documents(lines: DataFrame, doc_type: str, with_id: bool = False) -> DataFrame:
+    """The rows that `to_document` made the text in `value` from. Damaged text fails the job."""
+    members, table = DOCUMENT_MEMBERS[doc_type], DOCUMENT_TABLES[doc_type]
+    schema = StructType([StructField(member, table[column].dataType) for member, column in members.items()])
+    paths = {column: member for member, column in members.items()}
+    if with_id:
+        schema = StructType().add("_id", "string").add("_source", schema)
+        paths = {"doc_id": "_id"} | {column: f"_source.{member}" for column, member in paths.items()}
+    parsed = lines.select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("document"))
+    return parsed.select([F.col(f"document.{path}").alias(column) for column, path in paths.items()])
 
 
 def decode_ratings(documents: DataFrame) -> DataFrame:
@@ -65,12 +78,16 @@ def has_genre(wanted: str, unwanted: str | None = None) -> Column:
     def matches(members: Column) -> Column:
         return is_true(members[wanted]) & (~is_true(members[unwanted]) if unwanted else True)
 
-    return (F.col("doc_type") == "Item") & F.exists(F.array(json_members(F.col("doc_json"))), matches)
+    # Unless its name is written with escapes, the flag shows in the text, which spares most parsing.
+    body = F.col("doc_json")
+    may_match = (F.col("doc_type") == "Item") & body.rlike(rf'"\Q{wanted}\E"\s*:\s*true|\\')
+    return may_match & F.exists(F.array(json_members(body)), matches)
 
 
 def mapping_drift(documents: DataFrame, mapping: dict[str, dict[str, str]] = DECLARED_MAPPING) -> DataFrame:
     """Count documents per type, top-level member and JSON kind, and judge each against `mapping`."""
-    members = documents.select("doc_type", F.explode(json_members(F.col("doc_json"))).alias("field_name", "value"))
+    bodies = over_all_cores(documents, "doc_id")
+    members = bodies.select("doc_type", F.explode(json_members(F.col("doc_json"))).alias("field_name", "value"))
     kinds = members.groupBy("doc_type", "field_name", json_kind(F.col("value")).alias("json_kind"))
     declared = F.lit(None).cast("string")
     for doc_type, fields in mapping.items():
@@ -88,7 +105,8 @@ def mapping_drift(documents: DataFrame, mapping: dict[str, dict[str, str]] = DEC
 def _decoded(
     documents: DataFrame, doc_type: str, typed: dict[str, Column], has_bad_field: Column | bool = False
 ) -> DataFrame:
-    parsed = documents.where(F.col("doc_type") == doc_type).withColumn("members", json_members(F.col("doc_json")))
+    bodies = over_all_cores(documents.where(F.col("doc_type") == doc_type), "doc_id")
+    parsed = bodies.withColumn("members", json_members(F.col("doc_json")))
     status = F.when(F.col("members").isNull(), "malformed").when(F.lit(has_bad_field), "bad_field").otherwise("ok")
     evidence = F.when(F.col("status") != "ok", F.col("doc_json"))
     judged = parsed.withColumns(typed).withColumn("status", status)

@@ -1,51 +1,74 @@
-"""Connected components of the graph of who rated what, by randomised contraction.
+"""Connected components of the graph of who rated what, by randomized contraction.
 
-In every sweep each node is renamed to the smallest hash among itself and its neighbours. That merges
-a constant share of the nodes whatever the graph's shape, so the number of sweeps is logarithmic even
-for one long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-XXH64 is one-to-one on 64-bit integers, so renaming never merges unconnected nodes.
+In every sweep the nodes are hashed, each task finds the components among its own edges, and each node
+takes the smallest name that any task connects it to. That merges a constant share of the nodes whatever
+the graph's shape, so the number of sweeps is logarithmic even for one long chain (Bögeholz, Brand and
+Todor, "In-database connected component analysis", 2020). Ratings are dense enough to need about two.
+XXH64 is one-to-one on 64-bit integers, so hashing never merges unconnected nodes.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import Lookup, lookup_join
-from tastemill.session import checkpointed
+from tastemill.functions.batches import Batches, in_chunks
+from tastemill.operators.joins import lookup_join
+from tastemill.session import staged
+from tastemill.settings import BLOCK_RATINGS
 
 
 def user_components(ratings: DataFrame) -> DataFrame:
     """Per user: their `component`, named by its smallest user id, and its `n_users` and `n_items`."""
     pairs = ratings.select("userid", "itemid").dropna()
     # A user is merged into one of their items at once, which leaves the far smaller graph of items.
-    anchors = checkpointed(pairs.groupBy("userid").agg(F.min("itemid").alias("node")))
-    links = lookup_join(pairs, anchors, ["userid"]).select(F.col("node").alias("a"), F.col("itemid").alias("b"))
-    links = checkpointed(links.distinct())
+    anchors = staged(pairs.groupBy("userid").agg(F.min("itemid").alias("node")))
+    links = lookup_join(pairs, anchors, ["userid"]).selectExpr("node AS a", "itemid AS b")
+    items = label_nodes(pairs.selectExpr("itemid AS node").distinct(), links)
 
-    items = checkpointed(label_nodes(links.select(F.col("b").alias("node")).distinct(), links))
-    users = checkpointed(lookup_join(anchors, items, ["node"]).select("userid", "label"))
-    user_totals = users.groupBy("label").agg(F.min("userid").alias("component"), F.count("*").alias("n_users"))
-    totals = user_totals.join(items.groupBy("label").agg(F.count("*").alias("n_items")), "label")
-    return lookup_join(users, checkpointed(totals), ["label"]).drop("label")
+    anchored = anchors.groupBy("node").agg(F.min("userid").alias("first_user"), F.count("*").alias("n_users"))
+    totals = items.join(anchored, "node", "left").groupBy("label").agg(
+        F.min("first_user").alias("component"), F.sum("n_users").alias("n_users"), F.count("*").alias("n_items")
+    )
+    users = lookup_join(anchors, items, ["node"])
+    return lookup_join(users, staged(totals), ["label"]).select("userid", "component", "n_users", "n_items")
 
 
 def label_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each `node` a `label` that it shares with exactly the nodes that edges `(a, b)` lead to."""
+    connect = partial(_stars, n_edges=BLOCK_RATINGS.of(nodes.sparkSession))
     labelled = nodes.withColumn("label", F.col("node"))
-    edges = edges.where("a != b")
-    while not edges.isEmpty():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("label"), "a", "b")
-        names = checkpointed(ends.groupBy("label").agg(F.min(F.least(F.xxhash64("a"), F.xxhash64("b"))).alias("new")))
-        edges = checkpointed(_renamed(edges, names))
+    while True:
+        hashed = edges.selectExpr("xxhash64(a) AS a", "xxhash64(b) AS b")
+        stars = staged(hashed.mapInArrow(connect, "a bigint, b bigint"))
+        names = stars.groupBy(F.col("a").alias("label")).agg(F.min("b").alias("new"))
         # A finished component is hashed along with the rest, which keeps its label apart from theirs.
-        moved = lookup_join(labelled, names, ["label"], "left")
-        labelled = moved.select("node", F.coalesce("new", F.xxhash64("label")).alias("label"))
-    return labelled
+        moved = lookup_join(labelled.withColumn("label", F.xxhash64("label")), names, ["label"], "left")
+        labelled = staged(moved.select("node", F.coalesce("new", "label").alias("label")))
+        edges = staged(_renamed(stars, names))
+        if edges.isEmpty():
+            return labelled
+
+
+def _stars(batches: Batches, n_edges: int) -> Batches:
+    """Replace every `n_edges` edges by one from each of their nodes to the smallest that it reaches."""
+    for edges in in_chunks(batches, n_edges):
+        nodes, (a, b) = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+        root = np.arange(len(nodes))
+        while len(a):
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+            apart = root[a] != root[b]
+            a, b = root[a[apart]], root[b[apart]]
+        yield pa.record_batch({"a": nodes, "b": nodes[root]})
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     renamed = edges
     for end in ("a", "b"):
-        table = names.toDF(end, f"new_{end}")
-        renamed = Lookup.choose(edges, table, [end]).join(renamed, table)
+        renamed = lookup_join(renamed, names.toDF(end, f"new_{end}"), [end], like=edges)
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return renamed.where("new_a != new_b").select(*ends).distinct()

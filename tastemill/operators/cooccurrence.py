@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.vectors import first_per_row, to_lists
+from tastemill.functions.batches import first_per_run
+from tastemill.functions.vectors import to_lists
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import number_rows, top_n
 from tastemill.operators.recommend import LIST_LENGTH
@@ -156,6 +157,6 @@ def _best_in_stripe(stripe: pa.Table, size: int, k: int) -> pa.Table:
     best = []
     for own, other in ((row["itemid"], column["itemid"]), (column["itemid"], row["itemid"])):
         order = np.lexsort((other, -overlap, own))
-        kept = order[first_per_row(own[order], k)]
+        kept = order[first_per_run(own[order], k)]
         best.append(pa.table({"itemid": own, "other_itemid": other, "n_both": n_both, "overlap": overlap}).take(kept))
     return pa.concat_tables(best)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.errors import improvement_pct, rmse
 from tastemill.functions.ratings import genre_names, is_complete
 from tastemill.operators.baselines import baseline_rmse, fitted_mean
-from tastemill.operators.joins import Lookup
+from tastemill.operators.joins import lookup_join
 from tastemill.operators.model import FactorModel
 from tastemill.operators.recommend import LIST_LENGTH, best_items
 from tastemill.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, in_split
@@ -78,7 +78,7 @@ def error_by_segment(split: DataFrame, model: FactorModel, movies: DataFrame) ->
     genres = movies.select("itemid", genre_names().alias("genres"))
     scored = model.score(test).withColumn("mean", split.agg(fitted_mean()).scalar())
     for key, table in {"userid": activity, "itemid": genres}.items():
-        scored = Lookup.choose(test, table, [key]).join(scored, table, "left")
+        scored = lookup_join(scored, table, [key], "left", like=test)
 
     band = F.when(F.col("n_train") >= 100, "100+").when(F.col("n_train") >= 10, "10-99").otherwise("0-9")
     in_genres = F.when(F.size("genres") > 0, F.col("genres")).otherwise(F.lit(["none"]))
@@ -107,7 +107,7 @@ def cold_start_report(split: DataFrame) -> DataFrame:
     held_out = marked = pairs.where(F.col(VALIDATION) + F.col(TEST) > 0)
     for key in ("userid", "itemid"):
         trained = pairs.where(F.col(TRAIN) > 0).select(key).distinct().withColumn(f"knows_{key}", F.lit(True))
-        marked = Lookup.choose(held_out, trained, [key]).join(marked, trained, "left")
+        marked = lookup_join(marked, trained, [key], "left", like=held_out)
 
     cold_user, cold_item = F.col("knows_userid").isNull(), F.col("knows_itemid").isNull()
     category = (

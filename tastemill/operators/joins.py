@@ -2,22 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from tastemill.operators.sizes import fits_broadcast, spark_broadcasts
 from tastemill.operators.skew import HotKeys, find_hot_keys
-from tastemill.settings import BROADCAST_BYTES
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows, measured rather than estimated, are within the broadcast limit."""
-    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in df.schema), F.lit(8))
-    return (df.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= BROADCAST_BYTES.of(df.sparkSession)
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 @dataclass(frozen=True)
@@ -41,16 +30,21 @@ class Lookup:
         """An inner, left, left_semi or left_anti join."""
         if not self.hot:
             return facts.join(F.broadcast(table) if self.broadcast else table, self.keys, how)
-        salts = F.when(self.hot.match, max(self.hot.pieces.values())).otherwise(1)
         # The source partition spreads even identical rows, and is the same when a task is retried.
-        salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        salted = self.hot.salted(facts, by=F.spark_partition_id())
+        return salted.join(self.hot.replicated(table), [*self.keys, "_salt"], how).drop("_salt")
+
 
+def lookup_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join without shuffling the facts if `table` is small, and without a hot task if it is not.
 
-def lookup_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join without shuffling the facts if `table` is small, and without a hot task if it is not."""
-    return Lookup.choose(facts, table, keys).join(facts, table, how)
+    `like` has the same hot keys as `facts` but is cheaper to sample, say the facts before other joins.
+    """
+    if spark_broadcasts(table):
+        return facts.join(table, keys, how)
+    return Lookup.choose(facts if like is None else like, table, keys).join(facts, table, how)
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -58,14 +52,6 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str =
     return Lookup(keys, hot=find_hot_keys(facts, keys)).join(facts, table, how)
 
 
-def _bytes(value: Column, kind: DataType) -> Column | int:
-    if isinstance(kind, (StringType, BinaryType)):
-        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(kind, StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in kind), 16)
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return 16 + 8 * F.coalesce(F.array_size(value), F.lit(0))
-    if isinstance(kind, ArrayType):
-        elements = F.aggregate(value, F.lit(0), lambda total, x: total + _bytes(x, kind.elementType))
-        return 16 + F.coalesce(elements, F.lit(0))
-    return 8
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """For a join without hot keys: mark `df` for broadcast if it is small but Spark cannot tell."""
+    return F.broadcast(df) if not spark_broadcasts(df) and fits_broadcast(df) else df

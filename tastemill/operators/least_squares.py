@@ -1,80 +1,55 @@
-"""Solving one side of a factor model exactly while the other side stays fixed.
+"""Solving one side of a factor model exactly, in double precision, while the other side stays fixed.
 
-A vector x minimises `sum((x . y - rating)^2) + reg * n * |x|^2` over its n ratings. That needs only
-the sums of `y y'` and of `rating * y`, which are ordinary aggregates: they combine before the shuffle,
-so no task ever sees all ratings of a hot user or item, and they can be kept as streaming state.
+Every task reduces its ratings to normal equations of fixed size before they are brought together,
+so no task sees all ratings of a hot user or item.
+
+With `alpha` the feedback is implicit: every pair of a user and an item is a target, 1 with weight
+`1 + alpha` if it was rated, else 0 with weight 1.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.batches import Batches
+from tastemill.functions.equations import EQUATIONS, SOLUTIONS, partial_sums, solutions
 from tastemill.functions.ratings import is_complete
-from tastemill.functions.vectors import from_matrix, to_matrix
+from tastemill.functions.vectors import to_matrix
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.model import REG, FactorModel, rank_of
+from tastemill.operators.pairs import RatedPairs
 from tastemill.schemas import GENRE_FLAGS
 
-OTHER_SIDE = {"userid": "itemid", "itemid": "userid"}
-
-
-def pair_totals(ratings: DataFrame) -> DataFrame:
-    """Per rated pair: `n_ratings` and their `total`. Repeats then cost nothing in later steps."""
-    by_pair = ratings.where(is_complete()).groupBy("userid", "itemid")
-    return by_pair.agg(F.count("*").alias("n_ratings"), F.sum("rating").cast("double").alias("total"))
-
-
-def normal_equations(rated: DataFrame, key: str, rank: int) -> DataFrame:
-    """Per `key`, from rows of `n_ratings`, `total` and the fixed side's `features`: count and sums.
-
-    `sums` holds the upper triangle of the left-hand matrix, row by row, then the right-hand side.
-    """
-    terms = rated.selectExpr(key, "n_ratings", "total", *(f"double(features[{i}]) AS y{i}" for i in range(rank)))
-    products = [f"n_ratings * y{i} * y{j}" for i, j in zip(*np.triu_indices(rank))]
-    products += [f"total * y{i}" for i in range(rank)]
-    sums = F.expr(f"array({', '.join(f'sum({product})' for product in products)})")
-    return terms.groupBy(key).agg(F.sum("n_ratings").alias("n_ratings"), sums.alias("sums"))
 
+def fit_users(pairs: RatedPairs, items: DataFrame, reg: float = REG, alpha: float | None = None) -> DataFrame:
+    """`n_ratings` and the best `features` of every user who rated one of `items`."""
+    rated = pairs.by_user(pairs.with_items(items.select("itemid", "features")))
+    return _fit(rated, "userid", items, reg, alpha, is_grouped=not pairs.hot_users)
 
-def solve(equations: DataFrame, rank: int, reg: float = REG, shared: np.ndarray | float = 0.0) -> DataFrame:
-    """Replace `sums` by the solution, `features`. `shared` is added to every left-hand matrix."""
-    rows, columns = np.triu_indices(rank)
-    symmetric = np.empty((rank, rank), dtype=int)
-    symmetric[rows, columns] = symmetric[columns, rows] = np.arange(len(rows))
 
-    @F.arrow_udf("array<double>")
-    def solution(n_ratings: pa.Array, sums: pa.Array) -> pa.Array:
-        sums = to_matrix(sums)
-        ridge = reg * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
-        solved = np.linalg.solve(sums[:, symmetric] + shared + ridge, sums[:, len(rows) :, None])
-        return from_matrix(solved[:, :, 0])
+def fit_items(pairs: RatedPairs, users: DataFrame, reg: float = REG, alpha: float | None = None) -> DataFrame:
+    """`n_ratings` and the best `features` of every item that one of `users` rated."""
+    return _fit(pairs.with_users(users.select("userid", "features")), "itemid", users, reg, alpha, is_grouped=False)
 
-    return equations.withColumn("features", solution("n_ratings", "sums")).drop("sums")
 
+def partial_equations(rated: DataFrame, key: str) -> DataFrame:
+    """Each task's share of the equations of every `key`, which is renamed to `id`."""
+    return _terms(rated, key).mapInArrow(partial_sums, EQUATIONS)
 
-def fit_side(
-    pairs: DataFrame, key: str, fixed: DataFrame, reg: float = REG, alpha: float | None = None
-) -> DataFrame:
-    """The best `features` for every `key` in `pair_totals`, given the other side's factor table.
 
-    With `alpha` the feedback is implicit: every pair of a user and an item is a target, 1 with weight
-    `1 + alpha` if it is among `pairs`, else 0 with weight 1.
-    """
-    other, rank = OTHER_SIDE[key], rank_of(fixed)
-    rated = lookup_join(pairs, fixed.select(other, "features"), [other])
-    if alpha is None:
-        return solve(normal_equations(rated, key, rank), rank, reg)
-    # Divided by alpha, the implicit equations are the explicit ones plus a term that all keys share.
-    targets = rated.withColumns({"n_ratings": F.lit(1), "total": F.lit(1 + 1 / alpha)})
-    return solve(normal_equations(targets, key, rank), rank, reg / alpha, _gram(fixed, "features", rank) / alpha)
+def solve(equations: DataFrame, key: str, reg: float = REG, shared: np.ndarray | float = 0.0) -> DataFrame:
+    """`key`, `n_ratings` and `features` from equations in which the rows of an id follow each other."""
+    return equations.mapInArrow(partial(solutions, reg=reg, shared=shared), SOLUTIONS).withColumnRenamed("id", key)
 
 
 def fold_in_users(ratings: DataFrame, model: FactorModel, reg: float = REG) -> DataFrame:
     """Vectors for the users whom the model lacks, from their ratings of items that it has."""
     rows = ratings.where(is_complete()).select("userid", "itemid", "rating")
     newcomers = lookup_join(rows, model.users.select("userid"), ["userid"], "left_anti")
-    return fit_side(pair_totals(newcomers), "userid", model.items, reg)
+    return fit_users(RatedPairs(newcomers), model.items, reg)
 
 
 def factors_from_genres(movies: DataFrame, items: DataFrame, reg: float = REG) -> DataFrame:
@@ -82,8 +57,8 @@ def factors_from_genres(movies: DataFrame, items: DataFrame, reg: float = REG) -
     rank, width = rank_of(items), 1 + len(GENRE_FLAGS)
     traits = F.expr(f"array(1D, {', '.join(f'if({flag}, 1D, 0D)' for flag in GENRE_FLAGS)})")
     described = movies.select("itemid", traits.alias("traits"))
-    known = described.join(items, "itemid").select(F.concat("traits", "features").alias("both"))
-    gram = _gram(known, "both", width + rank)
+    known = described.join(items, "itemid").select(F.concat("traits", "features").alias("features"))
+    gram = _gram(known, width + rank)
     weights = np.linalg.solve(gram[:width, :width] + reg * np.eye(width), gram[:width, width:])
 
     terms = (" + ".join(f"traits[{i}] * {w!r}D" for i, w in enumerate(column)) for column in weights.T.tolist())
@@ -91,14 +66,33 @@ def factors_from_genres(movies: DataFrame, items: DataFrame, reg: float = REG) -
     return unknown.select("itemid", F.expr(f"array({', '.join(terms)})").alias("features"))
 
 
-def _gram(df: DataFrame, column: str, width: int) -> np.ndarray:
-    """The sum of `v v'` over the vectors in `column`. Only its width-by-width cells are collected."""
+def _fit(rated: DataFrame, key: str, fixed: DataFrame, reg: float, alpha: float | None, is_grouped: bool) -> DataFrame:
+    shared = 0.0
+    if alpha is not None:
+        # Divided by alpha, the implicit equations are the explicit ones plus a term that all keys share.
+        rated = rated.withColumns({"n_ratings": F.lit(1), "total": F.lit(1 + 1 / alpha)})
+        reg, shared = reg / alpha, _gram(fixed, rank_of(fixed)) / alpha
+    if not is_grouped:
+        return solve(partial_equations(rated, key).repartition("id").sortWithinPartitions("id"), key, reg, shared)
+
+    def sum_and_solve(batches: Batches) -> Batches:
+        return solutions(partial_sums(batches), reg, shared)
+
+    return _terms(rated, key).mapInArrow(sum_and_solve, SOLUTIONS).withColumnRenamed("id", key)
+
+
+def _terms(rated: DataFrame, key: str) -> DataFrame:
+    return rated.selectExpr(f"bigint({key}) AS id", "bigint(n_ratings) AS n_ratings", "total", "features")
+
+
+def _gram(factors: DataFrame, width: int) -> np.ndarray:
+    """The sum of `v v'` over the vectors in `features`. Only its width-by-width cells are collected."""
 
-    def partial_sums(batches):
+    def batch_sums(batches: Batches) -> Batches:
         for batch in batches:
-            vectors = to_matrix(batch[column])
+            vectors = to_matrix(batch["features"])
             yield pa.record_batch({"cell": np.arange(width * width), "value": (vectors.T @ vectors).ravel()})
 
-    cells = df.select(column).mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").sum("value")
-    totals = dict(cells.collect())
+    cells = factors.select("features").mapInArrow(batch_sums, "cell bigint, value double")
+    totals = dict(cells.groupBy("cell").sum("value").collect())
     return np.array([totals.get(cell, 0.0) for cell in range(width * width)]).reshape(width, width)

@@ -46,7 +46,7 @@ def expand_documents(user_lists: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def with_list_in_force(events: DataFrame, user_lists: DataFrame) -> DataFrame:
-    """As-of join: add `written_at` and `listed` of the user's newest document at `received_at`.
+    """As-of join: each distinct event with `written_at` and `listed` of its user's newest document then.
 
     Documents and events are put on one timeline per user, so no event meets more than one document.
     Events from before their user's first document are dropped.
@@ -55,15 +55,16 @@ def with_list_in_force(events: DataFrame, user_lists: DataFrame) -> DataFrame:
     published = user_lists.where(all_present("userid")).select(
         "userid", F.unix_micros("written_at").alias("_at"), document.alias("_list"), F.col("doc_id").alias("_doc")
     )
-    moments = events.withColumn("_at", F.unix_micros("received_at")).unionByName(published, allowMissingColumns=True)
-    timeline = Timeline.of(moments, "userid", "_at")
-    filled = timeline.fill_forward(timeline.segmented(moments), ["_list"], [F.col("_doc").isNull(), "_doc"])
+    received = events.withColumn("_at", F.unix_micros("received_at"))
+    timeline = Timeline.of(received.unionByName(published, allowMissingColumns=True), "userid", "_at")
+    moments = timeline.segmented(received.distinct().unionByName(published, allowMissingColumns=True))
+    filled = timeline.fill_forward(moments, ["_list"], ties=[F.col("_doc").isNull(), "_doc"])
     return filled.where(F.col("_doc").isNull() & F.col("_list").isNotNull()).select(*events.columns, "_list.*")
 
 
 def served_list_hits(user_lists: DataFrame, feed: DataFrame) -> DataFrame:
     """Per publishing run: how many live ratings under its lists were of a listed item."""
-    events = feed.where(is_complete()).select("event_id", "userid", "itemid", "rating", "received_at").distinct()
+    events = feed.where(is_complete()).select("event_id", "userid", "itemid", "rating", "received_at")
     hit = F.array_contains("listed", F.col("itemid"))
     return with_list_in_force(events, user_lists).groupBy("written_at").agg(
         F.count("*").alias("n_events"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot
-from tastemill.operators.joins import Lookup
+from tastemill.operators.joins import lookup_join
 
 # The standard fit: vector length, regularization per rating, and iterations.
 RANK = 12
@@ -41,6 +41,6 @@ class FactorModel:
         items = self.items.select("itemid", F.col("features").alias("_item"))
         how = "left" if keep_unknown else "inner"
         # Users first: that is the join which may shuffle, and the rows are still narrow then.
-        joined = Lookup.choose(pairs, users, ["userid"]).join(pairs, users, how)
-        joined = Lookup.choose(pairs, items, ["itemid"]).join(joined, items, how)
+        joined = lookup_join(pairs, users, ["userid"], how)
+        joined = lookup_join(joined, items, ["itemid"], how, like=pairs)
         return joined.select(*pairs.columns, dot("_user", "_item", self.rank).alias(name))

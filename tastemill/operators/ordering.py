@@ -9,7 +9,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import broadcast_if_small
 from tastemill.operators.skew import HotKeys, find_hot_keys
 from tastemill.session import checkpointed
 
@@ -19,7 +18,7 @@ Order = Sequence[Column | str]
 _POSITION_MASK = 2**33 - 1
 
 
-def top_n(df: DataFrame, keys: Sequence[str], order_by: Order, n: int) -> DataFrame:
+def top_n(df: DataFrame, keys: Sequence[Column | str], order_by: Order, n: int) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 as `place`.
 
     Spark applies the limit in every task before the shuffle, so a large group arrives pruned.
@@ -86,20 +85,25 @@ class Timeline:
         return bucketed.withColumn("segment", F.col("segment").cast("int")).drop("_time")
 
     def fill_forward(self, df: DataFrame, columns: Sequence[str], ties: Order = ()) -> DataFrame:
-        """In segmented rows, replace each null in `columns` by the key's last earlier value."""
+        """In segmented rows, replace each null in `columns` by the key's last earlier value.
+
+        If there are segments, the hot rows that have a value are read a second time.
+        """
         order = [self.time, *ties]
-        so_far = Window.partitionBy(self.key, "segment").orderBy(*order)
+        rows = df.withColumn("_own", F.lit(True))
+        if self.cuts:
+            rows = rows.unionByName(self._carried_over(df, columns, order), allowMissingColumns=True)
+        so_far = Window.partitionBy(self.key, "segment").orderBy("_own", *order)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-        in_segment = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
-        if not self.cuts:
-            return df.withColumns(in_segment)
-
-        filled = checkpointed(df.withColumns(in_segment))
-        ends = filled.where(self.hot.match).groupBy(self.key, "segment")
-        ends = ends.agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_end"))
-        earlier = Window.partitionBy(self.key).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-        carry = [F.last(f"_end.{name}", ignorenulls=True).over(earlier).alias(name) for name in columns]
-        carried = checkpointed(ends.select(self.key, "segment", F.struct(*carry).alias("_carried")))
-        joined = filled.join(broadcast_if_small(carried), [self.key, "segment"], "left")
-        completed = {name: F.coalesce(name, f"_carried.{name}") for name in columns}
-        return joined.withColumns(completed).drop("_carried")
+        filled = rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+        return filled.where("_own").drop("_own")
+
+    def _carried_over(self, df: DataFrame, columns: Sequence[str], order: Order) -> DataFrame:
+        """One row per hot key and segment, with the values that the earlier segments leave behind."""
+        last = [F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in columns]
+        ends = df.where(self.hot.match).dropna("all", subset=list(columns)).groupBy(self.key, "segment").agg(*last)
+        in_order = Window.partitionBy(self.key).orderBy("segment")
+        values = {name: F.last(name, ignorenulls=True).over(in_order) for name in columns}
+        spans = ends.withColumns({**values, "_until": F.lead("segment", default=len(self.cuts)).over(in_order)})
+        following = F.explode(F.sequence(F.col("segment") + 1, "_until"))
+        return spans.where("segment < _until").withColumn("segment", following).drop("_until")

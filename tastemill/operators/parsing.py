@@ -4,7 +4,7 @@ Both add the typed fields and `reason`, which is null for a good line. `line_tex
 malformed lines, so later steps do not carry the raw text of the rest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import all_present
@@ -13,49 +13,50 @@ from tastemill.schemas import GENRE_FLAGS
 
 # ASCII white space within a line: space, tab, vertical tab and form feed.
 _BLANKS = r" \t\x0B\f"
+_TOKEN = f"[^{_BLANKS}]+"
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Read `userid itemid rating ts` from the start of each line. Later tokens are ignored."""
-    text, tokens = F.col("line_text"), F.col("_tokens")
-    typed = lines.withColumn("_tokens", F.regexp_extract_all(text, F.lit(f"[^{_BLANKS}]+"), 0)).withColumns(
+    text, numbers = F.col("line_text"), F.col("_fields")
+    four_integers = F.regexp_extract(text, _starts_with_four(INTEGER), 0)
+    typed = _with_fields(lines, F.regexp_extract_all(four_integers, F.lit(INTEGER), 0)).withColumns(
         {
-            "userid": F.get(tokens, 0).try_cast("int").cast("bigint"),
-            "itemid": F.get(tokens, 1).try_cast("int").cast("bigint"),
-            "rating": F.get(tokens, 2).try_cast("int"),
-            "ts": F.get(tokens, 3).try_cast("bigint"),
+            "userid": F.get(numbers, 0).try_cast("int").cast("bigint"),
+            "itemid": F.get(numbers, 1).try_cast("int").cast("bigint"),
+            "rating": F.get(numbers, 2).try_cast("int"),
+            "ts": F.get(numbers, 3).try_cast("bigint"),
         }
     )
     reason = (
-        F.when(F.size(tokens) == 0, "blank")
-        .when(~text.startswith(tokens[0]), "leading_space")
-        .when(F.size(tokens) < 4, "too_few_tokens")
-        .when(~text.rlike(rf"\A(?:{INTEGER}(?:[{_BLANKS}]+|\z)){{4}}"), "not_integer")
-        .when(~all_present("userid", "itemid", "rating", "ts"), "out_of_range")
+        F.when(F.size(numbers) == 4, F.when(~all_present("userid", "itemid", "rating", "ts"), "out_of_range"))
+        .when(~text.rlike(_TOKEN), "blank")
+        .when(text.rlike(rf"\A[{_BLANKS}]"), "leading_space")
+        .when(~text.rlike(_starts_with_four(_TOKEN)), "too_few_tokens")
+        .otherwise("not_integer")
     )
-    return _without_good_text(typed.withColumn("reason", reason).drop("_tokens"))
+    return _judged(typed, reason)
 
 
 def parse_items(lines: DataFrame, separator: str = "|") -> DataFrame:
     """Read item id, title, release time and the genre flags. Nothing is quoted or trimmed."""
-    fields = F.col("_fields")
-    flags = F.slice(fields, 4, len(GENRE_FLAGS))
+    fields, n_flags = F.col("_fields"), len(GENRE_FLAGS)
     pattern = "".join(char if char.isalnum() else f"\\{char}" for char in separator)
-    typed = lines.withColumn("_fields", F.split("line_text", pattern)).withColumns(
+    typed = _with_fields(lines, F.split("line_text", pattern)).withColumns(
         {
             "itemid": to_integer(F.get(fields, 0), "int").cast("bigint"),
             "title": F.get(fields, 1),
             "ts": to_integer(F.get(fields, 2)),
-            **{flag: F.get(fields, position) == "1" for position, flag in enumerate(GENRE_FLAGS, 3)},
+            **{flag: F.expr(f"get(_fields, {position}) = '1'") for position, flag in enumerate(GENRE_FLAGS, 3)},
         }
     )
     reason = (
-        F.when(F.size(fields) != 3 + len(GENRE_FLAGS), "field_count")
+        F.when(F.size(fields) != 3 + n_flags, "field_count")
         .when(F.col("itemid").isNull(), "bad_itemid")
         .when(F.col("ts").isNull(), "bad_time")
-        .when(F.size(F.array_except(flags, F.lit(["0", "1"]))) > 0, "bad_flag")
+        .when(~F.col("line_text").rlike(rf"(?:{pattern}[01]){{{n_flags}}}\z"), "bad_flag")
     )
-    return _without_good_text(typed.withColumn("reason", reason).drop("_fields"))
+    return _judged(typed, reason)
 
 
 def good_lines(parsed: DataFrame, fail_fast: bool = False) -> DataFrame:
@@ -71,5 +72,15 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
 
 
-def _without_good_text(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+def _starts_with_four(token: str) -> str:
+    return rf"\A{f'[{_BLANKS}]+'.join([token] * 4)}(?![^{_BLANKS}])"
+
+
+def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
+    """Add `_fields` through a generator, or a later filter would split the line again for every field."""
+    return lines.withColumn("_fields", F.explode(F.array(fields)))
+
+
+def _judged(typed: DataFrame, reason: Column) -> DataFrame:
+    judged = typed.withColumn("reason", reason).drop("_fields")
+    return judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.vectors import length
+from tastemill.functions.vectors import dot
 from tastemill.operators.als import AlsParams, TrainingSet
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.model import FactorModel
+from tastemill.operators.model import FactorModel, rank_of
 from tastemill.operators.ordering import number_rows
 from tastemill.operators.statistics import favourite_genres, item_counts, item_genres, rated_pairs
 from tastemill.operators.topk import as_places, top_k, without_self
@@ -52,15 +52,19 @@ def best_users(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
 def most_rated_unseen(ratings: DataFrame, activity: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each user in `activity`, `matches` of the most rated items that they have no row for.
 
-    This is a top-k search with one-number vectors: 1 for a user, the rating count for an item.
+    This is a top-k search with one-number vectors that follow the ranking. A list reaches no further
+    down than its user's history plus `k`, so users are put in tiers that see only that much of it.
     """
     seen = checkpointed(activity.select("userid", "itemid").distinct())
-    users = seen.groupBy("userid").count()
-    # No list can reach further down the ranking than the longest history plus the list itself.
-    depth = k + (users.agg(F.max("count")).collect()[0][0] or 0)
+    users = seen.groupBy("userid").agg(F.ceil(F.log2(F.count("*") + k)).alias("tier"))
+    last_tier = F.lit(users.agg(F.max("tier")).collect()[0][0] or 0)
+
     ranking = number_rows(item_counts(ratings), [F.desc("n_ratings"), "itemid"], "place")
-    items = ranking.where(F.col("place") <= depth).withColumn("features", F.array("n_ratings"))
-    return top_k(users.select("userid", F.array(F.lit(1.0)).alias("features")), items, k, barred=seen)
+    first_tier = F.ceil(F.log2("place"))
+    items = ranking.where(first_tier <= last_tier).select(
+        "itemid", F.array(-F.col("place")).alias("features"), F.explode(F.sequence(first_tier, last_tier)).alias("tier")
+    )
+    return top_k(users.withColumn("features", F.lit([1.0])), items, k, barred=seen, within="tier").drop("tier")
 
 
 def lists_with_fallback(model: FactorModel, ratings: DataFrame, feed: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -97,8 +101,9 @@ def reranked(model: FactorModel, requests: DataFrame) -> DataFrame:
 
 def directions(factors: DataFrame, key: str) -> DataFrame:
     """The non-zero vectors scaled to length 1, so that dot products are cosines."""
-    measured = factors.withColumn("_length", length(F.col("features")))
-    unit = F.transform("features", lambda value: value / F.col("_length"))
+    rank = rank_of(factors)
+    measured = factors.withColumn("_length", F.sqrt(dot("features", "features", rank)))
+    unit = F.expr(f"array({', '.join(f'features[{i}] / _length' for i in range(rank))})")
     return measured.where(F.col("_length") > 0).select(key, unit.alias("features"))
 
 

@@ -3,7 +3,7 @@
 Whether a versioned update succeeds depends on which earlier ones did, and no window function can
 say that. So versions are stepped through in Python, on rows that Spark has sorted, while field values
 are filled forward by Spark. A hot document's requests are cut into segments: every segment is first
-summarised as "the version it leaves, given the version it finds", the summaries are chained, and
+summarized as "the version it leaves, given the version it finds", the summaries are chained, and
 then all segments replay at once from their known starting versions.
 """
 
@@ -11,9 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.batches import Batches
 from tastemill.operators.documents import field_names, named_by, with_all_fields, without
 from tastemill.operators.ordering import Timeline
 from tastemill.session import checkpointed
@@ -49,12 +50,11 @@ def replay(documents: DataFrame, requests: DataFrame) -> DataFrame:
         log = _with_openings(log, _starting_versions(log.where(timeline.hot.match)))
     ordered = log.repartition("doc_id", "segment").sortWithinPartitions("doc_id", "segment", "seq")
     stepped = ordered.mapInArrow(_step_through, f"{log.schema.toDDL()}, status string, doc_version bigint")
+    if timeline.cuts:
+        stepped = checkpointed(stepped)
 
-    # A value is wrapped in a struct so that a written null differs from "not written".
-    replaces_all = F.col("status").isin(_OPEN, "created", "deleted")
-    merges = F.col("status") == "updated"
-    written = {name: F.when(replaces_all | merges & F.col(name).isNotNull(), F.struct(name)) for name in fields}
-    filled = timeline.fill_forward(stepped.withColumns(written), fields).where(F.col("verb") != _OPEN)
+    written = stepped.withColumns({name: _written(name) for name in fields})
+    filled = timeline.fill_forward(written, fields).where(F.col("verb") != _OPEN)
     history = filled.select("seq", "doc_id", "status", "doc_version", *(f"{name}.{name}" for name in fields))
     invalid = requests.where(~is_valid).select("seq", "doc_id", F.lit("invalid").alias("status"))
     return history.unionByName(invalid, allowMissingColumns=True)
@@ -68,6 +68,13 @@ def table_after(documents: DataFrame, history: DataFrame) -> DataFrame:
     return without(documents, last).unionByName(last.where(F.col("doc_version").isNotNull()))
 
 
+def _written(field: str) -> Column:
+    """What a request writes to the field, in a struct so that a written null differs from no write."""
+    status, value = F.col("status"), F.col(field)
+    writes = status.isin("created", "deleted") | (status.isin(_OPEN, "updated") & value.isNotNull())
+    return F.when(writes, F.struct(F.when(status != "deleted", value).alias(field)))
+
+
 def _with_openings(log: DataFrame, states: DataFrame) -> DataFrame:
     openings = states.withColumnRenamed("doc_version", "expected_version").withColumn("verb", F.lit(_OPEN))
     return log.unionByName(openings, allowMissingColumns=True)
@@ -90,12 +97,15 @@ def _step(version: int | None, verb: str, expected: int | None) -> tuple[str, in
     return "updated", version + 1
 
 
-def _step_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tuples(rows: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:
+    return zip(*(rows[name].to_pandas(integer_object_nulls=True).tolist() for name in names))
+
+
+def _step_through(batches: Batches) -> Batches:
     current, version = None, None
     for batch in batches:
         statuses, versions = [], []
-        columns = (batch[name].to_pylist() for name in ("doc_id", "segment", "verb", "expected_version"))
-        for doc_id, segment, verb, expected in zip(*columns):
+        for doc_id, segment, verb, expected in _tuples(batch, "doc_id", "segment", "verb", "expected_version"):
             if (doc_id, segment) != current:
                 current, version = (doc_id, segment), None
             status, version = _step(version, verb, expected)
@@ -108,12 +118,12 @@ def _step_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _starting_versions(log: DataFrame) -> DataFrame:
     """The `doc_version` that each segment finds, for segments that find the document present."""
     steps = log.select("doc_id", "segment", "seq", "verb", "expected_version")
-    summaries = steps.groupBy("doc_id", "segment").applyInArrow(_summarise, _SUMMARY)
+    summaries = steps.groupBy("doc_id", "segment").applyInArrow(_summarize, _SUMMARY)
     ordered = summaries.repartition("doc_id").sortWithinPartitions("doc_id", "segment")
     return ordered.mapInArrow(_chain, "doc_id string, segment int, doc_version bigint").dropna()
 
 
-def _summarise(segment: pa.Table) -> pa.Table:
+def _summarize(segment: pa.Table) -> pa.Table:
     """What a segment does to any version that it may find.
 
     An absent document leaves as `from_absent`, and so does any other if the segment `resets` it.
@@ -122,7 +132,7 @@ def _summarise(segment: pa.Table) -> pa.Table:
     """
     segment = segment.sort_by("seq", null_placement="at_start")
     from_absent, resets, bumps, wanted = None, False, 0, []
-    for verb, expected in zip(segment["verb"].to_pylist(), segment["expected_version"].to_pylist()):
+    for verb, expected in _tuples(segment, "verb", "expected_version"):
         _, from_absent = _step(from_absent, verb, expected)
         resets |= verb in (_OPEN, "delete")
         bumps += verb in ("update", "upsert")
@@ -150,7 +160,8 @@ def _summarise(segment: pa.Table) -> pa.Table:
     )
 
 
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chain(batches: Batches) -> Batches:
+    """Pass each document's version from summary to summary, noting what every segment finds."""
     current, version = None, None
     for batch in batches:
         found = []

@@ -1,26 +1,30 @@
 """Finding the few keys that hold more rows than one task should get."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.operators.sizes import fits_one_task
 from tastemill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # The sample is sized so that the smallest hot key shows up about this often.
 _SIGHTINGS = 200
 
+# Pieces land on tasks by hash, so they are cut well below a task's share to even out collisions.
+_PIECES_PER_SHARE = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot values of `keys`, by hash, with the number of tasks that each deserves.
+    """Hot values of `keys`, by hash, with the number of pieces to cut each into.
 
     They only steer rows to tasks. A missed or mistaken key costs time and never changes a result.
     """
 
     keys: list[str]
-    pieces: dict[int, int]
+    pieces: dict[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -29,13 +33,27 @@ class HotKeys:
     def match(self) -> Column:
         return F.xxhash64(*self.keys).isin(list(self.pieces))
 
+    def salted(self, facts: DataFrame, by: Column) -> DataFrame:
+        """Add `_salt`: 0 for an ordinary key, and for a hot one a piece chosen by the integer `by`."""
+        return facts.withColumn("_salt", F.pmod(by, self._n_salts))
+
+    def replicated(self, table: DataFrame) -> DataFrame:
+        """Repeat each row once for every `_salt` that `salted` may give its key."""
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
+
+    @property
+    def _n_salts(self) -> Column:
+        return F.when(self.match, max(self.pieces.values())).otherwise(1)
+
 
 def find_hot_keys(df: DataFrame, keys: list[str]) -> HotKeys:
     """Keys with more than a shuffle partition's share of the rows, so at most one per partition."""
+    if fits_one_task(df):
+        return HotKeys(keys)
     spark = df.sparkSession
     partitions, min_rows = SHUFFLE_PARTITIONS.of(spark), HOT_KEY_ROWS.of(spark)
     fraction = min(1.0, _SIGHTINGS / min_rows)
     sample = df.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
     largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
-    fair_share = max(min_rows * fraction, largest.pop(None, 0) / partitions)
-    return HotKeys(keys, {key: math.ceil(n / fair_share) for key, n in largest.items() if n > fair_share})
+    share = max(min_rows * fraction, largest.pop(None, 0) / partitions)
+    return HotKeys(keys, {key: math.ceil(_PIECES_PER_SHARE * n / share) for key, n in largest.items() if n > share})

@@ -5,10 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.errors import variance
 from tastemill.functions.ratings import all_present, genre_names, is_complete, newest
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import top_n
 from tastemill.operators.splits import is_usable
+from tastemill.schemas import GENRE_FLAGS, GENRES
 from tastemill.session import checkpointed
 
 STARS = range(1, 6)
@@ -55,7 +57,7 @@ def user_profiles(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n_ratings"),
         F.count_distinct("itemid").alias("n_items"),
         F.avg("rating").alias("mean_rating"),
-        F.stddev_pop("rating").alias("sd_rating"),
+        F.sqrt(variance(F.col("rating"))).alias("sd_rating"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
@@ -103,7 +105,9 @@ def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def favourite_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, the genre in which they rated the most distinct items, ties alphabetically."""
-    genres = movies.select("itemid", genre_names().alias("genres"))
-    rated = lookup_join(rated_pairs(ratings), genres, ["itemid"])
-    counts = rated.select("userid", F.explode("genres").alias("genre")).groupBy("userid", "genre").count()
-    return counts.groupBy("userid").agg(F.min(F.struct(-F.col("count"), "genre"))["genre"].alias("genre"))
+    genres = sorted(GENRES)
+    rated = lookup_join(rated_pairs(ratings), movies.select("itemid", *GENRE_FLAGS), ["itemid"], like=ratings)
+    counts = F.expr(f"array({', '.join(f'count_if(is_{genre})' for genre in genres)})")
+    users = rated.groupBy("userid").agg(counts.alias("counts")).where(F.array_max("counts") > 0)
+    first_highest = F.array_position("counts", F.array_max("counts")).cast("int")
+    return users.select("userid", F.element_at(F.lit(genres), first_highest).alias("genre"))

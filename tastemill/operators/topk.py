@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.scoring import Candidates
+from tastemill.functions.batches import Batches, first_per_run, one_per_key, run_starts
+from tastemill.functions.scoring import Candidates, comparable
 from tastemill.functions.vectors import to_lists, to_matrix
-from tastemill.operators.joins import fits_broadcast, lookup_join
-from tastemill.operators.ordering import top_n
+from tastemill.operators.joins import lookup_join
+from tastemill.operators.sizes import fits_broadcast
 from tastemill.session import checkpointed
 from tastemill.settings import BLOCK_VECTORS, SHUFFLE_PARTITIONS
 
@@ -55,12 +56,18 @@ def top_k(
 
 def merge_matches(lists: DataFrame, query_id: str, k: int, decimals: int | None = None) -> DataFrame:
     """Combine each query's lists over disjoint candidates into one list of its `k` best."""
-    entries = lists.withColumn("match", F.explode_outer("matches")).drop("matches")
-    score = F.col("match.score")
-    compared = score if decimals is None else F.rint(score * 10.0**decimals)
-    best = top_n(entries, [query_id], [compared.desc_nulls_last(), "match.id"], k)
-    placed = F.collect_list(F.when(F.col("match").isNotNull(), F.struct("place", "match")))
-    return best.groupBy(lists.drop("matches").columns).agg(F.sort_array(placed)["match"].alias("matches"))
+
+    def best_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
+        starts = run_starts(batch[query_id].to_numpy())
+        n_entries = np.add.reduceat(pc.list_value_length(batch["matches"]).to_numpy(), starts)
+        rows = np.repeat(np.arange(len(starts)), n_entries)
+        ids, scores = (field.to_numpy() for field in batch["matches"].flatten().flatten())
+        best = np.lexsort((ids, -comparable(scores, decimals), rows))[first_per_run(rows, k)]
+        matches = _as_matches(len(starts), rows[best], ids[best], scores[best])
+        return batch.drop_columns("matches").take(starts).append_column("matches", matches)
+
+    ordered = lists.repartition(query_id).sortWithinPartitions(query_id)
+    return ordered.mapInArrow(lambda batches: one_per_key(batches, best_of_each), lists.schema)
 
 
 def as_places(lists: DataFrame, id_name: str = "itemid", score_name: str = "score") -> DataFrame:
@@ -104,8 +111,7 @@ class _Search:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
             barred = np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy()
         rows, ids, scores = pool.best(to_matrix(queries["features"]), self.k, barred, self.decimals)
-        entries = pa.StructArray.from_arrays([pa.array(ids), pa.array(scores)], ["id", "score"])
-        matches = to_lists(np.bincount(rows, minlength=len(queries)), entries)
+        matches = _as_matches(len(queries), rows, ids, scores)
         return pa.table({**{name: queries[name] for name in self.kept}, "matches": matches})
 
 
@@ -115,12 +121,14 @@ def _with_broadcast(search: _Search, queries: DataFrame, candidates: DataFrame,
     if barred is not None:
         barred = barred.join(F.broadcast(candidates.select("id")), "id", "left_semi")
     # Scoring is heavy per byte, so spread it wider than file splits and adaptive coalescing would.
-    spread = queries.repartition(SHUFFLE_PARTITIONS.of(spark), search.query_id)
+    # The id itself lines up with the barred lists, but Spark may skip that shuffle after a join on it.
+    spread_by = F.xxhash64(search.query_id) if barred is None else search.query_id
+    spread = queries.repartition(SHUFFLE_PARTITIONS.of(spark), spread_by)
     spread = _with_barred(spread, barred, [search.query_id])
     if search.group:
         spread = spread.sortWithinPartitions(search.group)
 
-    def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank_batches(batches: Batches) -> Batches:
         pools = {value: _pool(rows) for value, rows in search.by_group(shared.value)}
         nothing = _pool(shared.value[:0])
         for batch in batches:
@@ -153,10 +161,13 @@ def _in_blocks(search: _Search, queries: DataFrame, candidates: DataFrame, barre
 
 def _with_block_counts(queries: DataFrame, candidates: DataFrame, group: list[str]) -> list[DataFrame]:
     """Add to both sides how many blocks of queries (`_n_rows`) and of candidates their group has."""
-    size, sides = BLOCK_VECTORS.of(queries.sparkSession), {"_n_rows": queries, "_n_columns": candidates}
+    spark, sides = queries.sparkSession, {"_n_rows": queries, "_n_columns": candidates}
+    size = BLOCK_VECTORS.of(spark)
     if not group:
-        counts = {name: F.lit(max(1, math.ceil(side.count() / size))) for name, side in sides.items()}
-        return [side.withColumns(counts) for side in sides.values()]
+        n_rows, n_columns = (max(1, math.ceil(side.count() / size)) for side in sides.values())
+        # Few queries are cut finer than memory asks for, until every task has work.
+        n_rows = max(n_rows, math.ceil(2 * spark.sparkContext.defaultParallelism / n_columns))
+        return [side.withColumns({"_n_rows": F.lit(n_rows), "_n_columns": F.lit(n_columns)}) for side in sides.values()]
     blocks = F.ceil(F.count("*") / size)
     rows, columns = (side.groupBy(group).agg(blocks.alias(name)) for name, side in sides.items())
     counts = checkpointed(rows.join(columns, group, "left").fillna({"_n_columns": 1}))
@@ -167,6 +178,11 @@ def _list_schema(search: _Search, queries: DataFrame) -> str:
     return f"{queries.select(search.kept).schema.toNullable().toDDL()}, {_MATCHES}"
 
 
+def _as_matches(n_queries: int, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.ListArray:
+    entries = pa.StructArray.from_arrays([pa.array(ids), pa.array(scores)], ["id", "score"])
+    return to_lists(np.bincount(rows, minlength=n_queries), entries)
+
+
 def _pool(candidates: pa.Table) -> Candidates:
     return Candidates(candidates["id"].to_numpy(), to_matrix(candidates["features"]))
 
@@ -179,5 +195,5 @@ def _with_barred(queries: DataFrame, barred: DataFrame | None, keys: list[str])
     """Attach the barred ids. They are among one task's candidates, which bounds the list."""
     if barred is None:
         return queries
-    lists = barred.distinct().groupBy(keys).agg(F.collect_list("id").alias("_barred"))
+    lists = barred.groupBy(keys).agg(F.collect_set("id").alias("_barred"))
     return queries.join(lists, keys, "left")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.codecs import decode_items, decode_ratings, decode_users, to_document
+from tastemill.operators.codecs import decode_items, decode_ratings, decode_users, from_documents, to_document
+from tastemill.schemas import DOCUMENT_TABLES
 from tastemill.session import checkpointed
 from tastemill.sources.store import Store
 
@@ -13,14 +14,18 @@ DECODERS = {"Rating": decode_ratings, "Item": decode_items, "User": decode_users
 def export_json(rows: DataFrame, doc_type: str, store: Store) -> DataFrame:
     """Publish the rows as UTF-8 JSON lines under the name of their type, in place of any earlier export.
 
-    A row with a `doc_id` is written as `{"_id": ..., "_source": document}`, any other as the bare
-    document. Returns the rows with `doc_json`.
+    Ratings and users are written as `{"_id": ..., "_source": document}`; items have no document id and
+    are written bare. Returns the rows with `doc_json`.
     """
-    documents = rows.withColumn("doc_json", to_document(doc_type))
-    line = to_document(doc_type, "doc_id") if "doc_id" in rows.columns else F.col("doc_json")
+    line = to_document(doc_type, _has_id(doc_type))
     with store.commit() as commit:
-        commit.replace(doc_type, documents.select(line.alias("value")), fmt="text")
-    return documents
+        commit.replace(doc_type, rows.select(line.alias("value")), fmt="text")
+    return rows.withColumn("doc_json", to_document(doc_type))
+
+
+def read_export(lines: DataFrame, doc_type: str) -> DataFrame:
+    """The typed rows in JSON lines that `export_json` wrote."""
+    return from_documents(lines, doc_type, _has_id(doc_type))
 
 
 def import_json(documents: DataFrame, doc_type: str, store: Store) -> DataFrame:
@@ -32,5 +37,10 @@ def import_json(documents: DataFrame, doc_type: str, store: Store) -> DataFrame:
     name, ok = doc_type.lower(), F.col("status") == "ok"
     with store.commit() as commit:
         commit.replace(f"decoded_{name}s", decoded.where(ok).drop("status", "doc_json"))
-        commit.replace(f"rejected_{name}_docs", decoded.where(~ok).select("doc_id", "doc_version", "status", "doc_json"))
+        rejected = decoded.where(~ok).select("doc_id", "doc_version", "status", "doc_json")
+        commit.replace(f"rejected_{name}_docs", rejected)
     return decoded.drop("doc_version", "doc_json")
+
+
+def _has_id(doc_type: str) -> bool:
+    return "doc_id" in DOCUMENT_TABLES[doc_type].names

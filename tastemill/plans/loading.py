@@ -53,9 +53,8 @@ def append_ratings(source: LineSource, store: Store) -> DataFrame:
     Rows, quarantine and the record of loaded files are one commit, so a file counts exactly once.
     """
     loaded = store.read("loaded_files") if "loaded_files" in store else None
-    last_idx = store.mark(LAST_IDX)
-    if last_idx is None and "ratings" in store:
-        last_idx = store.read("ratings").agg(F.max("idx")).collect()[0][0]
+    greatest = F.greatest(F.max("idx"), F.lit(store.mark(LAST_IDX)).cast("bigint"))
+    last_idx = store.read("ratings", RATINGS).agg(greatest).collect()[0][0]
     lines = source.lines(parse_ratings, across_files=True, skip=loaded)
     with store.commit() as commit:
         _load(commit, lines, good_lines(lines), last_idx or 0)

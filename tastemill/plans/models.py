@@ -14,8 +14,9 @@ from tastemill.functions.ratings import is_complete
 from tastemill.operators.als import AlsParams, TrainingSet
 from tastemill.operators.evaluation import compare_models
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.least_squares import factors_from_genres, fit_side, fold_in_users, pair_totals
+from tastemill.operators.least_squares import factors_from_genres, fit_items, fit_users, fold_in_users
 from tastemill.operators.model import REG, FactorModel
+from tastemill.operators.pairs import RatedPairs
 from tastemill.operators.selection import best_trial, run_trials
 from tastemill.operators.splits import TEST, TRAIN, VALIDATION, is_usable, residue_split, rows_of
 from tastemill.schemas import ITEM_FACTORS, PROMOTIONS, USER_FACTORS
@@ -110,18 +111,25 @@ def retrain_and_promote(
 def warm_start(ratings: DataFrame, items: DataFrame, store: Store, sweeps: int = 5, reg: float = REG) -> DataFrame:
     """Refresh a model on the train split, starting from the vectors in `items`, in double precision.
 
-    A sweep solves the users, then the items, and is committed on its own. Run again on the same store,
-    the job continues after the last finished sweep. Returns all vectors with their rating counts.
+    A sweep solves the users, then the items. Each commits its items as `warm_start_items`, from which
+    a stopped run continues, and only the last changes the stored model. Returns all vectors with their
+    rating counts.
     """
-    pairs = pair_totals(rows_of(ratings, TRAIN))
-    pairs = checkpointed(lookup_join(pairs, items.select("itemid"), ["itemid"], "left_semi"))
-    for done in range(store.mark(SWEEPS_DONE, 0), sweeps):
+    kept = lookup_join(rows_of(ratings, TRAIN), items.select("itemid"), ["itemid"], "left_semi")
+    done = store.mark(SWEEPS_DONE, 0)
+    if done:
+        items = store.read("warm_start_items")
+    with RatedPairs(kept) as pairs:
+        for sweep in range(done + 1, sweeps):
+            with store.commit() as commit:
+                items = commit.replace("warm_start_items", fit_items(pairs, fit_users(pairs, items, reg), reg))
+                commit.mark(SWEEPS_DONE, sweep)
         with store.commit() as commit:
-            fixed = store.read("item_factors") if done else items
-            users = commit.replace("user_factors", fit_side(pairs, "userid", fixed, reg))
-            commit.replace("item_factors", fit_side(pairs, "itemid", users, reg))
-            commit.mark(SWEEPS_DONE, done + 1)
-    return _both_sides(store.read("user_factors"), store.read("item_factors"))
+            users = checkpointed(fit_users(pairs, items, reg))
+            items = commit.replace("warm_start_items", fit_items(pairs, users, reg))
+            save_model(commit, FactorModel(users, items), None)
+            commit.mark(SWEEPS_DONE, 0)
+    return _both_sides(users, items)
 
 
 def add_new_users(ratings: DataFrame, store: Store, reg: float = REG) -> DataFrame:

@@ -1,19 +1,17 @@
 """Jobs that report on the stored ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.sketches import audience_sketches
 from tastemill.operators.statistics import rating_summary
-from tastemill.schemas import RATINGS
 from tastemill.session import checkpointed
 from tastemill.sources.store import Store
-from tastemill.sources.tables import scan_table
 
 
-def summarize(spark: SparkSession, location: str) -> DataFrame:
+def summarize(ratings: DataFrame) -> DataFrame:
     """Print and return how many distinct users rated how many distinct items in a ratings table."""
-    counts = rating_summary(scan_table(spark, location, RATINGS))
+    counts = rating_summary(ratings)
     summary = checkpointed(counts.withColumn("sentence", F.format_string("%d users rated %d", "n_users", "n_items")))
     print(summary.first().sentence)
     return summary

@@ -7,7 +7,7 @@ from tastemill.operators.splits import residue_split
 from tastemill.schemas import GENRES, TABLES
 from tastemill.session import scratch_folder
 from tastemill.sources.store import Store
-from tastemill.sources.tables import scan_table, stream_table
+from tastemill.sources.tables import stream_table
 
 
 def location(data_dir: str, name: str) -> str:
@@ -15,7 +15,7 @@ def location(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return scan_table(spark, location(data_dir, name), TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(location(data_dir, name))
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -46,6 +46,15 @@ SELECT itemid, json_object('itemid', itemid, 'name', title, 'timestamp', ts,
 FROM movies"""
 
 
+def users_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored user list as the JSON document that is exported."""
+    return export_json(table(spark, data_dir, "user_lists"), "User", empty_store(spark)).select("doc_id", "doc_json")
+
+
+USERS_TO_JSON_SQL = """
+SELECT doc_id, json_object('userid', userid, 'itemids', itemids)::VARCHAR AS doc_json FROM user_lists"""
+
+
 def json_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported rating document as a typed row, with its status."""
     return import_json(table(spark, data_dir, "json_docs"), "Rating", empty_store(spark))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.functions.ratings import genre_names
+from tastemill.functions.ratings import genre_names, is_complete
 from tastemill.operators.parsing import good_lines, parse_items, parse_ratings
-from tastemill.plans import loading
+from tastemill.plans import loading, tables
 from tastemill.queries.common import GOOD_ITEM_LINES_CTE, RATING_LINES_CTE, empty_store, store_with, table
 from tastemill.schemas import GENRE_FLAGS, GENRES, MOVIES
 from tastemill.sources.text import LineTable
@@ -85,6 +85,30 @@ QUALIFY row_number() OVER (
     PARTITION BY userid, itemid ORDER BY ts DESC NULLS LAST, event_id DESC NULLS LAST, doc_id DESC) = 1"""
 
 
+def bulk_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings, without their ids, once each complete live event is appended with its number as index."""
+    store = store_with(spark, data_dir, "ratings")
+    events = table(spark, data_dir, "rating_feed").where(is_complete()).drop("received_at").distinct()
+    tables.bulk_write(events.withColumnRenamed("event_id", "idx"), store)
+    return store.read("ratings").drop("doc_id")
+
+
+BULK_WRITE_SQL = """
+SELECT * EXCLUDE (doc_id) FROM ratings
+UNION ALL
+SELECT DISTINCT 1, event_id, userid, itemid, rating, ts FROM rating_feed
+WHERE userid IS NOT NULL AND itemid IS NOT NULL AND rating IS NOT NULL"""
+
+
+def recreate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings after their store is dropped and rebuilt in the declared types."""
+    store = store_with(spark, data_dir, "ratings", "user_lists")
+    return tables.recreate(store, store.read("ratings"))
+
+
+RECREATE_TABLE_SQL = "SELECT doc_id, doc_version, idx, userid, itemid, rating, ts FROM ratings"
+
+
 def renumber_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored rating's old index, and its new, unique one."""
     return loading.renumber(store_with(spark, data_dir, "ratings"))

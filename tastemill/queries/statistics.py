@@ -6,7 +6,7 @@ from tastemill.operators import sketches, statistics
 from tastemill.operators.components import user_components
 from tastemill.operators.splits import TRAIN, rows_of
 from tastemill.plans.reports import add_to_audiences, summarize
-from tastemill.queries.common import GENRES_CTE, SPLIT_CTE, empty_store, location, table
+from tastemill.queries.common import GENRES_CTE, SPLIT_CTE, empty_store, table
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +18,8 @@ RATING_SUMMARY_SQL = "SELECT count(DISTINCT userid) AS n_users, count(DISTINCT i
 
 
 def summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those numbers, with the sentence that the job prints."""
-    return summarize(spark, location(data_dir, "ratings"))
+    """The numbers of distinct users and items, with the sentence that the job prints."""
+    return summarize(table(spark, data_dir, "ratings"))
 
 
 SUMMARY_JOB_SQL = f"SELECT *, n_users || ' users rated ' || n_items AS sentence FROM ({RATING_SUMMARY_SQL})"

@@ -1,7 +1,6 @@
 """Declared schemas of the tables and documents."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -87,6 +86,9 @@ DOCUMENT_MEMBERS = {
     "User": {"userid": "userid", "itemids": "itemids"},
 }
 
+# The table whose rows each type of JSON document holds.
+DOCUMENT_TABLES = {"Rating": RATINGS, "Item": MOVIES, "User": USER_LISTS}
+
 # The JSON kinds that the document store's mapping declares. It still calls the item "movieid".
 DECLARED_MAPPING = {
     "Rating": dict.fromkeys(["index", "userid", "movieid", "rating", "timestamp"], "number"),
@@ -95,11 +97,14 @@ DECLARED_MAPPING = {
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of `schema`, in its types. A null in a required column fails the job."""
-    columns = []
+    """Exactly the columns of `schema`, in its types.
+
+    A column that `df` lacks is null, and a null in a required column fails the job.
+    """
+    present, columns = set(df.columns), []
     for field in schema:
-        value = F.col(field.name).cast(field.dataType.simpleString())
+        value = f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
         if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
-        columns.append(value.alias(field.name))
-    return df.select(columns)
+            value = f"coalesce({value}, raise_error('{field.name} must not be null'))"
+        columns.append(f"{value} AS `{field.name}`")
+    return df.selectExpr(*columns)

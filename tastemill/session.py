@@ -17,6 +17,7 @@ def session_builder(app_name: str = "tastemill") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
 
@@ -48,6 +49,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, whose true size Spark knows.
+
+    A checkpoint inherits the size estimate of its plan, which a loop of self-joins inflates without bound.
+    """
+    folder = scratch_folder(df.sparkSession, "staged")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, work: Callable, inputs: Iterable, at_once: int = 5) -> list:
     """`[work(x) for x in inputs]`, with the Spark jobs of several calls sharing the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -20,13 +20,16 @@ class Setting:
 # The largest measured size of anything that is broadcast.
 BROADCAST_BYTES = Setting("spark.tastemill.broadcastBytes", 32 * 1024 * 1024)
 
+# A table below this size is not searched for hot keys. It is Spark's smallest file split.
+ONE_TASK_BYTES = Setting("spark.tastemill.oneTaskBytes", 4 * 1024 * 1024)
+
 # A key with fewer rows than this is never worth splitting, whatever its share of the table.
 HOT_KEY_ROWS = Setting("spark.tastemill.hotKeyRows", 50_000)
 
-# Vectors per side that one task scores when neither side of a top-k search can be broadcast.
+# Vectors per side that one task scores when the candidates of a top-k search cannot be broadcast.
 BLOCK_VECTORS = Setting("spark.tastemill.blockVectors", 100_000)
 
-# Ratings that one task holds in memory while fitting a model or counting co-ratings.
+# Ratings that one task holds in memory while fitting a model, counting co-ratings or linking items.
 BLOCK_RATINGS = Setting("spark.tastemill.blockRatings", 5_000_000)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -56,6 +56,9 @@ class Store:
         """The table's declared schema, which unlike that of its rows says what must not be null."""
         return StructType.fromJson(self._table(name)["schema"])
 
+    def format(self, name: str) -> str:
+        return self._table(name)["format"]
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A value that a job recorded with its output, such as how far it got."""
         return self._state["marks"].get(name, default)
@@ -132,7 +135,7 @@ class Commit:
         return self._write(name, conform(rows, schema) if schema else rows, "parts", partition_by)
 
     def append(self, name: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
-        """Add rows in the table's declared types.
+        """Add rows in the table's declared types. Optional columns that they lack are null.
 
         `schema` declares a new table, or further columns of an old one, null in its earlier rows.
         """

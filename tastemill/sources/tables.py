@@ -15,20 +15,21 @@ BATCH_BYTES = 64 * 1024**3
 def scan_table(
     spark: SparkSession,
     location: str,
-    schema: StructType,
+    schema: StructType | None = None,
     where: Column | str | None = None,
     fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """The rows that meet `where` (all, without it), with the given fields (all, without them).
 
     `location` is a Parquet file or folder, or `<store>/<table>`. Condition and fields reach the scan.
+    Without a declared `schema`, the table's own is used.
     """
     root, _, name = location.rstrip("/").rpartition("/")
     store = Store(spark, root or ".")
-    rows = store.read(name) if name in store else spark.read.schema(schema).parquet(location)
+    rows = store.read(name) if name in store else spark.read.load(location, "parquet", schema)
     if where is not None:
         rows = rows.where(where)
-    return rows.select(*(fields or schema.names))
+    return rows.select(*(fields or (schema or rows.schema).names))
 
 
 def stream_table(

@@ -17,7 +17,6 @@ from tastemill.operators.joins import broadcast_if_small
 from tastemill.operators.ordering import total_before
 from tastemill.session import checkpointed
 from tastemill.sources.files import Folder
-from tastemill.sources.tables import BATCH_BYTES
 
 # Adds typed columns to rows with `line_text`, keeping their order and their other columns.
 Parser = Callable[[DataFrame], DataFrame]
@@ -42,12 +41,16 @@ class TextFiles:
         text = self._spark.read.schema("value string").text(paths, recursiveFileLookup=True)
         return self.numbered(parse(_located(text)), across_files)
 
-    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """The lines of whole files as they arrive. Pass each micro-batch to `numbered`."""
-        reader = self._spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        return _located(reader.text(self._location, recursiveFileLookup=True))
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The lines of whole files as they arrive. Pass each micro-batch to `numbered`.
+
+        `batch_bytes` limits a micro-batch. Leave it unset if files arrive in parts, to keep those together.
+        """
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return _located(self._spark.readStream.options(**limit).text(self._location, recursiveFileLookup=True))
 
     def numbered(self, lines: DataFrame, across_files: bool = False) -> DataFrame:
+        """Add the numbers to lines that are still in the order in which they were scanned."""
         # A second scan might cut the files differently, for instance after executors were lost.
         lines = checkpointed(lines.withColumn("_position", F.monotonically_increasing_id()))
         block = ["_path", "_block"]

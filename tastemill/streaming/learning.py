@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastemill.functions.equations import n_sums
 from tastemill.functions.ratings import is_complete
 from tastemill.operators.als import AlsParams
-from tastemill.operators.joins import fits_broadcast
-from tastemill.operators.least_squares import normal_equations, solve
+from tastemill.operators.least_squares import partial_equations, solve
 from tastemill.operators.model import REG, rank_of
 from tastemill.operators.recommend import LIST_LENGTH
+from tastemill.operators.sizes import fits_broadcast
 from tastemill.operators.topk import top_k
 from tastemill.plans.models import challenge, load_model
 from tastemill.sources.store import Commit, Store
@@ -30,12 +31,13 @@ def refresh_recommendations(
     The state is the user's normal equations, a fixed number of sums however much they rate.
     Only users with new events are solved and ranked again.
     """
-    rank = rank_of(items)
     rated = _with_features(each_event_once(feed.where(is_complete())), items.select("itemid", "features"))
-    equations = normal_equations(rated.withColumns({"n_ratings": F.lit(1), "total": F.col("rating")}), "userid", rank)
+    shares = partial_equations(rated.withColumns({"n_ratings": F.lit(1), "total": F.col("rating")}), "userid")
+    sums = F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(n_sums(rank_of(items))))})")
+    equations = shares.groupBy("id").agg(F.sum("n_ratings").alias("n_ratings"), sums.alias("sums"))
 
     def write(changed: DataFrame, commit: Commit) -> None:
-        lists = top_k(solve(changed, rank, reg), items, k, decimals=6).select(
+        lists = top_k(solve(changed, "userid", reg), items, k, decimals=6).select(
             "userid",
             F.col("n_ratings").alias("n_events"),
             F.col("matches.id").alias("itemids"),

@@ -1,25 +1,34 @@
 """Helpers that the tests share."""
 
+import itertools
 import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tastemill import settings
 from tastemill.schemas import TABLES
+from tastemill.sources.files import Folder
 
 # Limits so low that small tables take every scale-out plan: no broadcasts, salts, segments and blocks.
 SCALED_OUT = {
     settings.BROADCAST_BYTES.key: "0",
+    settings.ONE_TASK_BYTES.key: "0",
     settings.HOT_KEY_ROWS.key: "5",
     settings.BLOCK_VECTORS.key: "25",
     settings.BLOCK_RATINGS.key: "400",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
 }
 
 
@@ -27,6 +36,47 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def records(folder: str, name: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def write_table(path: Path, name: str, records: list[dict]) -> None:
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(TABLES[name])), path)
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """A data folder with the given tables, each in several files. All other tables are empty."""
+    for name in TABLES:
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            write_table(folder / f"{name}.parquet" / f"{part}.parquet", name, tables.get(name, [])[part::3])
+    return str(folder)
+
+
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stopping_at_commit(number: int = 1, published: bool = False) -> Iterator[None]:
+    """Raise `Stopped` when the given commit has written everything: just before it is published, or just after."""
+    publish, calls = Folder.publish_text, itertools.count(1)
+
+    def publish_or_stop(*arguments):
+        stops = next(calls) == number
+        if published or not stops:
+            publish(*arguments)
+        if stops:
+            raise Stopped
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        yield
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
@@ -56,6 +106,11 @@ def in_order(tuples) -> list[tuple]:
     return sorted(tuples, key=key)
 
 
+def assert_vectors(factors: DataFrame, key: str, expected: dict, tolerance: float = 1e-9) -> None:
+    wanted = [(number, pytest.approx(expected[number].tolist(), abs=tolerance)) for number in sorted(expected)]
+    assert rows(factors, key, "features") == wanted
+
+
 def run_sql(folder: str, sql: str):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as db:
