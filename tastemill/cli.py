@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +16,8 @@ from tastemill.operators.selection import cross_validate
 from tastemill.plans import documents, exchange, loading, models, recommender, reports, tables
 from tastemill.queries.catalog import QUERIES
 from tastemill.schemas import DOCUMENT_MEMBERS, TABLES
-from tastemill.session import session_builder
-from tastemill.sources.store import Store
+from tastemill.session import session_builder, shared_folder
+from tastemill.sources.store import MissingTable, Store
 from tastemill.sources.tables import scan_table, stream_table
 from tastemill.sources.text import TextFiles
 from tastemill.streaming import ingest, learning, monitors
@@ -52,6 +53,8 @@ MODEL = Operand("model", "store that holds the model", lambda spark, root: model
 LOCATION = Operand("location", "Parquet file or folder")
 ROWS = Operand("rows", "Parquet file or folder, or <store>/<table>", scan_table)
 TABLE = Operand("table", "name of a table in the store")
+INPUT_TABLE = Operand("table", "which table the files hold", choices=list(TABLES))
+DOCUMENT_TABLE = Operand("table", "document table to add to", choices=["ratings", "user_lists"])
 DOC_TYPE = Operand("doc_type", "type of the documents", choices=list(DOCUMENT_MEMBERS))
 RATINGS, FEED, REQUESTS = _table("ratings"), _table("rating_feed"), _table("doc_requests")
 MOVIES, ITEM_FACTORS = _table("movies"), _table("item_factors")
@@ -94,8 +97,8 @@ COMMANDS: dict[str, tuple] = {
     "merge-feed": (loading.merge_feed, RATINGS, FEED, STORE),
     "renumber": (loading.renumber, STORE),
     "recreate": (tables.recreate, STORE),
-    "bulk-write": (tables.bulk_write, ROWS, STORE, TABLE),
-    "adopt": (tables.adopt, LOCATION, STORE, TABLE),
+    "bulk-write": (tables.bulk_write, ROWS, STORE, DOCUMENT_TABLE),
+    "adopt": (tables.adopt, LOCATION, STORE, INPUT_TABLE),
     "compact": (tables.compact, STORE, TABLE),
     "insert": (documents.insert, REQUESTS, STORE),
     "delete": (documents.delete, REQUESTS, STORE),
@@ -160,6 +163,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a parsed command. A cluster without a shared folder is refused before any work is done."""
+    shared_folder(spark)
     is_query = args.command == "query"
     result = QUERIES[args.name](spark, args.data_dir) if is_query else _call_job(spark, vars(args))
     if isinstance(result, StreamingQuery):
@@ -175,7 +180,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    run(session_builder(f"tastemill {args.command}").getOrCreate(), args)
+    try:
+        run(session_builder(f"tastemill {args.command}").getOrCreate(), args)
+    except (AnalysisException, MissingTable) as error:
+        raise SystemExit(f"tastemill {args.command}: {error}") from error
 
 
 def _call_job(spark: SparkSession, values: dict[str, Any]) -> Any:

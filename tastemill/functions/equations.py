@@ -10,51 +10,66 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from tastemill.functions.batches import Batches, in_chunks, one_per_key, run_starts
+from tastemill.functions.batches import Batches, run_starts
 from tastemill.functions.vectors import from_matrix, to_matrix
 
 EQUATIONS = "id bigint, n_ratings bigint, sums array<double>"
 SOLUTIONS = "id bigint, n_ratings bigint, features array<double>"
 
-# Rated pairs summed at a time. An id leaves the task once per chunk, not once per rating.
-_CHUNK_ROWS = 2**18
+# The most equations that a task holds back in order to add later ones to them.
+_HELD_BYTES = 64 * 1024 * 1024
 
 
 def n_sums(rank: int) -> int:
     return rank * (rank + 3) // 2
 
 
-def partial_sums(batches: Batches) -> Batches:
-    """Equations from rows of `id`, `n_ratings`, their `total`, and the fixed side's `features`."""
-    for chunk in in_chunks(batches, _CHUNK_ROWS):
-        chunk = chunk.sort_by("id")
-        ids, counts, totals = (chunk[name].to_numpy() for name in ("id", "n_ratings", "total"))
-        starts, y = run_starts(ids), np.ascontiguousarray(to_matrix(chunk["features"]).T)
-        weighted = y * counts
-        sums = [np.add.reduceat(weighted[i] * y[j], starts) for i, j in zip(*np.triu_indices(len(y)))]
-        sums += [np.add.reduceat(totals * values, starts) for values in y]
-        yield _equations(ids[starts], np.add.reduceat(counts, starts), np.array(sums).T)
-
-
-def solutions(batches: Batches, reg: float, shared: np.ndarray | float = 0.0) -> Batches:
-    """Add up equations that are sorted by id, and solve them. `shared` is added to every matrix."""
-    for batch in one_per_key(batches, _added):
-        sums = to_matrix(batch["sums"])
-        rank = (math.isqrt(9 + 8 * sums.shape[1]) - 3) // 2
-        rows, columns = np.triu_indices(rank)
-        cell = np.empty((rank, rank), dtype=int)
-        cell[rows, columns] = cell[columns, rows] = np.arange(len(rows))
-
-        ridge = reg * batch["n_ratings"].to_numpy()[:, None, None] * np.eye(rank)
-        solved = np.linalg.solve(sums[:, cell] + shared + ridge, sums[:, len(rows) :, None])
-        yield batch.drop_columns("sums").append_column("features", from_matrix(solved[:, :, 0]))
-
-
-def _added(batch: pa.RecordBatch) -> pa.RecordBatch:
-    ids = batch["id"].to_numpy()
+def summed(ids: np.ndarray, counts: np.ndarray, totals: np.ndarray, y: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """Equations in order of id, from rated pairs: their number of ratings, their total and their row in `y`."""
+    order = np.argsort(ids)
+    starts = run_starts(ids[order])
+    lengths = np.diff(starts, append=len(ids))
+    upper = np.triu_indices(y.shape[1])
+    sums = np.empty((len(starts), n_sums(y.shape[1])))
+    # Ids with equally many pairs form one stack of matrices, and are multiplied in one call.
+    for length in np.unique(lengths):
+        runs = np.flatnonzero(lengths == length)
+        pairs = order[starts[runs, None] + np.arange(length)]
+        stack = y.take(rows[pairs], axis=0)
+        products = (stack * counts[pairs, None]).mT @ stack
+        sums[runs] = np.hstack([products[:, *upper], (totals[pairs][:, None] @ stack)[:, 0]])
+    return _equations(ids[order[starts]], np.add.reduceat(counts[order], starts), sums)
+
+
+def added(equations: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per id, from equations that are sorted by id."""
+    ids = equations["id"].to_numpy()
     starts = run_starts(ids)
-    counts = np.add.reduceat(batch["n_ratings"].to_numpy(), starts)
-    return _equations(ids[starts], counts, np.add.reduceat(to_matrix(batch["sums"]), starts))
+    counts = np.add.reduceat(equations["n_ratings"].to_numpy(), starts)
+    return _equations(ids[starts], counts, np.add.reduceat(to_matrix(equations["sums"]), starts))
+
+
+def combined(parts: Batches) -> Batches:
+    """Add up a task's equations by id as far as memory allows, so that fewer are shuffled."""
+    held = []
+    for part in parts:
+        held = [added(pa.concat_batches([*held, part]).sort_by("id")) if held else part]
+        if held[0].nbytes > _HELD_BYTES:
+            yield held.pop()
+    yield from held
+
+
+def solved(equations: pa.RecordBatch, reg: float, shared: np.ndarray | float = 0.0) -> pa.RecordBatch:
+    """Replace `sums` by the solution, `features`. `shared` is added to every matrix."""
+    sums = to_matrix(equations["sums"])
+    rank = (math.isqrt(9 + 8 * sums.shape[1]) - 3) // 2
+    rows, columns = np.triu_indices(rank)
+    cell = np.empty((rank, rank), dtype=int)
+    cell[rows, columns] = cell[columns, rows] = np.arange(len(rows))
+
+    ridge = reg * equations["n_ratings"].to_numpy()[:, None, None] * np.eye(rank)
+    features = np.linalg.solve(sums.take(cell, axis=1) + shared + ridge, sums[:, len(rows) :, None])
+    return equations.drop_columns("sums").append_column("features", from_matrix(features[:, :, 0]))
 
 
 def _equations(ids: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:

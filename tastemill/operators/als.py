@@ -1,9 +1,8 @@
-"""Fitting factor models with Spark ML's alternating least squares (ALS).
+"""Fitting factor models by alternating least squares (ALS).
 
-Spark ML takes only 32-bit ids, and holds all ratings of one id in one task. So ids are swapped for
-dense codes during the fit, and an id with more ratings than a block should hold is given several
-codes, each with a random share of its ratings. The last iteration is then done by `least_squares`,
-which gives every id a single vector from all of its ratings.
+Spark ML does the fit wherever it can. It takes only 32-bit ids, so ids are swapped for dense codes.
+It also works through all ratings of an id in one task, in every iteration. So if one user or item
+would hold up the fit, or there are too many ids to code, `least_squares` solves the same equations.
 """
 
 import math
@@ -16,25 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.least_squares import fit_items, fit_users
+from tastemill.operators.least_squares import Solver
 from tastemill.operators.model import ITERATIONS, RANK, REG, FactorModel
-from tastemill.operators.ordering import total_before
-from tastemill.operators.pairs import RatedPairs
-from tastemill.session import checkpointed
-from tastemill.settings import BLOCK_RATINGS, HOT_KEY_ROWS
+from tastemill.operators.ordering import number_rows
+from tastemill.session import cached, checkpointed, staged
+from tastemill.settings import BLOCK_RATINGS, HOT_ID_RATINGS
 
 SIDES = ["userid", "itemid"]
-
-# With more users and items than this, every iteration is done by `least_squares`.
 MAX_CODES = 2**31 - 1
 
-# The most ratings that are fitted as a single block.
+# The most ratings that Spark ML fits as a single block.
 _ONE_BLOCK_RATINGS = 40_000
 
 
 @dataclass(frozen=True)
 class AlsParams:
-    """`reg` is multiplied by each id's rating count. With `alpha`, ratings are implicit feedback."""
+    """`reg` is multiplied by each id's rating count. With `alpha`, rated pairs are implicit feedback."""
 
     rank: int = RANK
     reg: float = REG
@@ -50,39 +46,38 @@ def parameter_grid(
 
 
 class TrainingSet:
-    """Ratings coded once, to be fitted any number of times.
+    """Ratings prepared once, to be fitted any number of times.
 
-    `rows` has non-null `userid`, `itemid` and `rating`, and further columns that tell repeated
-    ratings apart, such as a document id. The columns in `keep` stay available to `fit(where=...)`.
+    `rows` has non-null `userid`, `itemid` and `rating`. The columns in `keep` stay available to
+    `fit(where=...)`.
     """
 
     def __init__(self, rows: DataFrame, keep: Sequence[str] = ()):
         spark = rows.sparkSession
-        self._rows = rows
-        self.n_rows = rows.count()
-        self._n_blocks = _block_count(self.n_rows, BLOCK_RATINGS.of(spark))
-        code_rows = max(self.n_rows / self._n_blocks, HOT_KEY_ROWS.of(spark))
-
+        self._rows = rows.select(*SIDES, "rating", *keep)
         ids = rows.unpivot([], SIDES, "side", "id").groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
-        ids = ids.withColumn("n_codes", F.ceil(F.col("n_ratings") / code_rows))
-        self._codes = checkpointed(total_before(ids, ["side", "id"], "n_codes", "first_code"))
-        n_codes, n_ids = self._codes.agg(F.coalesce(F.sum("n_codes"), F.lit(0)), F.count("*")).collect()[0]
-        self._has_shared_ids = n_codes > n_ids
-        self._coded = checkpointed(self._encode(keep)) if n_codes <= MAX_CODES else None
+        self._ids = number_rows(ids, ["side", "id"], "code")
+        n_ids, both_sides, busiest = self._ids.agg(F.count("*"), F.sum("n_ratings"), F.max("n_ratings")).collect()[0]
+
+        self.n_rows = (both_sides or 0) // 2
+        self._n_blocks = _block_count(self.n_rows, BLOCK_RATINGS.of(spark))
+        half_a_block = self.n_rows / self._n_blocks / 2
+        suits_spark_ml = n_ids <= MAX_CODES and (busiest or 0) <= max(half_a_block, HOT_ID_RATINGS.of(spark))
+        self._coded = checkpointed(self._encoded()) if suits_spark_ml else None
 
     def fit(self, params: AlsParams = AlsParams(), where: Column | bool = True) -> FactorModel:
         """Fit the rows that meet `where`. Users are solved last, so are exact given the items."""
         rows = self._rows.where(F.lit(where))
         if rows.isEmpty():
             no_vector = F.lit(None).cast("array<float>").alias("features")
-            return FactorModel(*(rows.limit(0).select(side, no_vector) for side in SIDES))
+            return FactorModel(*(rows.select(side, no_vector) for side in SIDES))
         if self._coded is None:
-            return _iterate_exactly(rows, _random_users(rows, params), params, params.iterations)
+            return _alternate(rows, params)
 
         fitted = ALS(
             rank=params.rank,
             regParam=params.reg,
-            maxIter=params.iterations - self._has_shared_ids,
+            maxIter=params.iterations,
             implicitPrefs=params.alpha is not None,
             alpha=params.alpha or 1.0,
             seed=params.seed,
@@ -91,33 +86,23 @@ class TrainingSet:
             numUserBlocks=self._n_blocks,
             numItemBlocks=self._n_blocks,
         ).fit(self._coded.where(F.lit(where)))
-        users = self._decode(fitted.userFactors, "userid")
-        if self._has_shared_ids:
-            return _iterate_exactly(rows, users, params, 1)
-        return FactorModel(users, self._decode(fitted.itemFactors, "itemid"))
+        factors = fitted.userFactors.union(fitted.itemFactors).toDF("code", "features")
+        vectors = staged(self._ids.join(factors, "code"))
+        return FactorModel(*(_one_side(vectors, side, "features") for side in SIDES))
 
     def rating_counts(self, side: str) -> DataFrame:
-        return self._codes_of(side).select(side, "n_ratings")
+        return _one_side(self._ids, side, "n_ratings")
 
-    def _codes_of(self, side: str) -> DataFrame:
-        return self._codes.where(F.col("side") == side).withColumnRenamed("id", side)
-
-    def _encode(self, keep: Sequence[str]) -> DataFrame:
-        lot = F.xxhash64(*self._rows.columns) if self._has_shared_ids else F.lit(0)
-        coded = self._rows.select(*SIDES, F.col("rating").cast("float"), *keep, lot.alias("_lot"))
+    def _encoded(self) -> DataFrame:
+        coded = self._rows
         for side in SIDES:
-            codes = self._codes_of(side).select(side, "first_code", "n_codes")
-            coded = lookup_join(coded, codes, [side], like=self._rows)
-            code = F.col("first_code") + F.pmod("_lot", "n_codes")
-            coded = coded.withColumn(side, code.cast("int")).drop("first_code", "n_codes")
-        return coded.drop("_lot")
+            coded = lookup_join(coded, _one_side(self._ids, side, "code"), [side], like=self._rows)
+            coded = coded.withColumn(side, F.col("code").cast("int")).drop("code")
+        return coded
+
 
-    def _decode(self, factors: DataFrame, side: str) -> DataFrame:
-        owned = F.explode(F.sequence("first_code", F.col("first_code") + F.col("n_codes") - 1))
-        vectors = self._codes_of(side).select(side, owned.alias("id")).join(factors, "id")
-        if self._has_shared_ids:
-            vectors = vectors.groupBy(side).agg(F.min_by("features", "id").alias("features"))
-        return checkpointed(vectors.select(side, "features"))
+def _one_side(ids: DataFrame, side: str, column: str) -> DataFrame:
+    return ids.where(F.col("side") == side).select(F.col("id").alias(side), column)
 
 
 def _block_count(n_ratings: int, max_block_ratings: int) -> int:
@@ -130,17 +115,15 @@ def _block_count(n_ratings: int, max_block_ratings: int) -> int:
     return max(2**doublings, math.ceil(n_ratings / max_block_ratings))
 
 
-def _random_users(rows: DataFrame, params: AlsParams) -> DataFrame:
-    numbers = [F.hash("userid", F.lit(i), F.lit(params.seed)) / 2**31 for i in range(params.rank)]
-    return checkpointed(rows.select("userid").distinct().withColumn("features", F.array(numbers)))
-
-
-def _iterate_exactly(rows: DataFrame, users: DataFrame, params: AlsParams, iterations: int) -> FactorModel:
-    def kept(vectors: DataFrame) -> DataFrame:
-        return checkpointed(vectors.drop("n_ratings").withColumn("features", F.col("features").cast("array<float>")))
+def _alternate(rows: DataFrame, params: AlsParams) -> FactorModel:
+    def stored(vectors: DataFrame, side: str) -> DataFrame:
+        return staged(vectors.select(side, F.col("features").cast("array<float>")))
 
-    with RatedPairs(rows) as pairs:
-        for _ in range(iterations):
-            items = kept(fit_items(pairs, users, params.reg, params.alpha))
-            users = kept(fit_users(pairs, items, params.reg, params.alpha))
-    return FactorModel(users, items)
+    noise = F.expr(f"transform(sequence(1, {params.rank}), i -> xxhash64(itemid, i, {params.seed}) / pow(2, 63))")
+    items = stored(rows.select("itemid").distinct().withColumn("features", noise), "itemid")
+    solver = Solver.of(rows, items, params.reg, params.alpha)
+    with cached(solver.rows):
+        for _ in range(params.iterations):
+            items = solver.sweep(items)
+        items = stored(items, "itemid")
+        return FactorModel(stored(solver.users(items), "userid"), items)

@@ -8,7 +8,7 @@ from tastemill.operators.joins import lookup_join
 from tastemill.operators.model import REG
 from tastemill.operators.pairs import RatedPairs
 from tastemill.operators.splits import TEST, TRAIN, in_split
-from tastemill.session import checkpointed
+from tastemill.session import cached, checkpointed
 
 
 def fitted_mean() -> Column:
@@ -36,7 +36,8 @@ def bias_predictions(split: DataFrame, reg: float = REG, sweeps: int = 10) -> Da
     Each sweep sets all item offsets, then all user offsets, to their mean remaining error on train
     divided by `1 + reg`. Users and items that train lacks keep offset 0.
     """
-    with RatedPairs(split.where(in_split(TRAIN))) as pairs:
+    pairs = RatedPairs(split.where(in_split(TRAIN)))
+    with cached(pairs.rows):
         mean = F.lit(pairs.rows.agg(F.try_divide(F.sum("total"), F.sum("n_ratings"))).collect()[0][0]).cast("double")
         remaining = F.sum(F.col("total") - F.col("n_ratings") * (mean + F.col("offset")))
         offset = (remaining / ((1 + reg) * F.sum("n_ratings"))).alias("offset")

@@ -22,9 +22,10 @@ from tastemill.functions.vectors import to_lists
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import number_rows, top_n
 from tastemill.operators.recommend import LIST_LENGTH
+from tastemill.operators.sizes import task_count
 from tastemill.operators.statistics import rated_pairs
 from tastemill.session import checkpointed
-from tastemill.settings import BLOCK_RATINGS, SHUFFLE_PARTITIONS
+from tastemill.settings import BLOCK_RATINGS
 
 # Users handled by mask. Each one doubles the number of different masks.
 MASKED_USERS = 4
@@ -93,7 +94,7 @@ def _counted_partners(pairs: DataFrame, items: DataFrame, k: int, size: int) ->
     def prune(stripe: pa.Table) -> pa.Table:
         return _best_in_stripe(stripe, size, k)
 
-    tile, tasks = ["row_block", "column_block"], SHUFFLE_PARTITIONS.of(spark)
+    tile, tasks = ["row_block", "column_block"], task_count(pairs)
     counted = tiles.repartition(tasks, *tile, "shard").groupBy(*tile, "shard").applyInArrow(
         count, "row_block bigint, column_block bigint, stripe bigint, cells array<int>, counts array<int>"
     )

@@ -1,98 +1,174 @@
 """Solving one side of a factor model exactly, in double precision, while the other side stays fixed.
 
-Every task reduces its ratings to normal equations of fixed size before they are brought together,
-so no task sees all ratings of a hot user or item.
-
-With `alpha` the feedback is implicit: every pair of a user and an item is a target, 1 with weight
-`1 + alpha` if it was rated, else 0 with weight 1.
+This does what Spark ML's ALS cannot: start from given item vectors, and cope with an id that holds a
+large share of the ratings. Repeats of a pair are added up first, and every task reduces its pairs to
+normal equations of fixed size, so only those are shuffled.
 """
 
-from functools import partial
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.batches import Batches
-from tastemill.functions.equations import EQUATIONS, SOLUTIONS, partial_sums, solutions
-from tastemill.functions.ratings import is_complete
+from tastemill.functions.batches import Batches, in_chunks, one_per_key
+from tastemill.functions.equations import EQUATIONS, SOLUTIONS, added, combined, solved, summed
 from tastemill.functions.vectors import to_matrix
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.model import REG, FactorModel, rank_of
-from tastemill.operators.pairs import RatedPairs
-from tastemill.schemas import GENRE_FLAGS
+from tastemill.operators.model import REG, rank_of
+from tastemill.operators.pairs import RatedPairs, pair_totals
+from tastemill.operators.sizes import fits_broadcast, task_count
+from tastemill.session import checkpointed
 
+# Joined pairs that a task sums at a time.
+_CHUNK_PAIRS = 2**18
 
-def fit_users(pairs: RatedPairs, items: DataFrame, reg: float = REG, alpha: float | None = None) -> DataFrame:
-    """`n_ratings` and the best `features` of every user who rated one of `items`."""
-    rated = pairs.by_user(pairs.with_items(items.select("itemid", "features")))
-    return _fit(rated, "userid", items, reg, alpha, is_grouped=not pairs.hot_users)
 
+class Solver(ABC):
+    """Fits vectors to one set of ratings, which it keeps as `rows`. Cache those to use it repeatedly.
 
-def fit_items(pairs: RatedPairs, users: DataFrame, reg: float = REG, alpha: float | None = None) -> DataFrame:
-    """`n_ratings` and the best `features` of every item that one of `users` rated."""
-    return _fit(pairs.with_users(users.select("userid", "features")), "itemid", users, reg, alpha, is_grouped=False)
+    With `alpha` the feedback is implicit and each pair must occur once. Every user and item then make
+    a target: 1 with weight `1 + alpha` if the user rated the item, else 0 with weight 1. Divided by
+    `alpha`, those equations are the explicit ones plus a term that all ids share.
+    """
 
+    rows: DataFrame
 
-def partial_equations(rated: DataFrame, key: str) -> DataFrame:
-    """Each task's share of the equations of every `key`, which is renamed to `id`."""
-    return _terms(rated, key).mapInArrow(partial_sums, EQUATIONS)
+    def __init__(self, reg: float, alpha: float | None):
+        self._reg, self._alpha = reg / (alpha or 1), alpha
 
+    @staticmethod
+    def of(ratings: DataFrame, items: DataFrame, reg: float = REG, alpha: float | None = None) -> "Solver":
+        """The solver that suits the size of `items`, which must hold every rated item."""
+        if alpha:
+            ratings = ratings.withColumn("rating", F.lit(1 + 1 / alpha))
+        return (_BroadcastSolver if fits_broadcast(items) else _JoinSolver)(ratings, reg, alpha)
 
-def solve(equations: DataFrame, key: str, reg: float = REG, shared: np.ndarray | float = 0.0) -> DataFrame:
-    """`key`, `n_ratings` and `features` from equations in which the rows of an id follow each other."""
-    return equations.mapInArrow(partial(solutions, reg=reg, shared=shared), SOLUTIONS).withColumnRenamed("id", key)
+    @abstractmethod
+    def users(self, items: DataFrame) -> DataFrame:
+        """`userid`, `n_ratings` and the best `features` given the item vectors."""
+
+    @abstractmethod
+    def sweep(self, items: DataFrame) -> DataFrame:
+        """`itemid`, `n_ratings` and the best `features` given `users(items)`."""
+
+    def _shared_term(self, fixed: DataFrame) -> np.ndarray | float:
+        return gram(fixed, rank_of(fixed)) / self._alpha if self._alpha else 0.0
+
+
+class _BroadcastSolver(Solver):
+    """Every task holds all item vectors, solves its users and sums their part of the items' equations.
+
+    A user's pairs are one row, which the broadcast limit on the items bounds. A sweep moves no ratings.
+    """
+
+    def __init__(self, ratings: DataFrame, reg: float, alpha: float | None):
+        super().__init__(reg, alpha)
+        by_user = pair_totals(ratings).repartition(task_count(ratings), "userid").groupBy("userid")
+        baskets = by_user.agg(F.collect_list(F.struct("itemid", "n_ratings", "total")).alias("pairs"))
+        self.rows = baskets.select("userid", "pairs.itemid", "pairs.n_ratings", "pairs.total")
+
+    def users(self, items: DataFrame) -> DataFrame:
+        solve_users = self._user_step(items)
+
+        def run(baskets: Batches) -> Batches:
+            return map(solve_users, baskets)
+
+        return self.rows.mapInArrow(run, SOLUTIONS).withColumnRenamed("id", "userid")
+
+    def sweep(self, items: DataFrame) -> DataFrame:
+        shared = 0.0
+        if self._alpha:
+            items = checkpointed(items)
+            shared = self._shared_term(self.users(items))
+        solve_users = self._user_step(items)
+
+        def item_equations(baskets: pa.RecordBatch) -> pa.RecordBatch:
+            owners, itemids, counts, totals = _pairs_in(baskets)
+            return summed(itemids, counts, totals, to_matrix(solve_users(baskets)["features"]), owners)
 
+        def run(baskets: Batches) -> Batches:
+            return combined(map(item_equations, baskets))
 
-def fold_in_users(ratings: DataFrame, model: FactorModel, reg: float = REG) -> DataFrame:
-    """Vectors for the users whom the model lacks, from their ratings of items that it has."""
-    rows = ratings.where(is_complete()).select("userid", "itemid", "rating")
-    newcomers = lookup_join(rows, model.users.select("userid"), ["userid"], "left_anti")
-    return fit_users(RatedPairs(newcomers), model.items, reg)
+        return solve(self.rows.mapInArrow(run, EQUATIONS), "itemid", self._reg, shared)
 
+    def _user_step(self, items: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+        """A function with which a task solves a batch of users, keeping their order."""
+        reg, shared = self._reg, self._shared_term(items)
+        table = items.sparkSession.sparkContext.broadcast(items.select("itemid", "features").toArrow())
 
-def factors_from_genres(movies: DataFrame, items: DataFrame, reg: float = REG) -> DataFrame:
-    """Vectors for catalog titles without one, by ridge regression of known vectors on genre flags."""
-    rank, width = rank_of(items), 1 + len(GENRE_FLAGS)
-    traits = F.expr(f"array(1D, {', '.join(f'if({flag}, 1D, 0D)' for flag in GENRE_FLAGS)})")
-    described = movies.select("itemid", traits.alias("traits"))
-    known = described.join(items, "itemid").select(F.concat("traits", "features").alias("features"))
-    gram = _gram(known, width + rank)
-    weights = np.linalg.solve(gram[:width, :width] + reg * np.eye(width), gram[:width, width:])
+        def solve_users(baskets: pa.RecordBatch) -> pa.RecordBatch:
+            owners, itemids, counts, totals = _pairs_in(baskets)
+            item_rows = pc.index_in(itemids, table.value["itemid"]).to_numpy()
+            equations = summed(owners, counts, totals, to_matrix(table.value["features"]), item_rows)
+            return solved(equations, reg, shared).set_column(0, "id", baskets["userid"])
 
-    terms = (" + ".join(f"traits[{i}] * {w!r}D" for i, w in enumerate(column)) for column in weights.T.tolist())
-    unknown = described.join(items, "itemid", "left_anti")
-    return unknown.select("itemid", F.expr(f"array({', '.join(terms)})").alias("features"))
+        return solve_users
 
 
-def _fit(rated: DataFrame, key: str, fixed: DataFrame, reg: float, alpha: float | None, is_grouped: bool) -> DataFrame:
-    shared = 0.0
-    if alpha is not None:
-        # Divided by alpha, the implicit equations are the explicit ones plus a term that all keys share.
-        rated = rated.withColumns({"n_ratings": F.lit(1), "total": F.lit(1 + 1 / alpha)})
-        reg, shared = reg / alpha, _gram(fixed, rank_of(fixed)) / alpha
-    if not is_grouped:
-        return solve(partial_equations(rated, key).repartition("id").sortWithinPartitions("id"), key, reg, shared)
+class _JoinSolver(Solver):
+    """For any number of items: the fixed side's vectors are joined to the pairs."""
 
-    def sum_and_solve(batches: Batches) -> Batches:
-        return solutions(partial_sums(batches), reg, shared)
+    def __init__(self, ratings: DataFrame, reg: float, alpha: float | None):
+        super().__init__(reg, alpha)
+        self._pairs = RatedPairs(ratings)
+        self.rows = self._pairs.rows
 
-    return _terms(rated, key).mapInArrow(sum_and_solve, SOLUTIONS).withColumnRenamed("id", key)
+    def users(self, items: DataFrame) -> DataFrame:
+        rated = self._pairs.by_user(self._pairs.with_items(items.select("itemid", "features")))
+        return solve(partial_equations(rated, "userid"), "userid", self._reg, self._shared_term(items))
 
+    def sweep(self, items: DataFrame) -> DataFrame:
+        users = checkpointed(self.users(items).select("userid", "features"))
+        equations = partial_equations(self._pairs.with_users(users), "itemid")
+        return checkpointed(solve(equations, "itemid", self._reg, self._shared_term(users)))
 
-def _terms(rated: DataFrame, key: str) -> DataFrame:
-    return rated.selectExpr(f"bigint({key}) AS id", "bigint(n_ratings) AS n_ratings", "total", "features")
 
+def ratings_of(items: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ratings whose item is in `items`."""
+    return lookup_join(ratings, items.select("itemid"), ["itemid"], "left_semi")
 
-def _gram(factors: DataFrame, width: int) -> np.ndarray:
+
+def partial_equations(rated: DataFrame, key: str) -> DataFrame:
+    """Each task's part of every `key`'s equations, from `n_ratings`, `total` and the fixed `features`."""
+
+    def of_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        ids, counts, totals = (column.to_numpy() for column in chunk.columns[:3])
+        return summed(ids, counts, totals, to_matrix(chunk["features"]), np.arange(len(chunk)))
+
+    def run(batches: Batches) -> Batches:
+        return combined(map(of_chunk, in_chunks(batches, _CHUNK_PAIRS)))
+
+    return rated.selectExpr(f"bigint({key})", "bigint(n_ratings)", "total", "features").mapInArrow(run, EQUATIONS)
+
+
+def solve(equations: DataFrame, key: str, reg: float = REG, shared: np.ndarray | float = 0.0) -> DataFrame:
+    """Add up the parts of each id's equations and solve them, to `key`, `n_ratings` and `features`."""
+
+    def run(batches: Batches) -> Batches:
+        return (solved(batch, reg, shared) for batch in one_per_key(batches, added))
+
+    ordered = equations.repartition("id").sortWithinPartitions("id")
+    return ordered.mapInArrow(run, SOLUTIONS).withColumnRenamed("id", key)
+
+
+def gram(factors: DataFrame, width: int) -> np.ndarray:
     """The sum of `v v'` over the vectors in `features`. Only its width-by-width cells are collected."""
 
-    def batch_sums(batches: Batches) -> Batches:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             vectors = to_matrix(batch["features"])
             yield pa.record_batch({"cell": np.arange(width * width), "value": (vectors.T @ vectors).ravel()})
 
-    cells = factors.select("features").mapInArrow(batch_sums, "cell bigint, value double")
+    cells = factors.select("features").mapInArrow(run, "cell bigint, value double")
     totals = dict(cells.groupBy("cell").sum("value").collect())
     return np.array([totals.get(cell, 0.0) for cell in range(width * width)]).reshape(width, width)
+
+
+def _pairs_in(baskets: pa.RecordBatch) -> list[np.ndarray]:
+    """Per pair: its user's row in `baskets`, its item, its number of ratings and their total."""
+    values = (baskets[name].flatten() for name in ("itemid", "n_ratings", "total"))
+    return [array.to_numpy() for array in (pc.list_parent_indices(baskets["itemid"]), *values)]

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import is_complete, newest
 from tastemill.operators.joins import salted_join
 from tastemill.operators.ordering import number_rows
-from tastemill.schemas import GENRE_FLAGS
+from tastemill.schemas import GENRE_FLAGS, RATINGS, conform
 
 
 def current_ratings(ratings: DataFrame, feed: DataFrame) -> DataFrame:
     """Each user's latest rating of each item, with the `outcome` that the feed had on it.
 
     On equal `ts` the feed beats the store; then the greater event id or document id wins.
+    The result can serve as `ratings` for the next merge.
     """
-    rows = ratings.unionByName(feed, allowMissingColumns=True).where(is_complete())
+    rows = conform(ratings, RATINGS.toNullable()).unionByName(feed, allowMissingColumns=True).where(is_complete())
     pairs = rows.groupBy("userid", "itemid").agg(
         newest(["ts", "event_id", "doc_id"], "rating").alias("winner"),
         F.bool_or(F.col("event_id").isNull()).alias("was_stored"),

@@ -5,44 +5,40 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import is_complete
 from tastemill.operators.joins import Lookup
+from tastemill.operators.sizes import task_count
 from tastemill.operators.skew import HotKeys, find_hot_keys
-from tastemill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from tastemill.settings import HOT_KEY_ROWS
+
+
+def pair_totals(ratings: DataFrame) -> DataFrame:
+    """Per rated pair: `n_ratings` and their `total`. Repeats then cost nothing in later steps."""
+    ids = [F.col(name).cast("bigint").alias(name) for name in ("userid", "itemid")]
+    by_pair = ratings.where(is_complete()).groupBy(ids)
+    return by_pair.agg(F.count("*").alias("n_ratings"), F.sum("rating").cast("double").alias("total"))
 
 
 class RatedPairs:
-    """`rows` holds each rated pair's `n_ratings` and their `total`, partitioned and sorted by user.
+    """`rows` holds the `pair_totals`, partitioned and sorted by user. Cache it to keep that layout.
 
-    User values are shuffled to the pairs and item values are broadcast if they fit, so a sweep does
+    User values are shuffled to the pairs and item values are broadcast if they fit, so a sweep need
     not move the pairs themselves. A user with too many different items for one task is cut into pieces.
-    Inside a `with` block the rows are cached; a lost partition is rebuilt from the ratings.
     """
 
     def __init__(self, ratings: DataFrame):
-        ratings = ratings.where(is_complete())
-        self.hot_users = _users_with_many_items(ratings)
-        self._keys = ["userid", "_salt"] if self.hot_users else ["userid"]
+        self._hot = _users_with_many_items(ratings.where(is_complete()))
+        self._keys = ["userid", "_salt"] if self._hot else ["userid"]
+        self._n_partitions = task_count(ratings)
         self._by_item: Lookup | None = None
-
-        totals = ratings.groupBy("userid", "itemid").agg(
-            F.count("*").alias("n_ratings"), F.sum("rating").cast("double").alias("total")
-        )
-        self.rows = self.by_user(self.hot_users.salted(totals, by=F.hash("itemid")) if self.hot_users else totals)
-
-    def __enter__(self) -> "RatedPairs":
-        # Spark relies on the layout of cached rows only once they have been computed.
-        self.rows.persist().count()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.rows.unpersist()
+        totals = pair_totals(ratings)
+        self.rows = self.by_user(self._hot.salted(totals, by=F.hash("itemid")) if self._hot else totals)
 
     def by_user(self, rows: DataFrame) -> DataFrame:
         """Put pairs in this layout. Spark skips the shuffle and the sort if they still are."""
-        return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *self._keys).sortWithinPartitions(self._keys)
+        return rows.repartition(self._n_partitions, *self._keys).sortWithinPartitions(self._keys)
 
     def with_users(self, values: DataFrame) -> DataFrame:
         """The pairs whose user is in `values`, with its columns."""
-        values = self.hot_users.replicated(values) if self.hot_users else values
+        values = self._hot.replicated(values) if self._hot else values
         return self.rows.join(values.hint("merge"), self._keys)
 
     def with_items(self, values: DataFrame) -> DataFrame:

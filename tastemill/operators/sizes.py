@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from tastemill.settings import BROADCAST_BYTES, ONE_TASK_BYTES
+from tastemill.settings import BROADCAST_BYTES, ONE_TASK_BYTES, SHUFFLE_PARTITIONS
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -26,11 +26,14 @@ def fits_one_task(df: DataFrame) -> bool:
     return _estimated_bytes(df) < ONE_TASK_BYTES.of(df.sparkSession)
 
 
-def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Ahead of costly work per row, spread a table that has fewer file splits than there are cores."""
+def task_count(df: DataFrame) -> int:
+    """Partitions for costly work per row, which adaptive execution would merge by bytes into too few.
+
+    That is the session's shuffle partitions, or one per core for a table too small to fill the cores.
+    """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if _estimated_bytes(df) < cores * ONE_TASK_BYTES.of(spark) else df
+    return cores if _estimated_bytes(df) < cores * ONE_TASK_BYTES.of(spark) else SHUFFLE_PARTITIONS.of(spark)
 
 
 def _estimated_bytes(df: DataFrame) -> int:

@@ -20,9 +20,9 @@ from tastemill.functions.batches import Batches, first_per_run, one_per_key, run
 from tastemill.functions.scoring import Candidates, comparable
 from tastemill.functions.vectors import to_lists, to_matrix
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.sizes import fits_broadcast
+from tastemill.operators.sizes import fits_broadcast, task_count
 from tastemill.session import checkpointed
-from tastemill.settings import BLOCK_VECTORS, SHUFFLE_PARTITIONS
+from tastemill.settings import BLOCK_VECTORS
 
 _MATCHES = "matches array<struct<id: bigint, score: double>>"
 
@@ -116,14 +116,12 @@ class _Search:
 
 
 def _with_broadcast(search: _Search, queries: DataFrame, candidates: DataFrame, barred: DataFrame | None) -> DataFrame:
-    spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast(candidates.toArrow())
+    shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
     if barred is not None:
         barred = barred.join(F.broadcast(candidates.select("id")), "id", "left_semi")
-    # Scoring is heavy per byte, so spread it wider than file splits and adaptive coalescing would.
     # The id itself lines up with the barred lists, but Spark may skip that shuffle after a join on it.
     spread_by = F.xxhash64(search.query_id) if barred is None else search.query_id
-    spread = queries.repartition(SHUFFLE_PARTITIONS.of(spark), spread_by)
+    spread = queries.repartition(task_count(queries), spread_by)
     spread = _with_barred(spread, barred, [search.query_id])
     if search.group:
         spread = spread.sortWithinPartitions(search.group)
@@ -152,7 +150,7 @@ def _in_blocks(search: _Search, queries: DataFrame, candidates: DataFrame, barre
     def rank_blocks(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         return search.rank(query_block, _pool(candidate_block))
 
-    cell, tasks = [*search.group, "_row", "_column"], SHUFFLE_PARTITIONS.of(queries.sparkSession)
+    cell, tasks = [*search.group, "_row", "_column"], max(task_count(queries), task_count(candidates))
     # `toDF` renews the columns' identities, since the two sides may derive from one table.
     left, right = (side.toDF(*side.columns).repartition(tasks, *cell).groupBy(cell) for side in (left, right))
     partial = left.cogroup(right).applyInArrow(rank_blocks, _list_schema(search, queries))

@@ -40,10 +40,11 @@ def import_ratings(source: LineSource, store: Store, fail_fast: bool = False, ma
     lines = source.lines(parse_ratings, across_files=True)
     with store.commit(recreate=True) as commit:
         commit.create("user_lists", USER_LISTS)
-        _load(commit, lines, good_lines(lines, fail_fast), last_idx=0)
+        n_lines, n_rejected = _load(commit, lines, good_lines(lines, fail_fast), last_idx=0)
         for name, value in (marks or {}).items():
             commit.mark(name, value)
-    print(f"Imported in {int(time.monotonic() - started)} s")
+    seconds = int(time.monotonic() - started)
+    print(f"Imported {n_lines - n_rejected} ratings and rejected {n_rejected} lines in {seconds} s")
     return store.read("ratings")
 
 
@@ -74,7 +75,7 @@ def import_whole_files(source: LineSource, store: Store) -> DataFrame:
         accepted = lookup_join(good_lines(lines), clean.select("file_name"), ["file_name"], "left_semi")
         stored = commit.replace("ratings", _as_documents(accepted), IMPORTED_RATINGS).groupBy("file_name")
         commit.replace("rejected_rating_lines", malformed_lines(lines))
-        commit.replace("loaded_files", clean.select("file_name", "n_lines"))
+        commit.replace("loaded_files", clean.selectExpr("file_name", "n_lines", "0L AS n_rejected"))
 
         totals = stored.agg(F.count("*").alias("rows_stored"), F.sum("rating").alias("rating_sum"))
         status = F.when(F.col("first_bad_line").isNull(), "loaded").otherwise("failed").alias("status")
@@ -125,11 +126,15 @@ def renumber(store: Store) -> DataFrame:
     return rows.select("doc_id", F.col("idx").alias("old_idx"), "new_idx", "n_sharing")
 
 
-def _load(commit: Commit, lines: DataFrame, good: DataFrame, last_idx: int) -> None:
+def _load(commit: Commit, lines: DataFrame, good: DataFrame, last_idx: int) -> tuple[int, int]:
+    """Append the lines after `last_idx`. Returns how many there were, and how many were rejected."""
     commit.append("ratings", _as_documents(good.withColumn("idx", F.col("idx") + last_idx)), IMPORTED_RATINGS)
     commit.append("rejected_rating_lines", malformed_lines(lines))
-    files = commit.append("loaded_files", lines.groupBy("file_name").agg(F.count("*").alias("n_lines")))
-    commit.mark(LAST_IDX, last_idx + (files.agg(F.sum("n_lines")).collect()[0][0] or 0))
+    counts = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
+    files = commit.append("loaded_files", counts)
+    n_lines, n_rejected = files.agg(F.sum("n_lines"), F.sum("n_rejected")).fillna(0).collect()[0]
+    commit.mark(LAST_IDX, last_idx + n_lines)
+    return n_lines, n_rejected
 
 
 def _as_documents(lines: DataFrame) -> DataFrame:

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import is_complete
 from tastemill.operators.als import AlsParams, TrainingSet
+from tastemill.operators.cold_start import factors_from_genres, fold_in_users
 from tastemill.operators.evaluation import compare_models
-from tastemill.operators.joins import lookup_join
-from tastemill.operators.least_squares import factors_from_genres, fit_items, fit_users, fold_in_users
+from tastemill.operators.least_squares import Solver, ratings_of
 from tastemill.operators.model import REG, FactorModel
-from tastemill.operators.pairs import RatedPairs
 from tastemill.operators.selection import best_trial, run_trials
 from tastemill.operators.splits import TEST, TRAIN, VALIDATION, is_usable, residue_split, rows_of
 from tastemill.schemas import ITEM_FACTORS, PROMOTIONS, USER_FACTORS
-from tastemill.session import checkpointed
+from tastemill.session import cached, checkpointed
 from tastemill.sources.store import Commit, Store
 
 PARAMS = "model_params"
@@ -115,20 +114,19 @@ def warm_start(ratings: DataFrame, items: DataFrame, store: Store, sweeps: int =
     a stopped run continues, and only the last changes the stored model. Returns all vectors with their
     rating counts.
     """
-    kept = lookup_join(rows_of(ratings, TRAIN), items.select("itemid"), ["itemid"], "left_semi")
+    solver = Solver.of(ratings_of(items, rows_of(ratings, TRAIN)), items, reg)
     done = store.mark(SWEEPS_DONE, 0)
     if done:
         items = store.read("warm_start_items")
-    with RatedPairs(kept) as pairs:
+    with cached(solver.rows):
         for sweep in range(done + 1, sweeps):
             with store.commit() as commit:
-                items = commit.replace("warm_start_items", fit_items(pairs, fit_users(pairs, items, reg), reg))
+                items = commit.replace("warm_start_items", solver.sweep(items))
                 commit.mark(SWEEPS_DONE, sweep)
-        with store.commit() as commit:
-            users = checkpointed(fit_users(pairs, items, reg))
-            items = commit.replace("warm_start_items", fit_items(pairs, users, reg))
-            save_model(commit, FactorModel(users, items), None)
-            commit.mark(SWEEPS_DONE, 0)
+        users, items = checkpointed(solver.users(items)), checkpointed(solver.sweep(items))
+    with store.commit() as commit:
+        save_model(commit, FactorModel(users, items), None)
+        commit.mark(SWEEPS_DONE, 0)
     return _both_sides(users, items)
 
 

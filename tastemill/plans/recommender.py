@@ -61,7 +61,7 @@ def append_lists(store: Store, k: int = LIST_LENGTH) -> DataFrame:
 def train_and_recommend(
     ratings: DataFrame, store: Store, grid: Sequence[AlsParams] = DEFAULT_GRID, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """`train`, then write every training user's `k` best items. Returns their documents with scores."""
+    """Fit and judge a model, then write every training user's `k` best items. Returns them with scores."""
     train(ratings, store, grid)
     return append_lists(store, k)
 

@@ -1,15 +1,20 @@
 """The Spark session, its shared checkpoint folder, and helpers for reusing and overlapping work."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_cache_users, _cache_lock = Counter(), threading.Lock()
+
 
 def session_builder(app_name: str = "tastemill") -> SparkSession.Builder:
     """A builder with the library's defaults. Master and sizing are left to `spark-submit`."""
@@ -52,13 +57,36 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def staged(df: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as a Parquet table, whose true size Spark knows.
 
-    A checkpoint inherits the size estimate of its plan, which a loop of self-joins inflates without bound.
+    A checkpoint inherits the size estimate of its plan. That is far too high after a join, and grows
+    without bound in a loop of self-joins.
     """
     folder = scratch_folder(df.sparkSession, "staged")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the length of a loop. Lost partitions are computed again.
+
+    Spark shares one cache between equal plans, so of several loops side by side the last to end frees it.
+    """
+    plan = df.semanticHash()
+    with _cache_lock:
+        _cache_users[plan] += 1
+        df.persist()
+    try:
+        # Spark relies on the layout of cached rows only once they have been computed.
+        df.count()
+        yield df
+    finally:
+        with _cache_lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                df.unpersist()
+
+
 def concurrently(spark: SparkSession, work: Callable, inputs: Iterable, at_once: int = 5) -> list:
     """`[work(x) for x in inputs]`, with the Spark jobs of several calls sharing the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

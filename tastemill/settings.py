@@ -26,6 +26,9 @@ ONE_TASK_BYTES = Setting("spark.tastemill.oneTaskBytes", 4 * 1024 * 1024)
 # A key with fewer rows than this is never worth splitting, whatever its share of the table.
 HOT_KEY_ROWS = Setting("spark.tastemill.hotKeyRows", 50_000)
 
+# A user or item with fewer ratings than this never holds up Spark ML's fit enough to matter.
+HOT_ID_RATINGS = Setting("spark.tastemill.hotIdRatings", 100_000)
+
 # Vectors per side that one task scores when the candidates of a top-k search cannot be broadcast.
 BLOCK_VECTORS = Setting("spark.tastemill.blockVectors", 100_000)
 

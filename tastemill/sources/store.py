@@ -30,6 +30,10 @@ from tastemill.sources.files import Folder
 MAX_CHANGE_PARTS = 16
 
 
+class MissingTable(LookupError):
+    pass
+
+
 class Store:
     """The tables as of the commit that was newest on opening, plus this object's own commits."""
 
@@ -81,7 +85,7 @@ class Store:
 
     def _table(self, name: str) -> dict:
         if name not in self:
-            raise KeyError(f"{self.root} has no table {name!r}")
+            raise MissingTable(f"{self.root} has no table {name!r}")
         return self._state["tables"][name]
 
     def _newest_version(self) -> int:

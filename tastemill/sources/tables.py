@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tastemill.schemas import conform
 from tastemill.sources.files import Folder
 from tastemill.sources.store import Store
 
@@ -26,10 +27,13 @@ def scan_table(
     """
     root, _, name = location.rstrip("/").rpartition("/")
     store = Store(spark, root or ".")
-    rows = store.read(name) if name in store else spark.read.load(location, "parquet", schema)
+    if name in store:
+        rows = conform(store.read(name), (schema or store.schema(name)).toNullable())
+    else:
+        rows = spark.read.load(location, "parquet", schema)
     if where is not None:
         rows = rows.where(where)
-    return rows.select(*(fields or (schema or rows.schema).names))
+    return rows.select(*fields) if fields else rows
 
 
 def stream_table(

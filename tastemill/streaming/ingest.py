@@ -22,13 +22,12 @@ FILE_RATINGS = StructType([LINES["file_name"], *(RATINGS[name] for name in RATIN
 def import_lines(files: TextFiles, store: Store, every: str | None = None) -> StreamingQuery:
     """Append the good lines of arriving files to `file_ratings`, numbered within their own file."""
 
-    def write(batch: DataFrame, commit: Commit) -> None:
-        lines = files.numbered(batch)
+    def write(lines: DataFrame, commit: Commit) -> None:
         good = good_lines(lines).withColumnRenamed("line_no", "idx")
         commit.append("file_ratings", good, FILE_RATINGS)
         commit.append("rejected_rating_lines", malformed_lines(lines))
 
-    return start("import_lines", parse_ratings(files.stream()), store, write, every)
+    return start("import_lines", parse_ratings(files.stream()), store, write, every, compute=files.numbered)
 
 
 def store_feed(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -11,7 +11,7 @@ from tastemill.operators.evaluation import residual
 from tastemill.operators.model import FactorModel
 from tastemill.operators.ordering import top_n
 from tastemill.sources.store import Commit, Store
-from tastemill.streaming.runner import added_up, each_event_once, start
+from tastemill.streaming.runner import added_up, each_event_once, first_sightings, start
 
 
 def daily_summary(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -23,7 +23,7 @@ def daily_summary(feed: DataFrame, store: Store, every: str | None = None) -> St
     """
     counted = {"n_ratings": "event_id", "n_users": "userid", "n_items": "itemid"}
     events = _dated(feed.where(is_complete())).withColumns({name: F.col(key) for name, key in counted.items()})
-    sightings = events.unpivot("day_start", list(counted), "measure", "id").dropDuplicates()
+    sightings = first_sightings(events.unpivot("day_start", list(counted), "measure", "id"))
 
     def write(new: DataFrame, commit: Commit) -> None:
         earliest = new.where(F.col("measure") == "n_users").groupBy(F.col("id").alias("userid"))

@@ -11,13 +11,18 @@ with the feed, and is kept in RocksDB rather than on the heap.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastemill.functions.batches import Batches, in_chunks
 from tastemill.session import checkpointed
 from tastemill.sources.store import Commit, Store
 
+# Rows among which a task looks for copies at a time.
+_DISTINCT_ROWS = 2**18
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,18 +33,23 @@ _STATE_DEFAULTS = {
 
 
 def start(
-    name: str, stream: DataFrame, store: Store, write: Callable[[DataFrame, Commit], None], every: str | None
+    name: str,
+    stream: DataFrame,
+    store: Store,
+    write: Callable[[DataFrame, Commit], None],
+    every: str | None,
+    compute: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> StreamingQuery:
     """Call `write` with the new or changed rows of each micro-batch.
 
     `every` is a trigger interval such as "1 minute". Without it, the query works off what has
-    arrived and then stops.
+    arrived and then stops. `compute` must evaluate the batch exactly once and return reusable rows.
     """
     last_batch = f"{name}.last_batch"
 
     def publish(batch: DataFrame, number: int) -> None:
         # Computing a batch is what saves its state, so it happens once, even for a skipped batch.
-        rows = checkpointed(batch)
+        rows = compute(batch)
         if number > store.mark(last_batch, -1):
             with store.commit() as commit:
                 write(rows, commit)
@@ -51,8 +61,17 @@ def start(
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
 
 
+def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each distinct row once, in the batch in which it first appears. `keys`, if given, identify a row.
+
+    Streaming deduplication does not combine before its shuffle. So each task drops its own copies first,
+    and a row that is repeated very often does not flood one partition.
+    """
+    return stream.mapInArrow(_distinct_in_task, stream.schema).dropDuplicates(list(keys or stream.columns))
+
+
 def each_event_once(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["event_id"])
+    return first_sightings(feed, "event_id")
 
 
 def added_up(store: Store, table: str, increments: DataFrame, key: str) -> DataFrame:
@@ -61,6 +80,12 @@ def added_up(store: Store, table: str, increments: DataFrame, key: str) -> DataF
     return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in increments.columns if name != key))
 
 
+def _distinct_in_task(batches: Batches) -> Batches:
+    for chunk in in_chunks(batches, _DISTINCT_ROWS):
+        groups = pa.Table.from_batches([chunk]).group_by(chunk.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the user has not chosen, while a starting query copies them."""

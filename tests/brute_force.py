@@ -53,6 +53,16 @@ def fit_side(ratings: Iterable[dict], key: str, fixed: Vectors, reg: float = REG
     return fitted
 
 
+def fit_implicit(pairs: set[tuple[int, int]], fixed: Vectors, reg: float, alpha: float) -> Vectors:
+    """Each first id's weighted regression on all fixed vectors, whether it is paired with them or not."""
+    design, fitted = np.array(list(fixed.values())), {}
+    for number in {number for number, _ in pairs}:
+        seen = np.array([(number, other) in pairs for other in fixed])
+        weighted = design.T * (1 + alpha * seen)
+        fitted[number] = np.linalg.solve(weighted @ design + reg * seen.sum() * np.eye(12), weighted @ seen)
+    return fitted
+
+
 def errors(ratings: Iterable[dict], users: Vectors, items: Vectors) -> list[float]:
     known = (row for row in ratings if row["userid"] in users and row["itemid"] in items)
     return [users[row["userid"]] @ items[row["itemid"]] - row["rating"] for row in known]

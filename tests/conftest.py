@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
         .master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()

@@ -30,10 +30,10 @@ RATING_LINES = [
     "1 2 3 4x",
     "user item rating time",
     "1,2,3,4",
-    "1 2 3 4 5",
+    "1\N{NO-BREAK SPACE}2 3 4 5",
     "1 2 ٣ 4",
-    "1 2 3 4 ",
-    "﻿1 2 3 4",
+    "1 2 3 4\N{LINE SEPARATOR}",
+    "\N{ZERO WIDTH NO-BREAK SPACE}1 2 3 4",
 ]
 
 JSON_BODIES = [

@@ -59,7 +59,7 @@ def test_a_growing_log_is_applied_once_despite_stops_and_reruns(spark, odd_dir,
 
 
 def test_replay_works_on_tables_with_other_fields(spark):
-    stored = spark.createDataFrame([("a", 2, "Old", True)], "doc_id string, doc_version long, title string, seen boolean")
+    stored = spark.createDataFrame([("a", 2, "Old", True)], ["doc_id", "doc_version", "title", "seen"])
     log = [(1, "update_versioned", "a", 1, "Stale"), (2, "update_versioned", "a", 2, "New"), (3, "delete", "a", 0, "x")]
     requests = spark.createDataFrame(log, "seq long, verb string, doc_id string, expected_version long, title string")
     assert rows(replay.replay(stored, requests)) == [

@@ -58,6 +58,7 @@ def test_only_strict_json_objects_and_integers_are_accepted(spark):
 
 def test_bad_documents_are_quarantined_with_their_text(spark, store):
     bodies = {"good": '{"movieid": 3}', "wrong": '{"rating": "many"}', "cut": '{"rat'}
-    import_json(spark.createDataFrame([(n, "Rating", 1, body) for n, body in bodies.items()], JSON_DOCS), "Rating", store)
+    documents = spark.createDataFrame([(doc_id, "Rating", 1, body) for doc_id, body in bodies.items()], JSON_DOCS)
+    import_json(documents, "Rating", store)
     assert rows(store.read("decoded_ratings"), "doc_id", "itemid") == [("good", 3)]
     assert rows(store.read("rejected_rating_docs"), "doc_json") == [(bodies["cut"],), (bodies["wrong"],)]

@@ -1,16 +1,18 @@
 """The fits that have one exact answer, against plain linear algebra."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tastemill.operators.least_squares import fit_users
+from tastemill.operators.least_squares import Solver
 from tastemill.operators.pairs import RatedPairs
 from tastemill.plans import models, tables
 from tastemill.queries import evaluation, training
 from tastemill.queries.common import table
 from tastemill.schemas import GENRE_FLAGS
+from tastemill.session import cached
 from tastemill.sources.store import Store
 from tests import brute_force
 from tests.support import Stopped, assert_vectors, physical_plan, rows, stopping_at_commit
@@ -75,22 +77,24 @@ def test_the_stored_model_is_extended_once(spark, odd, odd_dir, store):
         assert store.read(name).count() == len(odd[name]) + first
 
 
-def test_implicit_feedback_makes_every_item_a_target(spark, odd, odd_dir):
+def test_implicit_feedback_makes_every_pair_a_target(spark, odd, odd_dir, both_plans):
     _, items = brute_force.saved_model(odd)
-    alpha, design, expected = 3.0, np.array(list(items.values())), {}
-    for userid, rated in brute_force.grouped(brute_force.complete(odd["ratings"]), "userid").items():
-        seen = np.isin(list(items), [row["itemid"] for row in rated])
-        if seen.any():
-            weighted = design.T * (1 + alpha * seen)
-            expected[userid] = np.linalg.solve(weighted @ design + 0.1 * seen.sum() * np.eye(12), weighted @ seen)
-    pairs = RatedPairs(table(spark, odd_dir, "ratings"))
-    assert_vectors(fit_users(pairs, table(spark, odd_dir, "item_factors"), 0.1, alpha), "userid", expected)
+    rated = {(row["userid"], row["itemid"]) for row in brute_force.complete(odd["ratings"]) if row["itemid"] in items}
+    users = brute_force.fit_implicit(rated, items, reg=0.1, alpha=3.0)
+
+    factors = table(spark, odd_dir, "item_factors")
+    solver = Solver.of(spark.createDataFrame(rated, "userid long, itemid long"), factors, reg=0.1, alpha=3.0)
+    assert_vectors(solver.users(factors), "userid", users)
+    expected = brute_force.fit_implicit({(item, user) for user, item in rated}, users, reg=0.1, alpha=3.0)
+    assert_vectors(solver.sweep(factors), "itemid", expected)
 
 
-def test_solving_users_does_not_move_cached_pairs(spark, odd_dir):
-    with RatedPairs(table(spark, odd_dir, "ratings")) as pairs:
-        plan = physical_plan(fit_users(pairs, table(spark, odd_dir, "item_factors")))
-    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+def test_a_sweep_over_cached_pairs_shuffles_only_sums_per_item(spark, odd_dir):
+    pairs = RatedPairs(table(spark, odd_dir, "ratings"))
+    with cached(pairs.rows):
+        users = pairs.with_items(table(spark, odd_dir, "movies")).groupBy("userid").count()
+        plan = physical_plan(pairs.with_users(users).groupBy("itemid").sum("count"))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan[: plan.index("InMemoryTableScan")]) == ["itemid"]
 
 
 def test_bias_baseline(spark, odd, odd_dir, both_plans):

@@ -64,7 +64,7 @@ def test_lines_are_numbered_across_blocks_and_files(spark, inbox, files, store):
 
     assert rows(ratings, "idx", "ts") == [(number, number) for number in range(1, 9001) if number % 97]
     assert ratings.select("doc_id").distinct().count() == ratings.count()
-    assert rows(store.read("loaded_files")) == [("A 100%+.txt", 5000), ("a.txt.gz", 100), ("b.txt", 3900)]
+    assert rows(store.read("loaded_files")) == [("A 100%+.txt", 5000, 51), ("a.txt.gz", 100, 1), ("b.txt", 3900, 40)]
     assert ("a.txt.gz", 44, "too_few_tokens", "bad") in rows(store.read("rejected_rating_lines"))
 
 
@@ -82,7 +82,7 @@ def test_a_second_import_replaces_the_first(spark, inbox, store, capsys):
         ratings = loading.import_ratings(TextFiles(spark, str(inbox / "one.txt")), store)
     assert rows(ratings, "idx", "file_name") == [(1, "one.txt"), (2, "one.txt")]
     assert store.schema("user_lists") == USER_LISTS
-    assert "Imported in" in capsys.readouterr().out
+    assert "Imported 2 ratings and rejected 0 lines in" in capsys.readouterr().out
 
 
 def test_failing_fast_names_the_line_and_keeps_the_old_store(inbox, files, store):
@@ -117,7 +117,8 @@ def test_one_bad_line_fails_only_its_own_file(inbox, files, store):
 def test_titles_are_kept_character_for_character(inbox, files, store):
     (inbox / "items.txt").write_text(f'id|title\n1| "日本語" |5{FLAGS}\n2||-5{FLAGS}\n', encoding="utf-8")
     items = loading.import_items(files, store)
-    assert rows(items, "line_no", "title", "is_unknown", "is_war") == [(2, ' "日本語" ', True, False), (3, "", True, False)]
+    assert rows(items, "line_no", "title") == [(2, ' "日本語" '), (3, "")]
+    assert rows(items, "is_unknown", "is_war") == [(True, False)] * 2
     assert rows(store.read("rejected_item_lines")) == [("items.txt", 1, "field_count", "id|title")]
 
 
@@ -130,6 +131,13 @@ def test_merging_the_same_item_files_again_changes_nothing(spark, odd_dir, store
     assert rows(store.read("movies")) == catalog
 
 
+def test_merging_the_same_feed_again_changes_no_rating(spark, odd_dir, store):
+    feed = table(spark, odd_dir, "rating_feed")
+    merged = loading.merge_feed(table(spark, odd_dir, "ratings"), feed, store)
+    assert store.read("rejected_ratings").count() > 0
+    assert rows(loading.merge_feed(merged, feed, store).drop("outcome")) == rows(merged.drop("outcome"))
+
+
 def test_renumbering_stores_a_gapless_index(odd, odd_dir, store):
     tables.adopt(f"{odd_dir}/ratings.parquet", store, "ratings")
     loading.renumber(store)

@@ -2,7 +2,7 @@ from unittest import mock
 
 import pytest
 
-from tastemill.session import CHECKPOINT_DIR, scratch_folder, shared_folder, staged
+from tastemill.session import CHECKPOINT_DIR, cached, scratch_folder, shared_folder, staged
 
 
 def test_intermediate_data_goes_to_the_configured_folder(spark):
@@ -11,6 +11,14 @@ def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert all(folder in path for path in staged(spark.range(3)).inputFiles())
 
 
+def test_a_shared_cache_lasts_until_its_last_user_ends(spark):
+    with cached(spark.range(5)):
+        with cached(spark.range(5)):
+            pass
+        assert spark.range(5).storageLevel.useMemory
+    assert not spark.range(5).storageLevel.useMemory
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     spark = mock.Mock()

@@ -16,10 +16,11 @@ from tastemill.plans import models, recommender
 from tastemill.queries import recommendations, training
 from tastemill.queries.common import saved_model, table
 from tastemill.schemas import RATINGS
+from tastemill.settings import BLOCK_RATINGS, HOT_ID_RATINGS
 from tastemill.sources.store import Store
 from tastemill.sources.text import TextFiles
 from tests import brute_force
-from tests.support import Stopped, assert_vectors, configured, data_dir, records, rows, stopping_at_commit
+from tests.support import SCALED_OUT, Stopped, assert_vectors, configured, data_dir, records, rows, stopping_at_commit
 
 QUICK = AlsParams(iterations=3)
 
@@ -62,11 +63,20 @@ def test_a_fit_ignores_layout_and_held_out_ratings(spark, ratings, store):
     assert store.mark(models.PARAMS)["iterations"] == 3
 
 
-@pytest.mark.parametrize("max_codes", [als.MAX_CODES, 10], ids=["split_hot_user", "too_many_ids"])
-def test_hidden_traits_are_learnt_with_the_plans_for_large_data(planted, scaled_out, monkeypatch, max_codes):
+@pytest.mark.parametrize(
+    "limits, max_codes",
+    [({HOT_ID_RATINGS.key: "5", BLOCK_RATINGS.key: "400"}, als.MAX_CODES), (SCALED_OUT, als.MAX_CODES), ({}, 10)],
+    ids=["hot_user", "hot_user_and_huge_catalog", "too_many_ids"],
+)
+def test_hidden_traits_are_learnt_where_spark_ml_cannot_fit(spark, planted, monkeypatch, limits, max_codes):
     monkeypatch.setattr(als, "MAX_CODES", max_codes)
-    model = TrainingSet(rows_of(planted, TRAIN)).fit(AlsParams(iterations=5))
+    monkeypatch.delattr(als, "ALS")
+    train = rows_of(planted, TRAIN)
+    with configured(spark, limits):
+        model = TrainingSet(train).fit(AlsParams(iterations=5))
     assert error_report(residue_split(planted), model).first().improvement_pct > 20
+    items = brute_force.vectors(model.items.collect(), "itemid")
+    assert_vectors(model.users, "userid", brute_force.fit_side(train.collect(), "userid", items), tolerance=1e-4)
 
 
 def test_the_main_job_reports_and_recommends_from_the_model_that_it_saves(odd, ratings, store, capsys):
@@ -110,8 +120,9 @@ def test_predictions_come_from_the_reloaded_fit_on_train_and_validation(odd, rat
     predictions = dict(rows(models.refit_and_predict(ratings, store, QUICK), "doc_id", "prediction"))
     _, items = stored_model(store)
     users = brute_force.fit_side(brute_force.split(odd["ratings"], "train", "validation"), "userid", items)
-    test = [row for row in brute_force.split(odd["ratings"], "test") if row["userid"] in users and row["itemid"] in items]
-    expected = {row["doc_id"]: users[row["userid"]] @ items[row["itemid"]] for row in test}
+    test = brute_force.split(odd["ratings"], "test")
+    known = [row for row in test if row["userid"] in users and row["itemid"] in items]
+    expected = {row["doc_id"]: users[row["userid"]] @ items[row["itemid"]] for row in known}
     assert predictions == pytest.approx(expected, abs=1e-4)
 
 
@@ -168,7 +179,7 @@ def test_implicit_lists_hold_only_unrated_train_items(spark, odd, odd_dir, both_
 
 
 class TestAccuracyOnTheSampleTables:
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def folder(self):
         return data_dir("sf0.01")
 
@@ -211,5 +222,4 @@ class TestAccuracyOnTheSampleTables:
             popular = (item for item in ranking if (userid, item) not in train)
             hits += sum((userid, item) in test for item in listed)
             popular_hits += sum((userid, item) in test for _, item in zip(range(10), popular))
-        print(size, hits, popular_hits)
         assert hits >= 1.1 * popular_hits
