@@ -1,12 +1,22 @@
-"""The best dot products between two blocks of vectors, inside one task."""
+"""The best dot products between two blocks of vectors, inside one task.
+
+A dot product is at most the product of the two lengths. So candidates are tried longest first, and a
+query drops out as soon as no shorter one can reach its k-th best score. The result is exact (Teflioudi,
+Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a matrix product", 2015).
+"""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastemill.functions.batches import first_per_run
 
-# Scores computed at a time: few enough to stay in the processor's cache.
-_CHUNK_SCORES = 2**18
-_MIN_CHUNK_ROWS = 16
+# Queries and candidates multiplied at a time: few enough for their scores to stay in the processor's cache.
+_CHUNK = 512
+_BAND = 256
+
+_LOWEST = np.finfo(float).min
+_NOTHING = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
 def comparable(scores: np.ndarray, decimals: int | None) -> np.ndarray:
@@ -18,10 +28,14 @@ class Candidates:
     """A block of vectors with their ids, ready to be searched by any number of queries."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids)
-        self.ids = ids[order].astype(np.int64)
-        self._by_position = np.ascontiguousarray(vectors[order].T)
-        self._max_length = np.linalg.norm(vectors, axis=1).max(initial=0.0)
+        lengths = np.linalg.norm(vectors, axis=1)
+        order = np.lexsort((ids, -lengths))
+        self._ids, self._lengths, self._vectors = ids[order].astype(np.int64), lengths[order], vectors[order]
+        self._id_ranks = np.argsort(np.argsort(self._ids))
+
+        positions = np.arange(len(ids))
+        is_copy = (self._vectors == np.roll(self._vectors, 1, axis=0)).all(axis=1)
+        self._copies_before = positions - np.maximum.accumulate(np.where(is_copy, 0, positions))
 
     def best(
         self,
@@ -34,46 +48,58 @@ class Candidates:
 
         `barred` holds ascending query rows, and for each the id of a candidate to leave out.
         """
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if not len(self.ids):
-            return found[0]
-        if barred is not None:
-            is_candidate = np.isin(barred[1], self.ids)
-            barred_rows, barred_columns = barred[0][is_candidate], np.searchsorted(self.ids, barred[1][is_candidate])
-        step = max(_MIN_CHUNK_ROWS, _CHUNK_SCORES // len(self.ids))
-        for start in range(0, len(queries), step):
-            chunk = queries[start : start + step]
-            rough = chunk @ self._by_position
-            if barred is not None:
-                here = slice(*np.searchsorted(barred_rows, [start, start + step]))
-                rough[barred_rows[here] - start, barred_columns[here]] = -np.inf
-            rows, columns = self._contenders(chunk, rough, k, decimals)
-
-            # The matrix product may round equal vectors differently. Adding the terms in a fixed
-            # order makes ties exact, and the scores identical to those of `vectors.dot`.
-            scores = np.zeros(len(rows))
-            for position, values in enumerate(self._by_position):
-                scores += chunk[rows, position] * values[columns]
-            winners = np.lexsort((-comparable(scores, decimals), rows))[first_per_run(rows, k)]
-            found.append((rows[winners] + start, self.ids[columns[winners]], scores[winners]))
+        if not len(self._ids):
+            return _NOTHING
+        found = [_NOTHING]
+        barred_rows, barred_columns = self._located(*barred) if barred else _NOTHING[:2]
+        for start in range(0, len(queries), _CHUNK):
+            chunk = queries[start : start + _CHUNK]
+            here = slice(*np.searchsorted(barred_rows, [start, start + _CHUNK]))
+            rows, columns = self._contenders(chunk, k, barred_rows[here] - start, barred_columns[here], decimals)
+
+            # A matrix product may round equal vectors differently. Adding the terms one after another
+            # makes ties exact, and the scores identical to those of `vectors.dot`.
+            scores = np.cumsum(chunk[rows] * self._vectors[columns], axis=1)[:, -1]
+            winners = np.lexsort((self._ids[columns], -comparable(scores, decimals), rows))
+            winners = winners[first_per_run(rows[winners], k)]
+            found.append((rows[winners] + start, self._ids[columns[winners]], scores[winners]))
         return tuple(np.concatenate(part) for part in zip(*found))
 
+    def _located(self, rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose id is a candidate's, with that candidate's column in place of the id."""
+        columns = pc.index_in(ids, pa.array(self._ids)).fill_null(-1).to_numpy()
+        return rows[columns >= 0], columns[columns >= 0]
+
     def _contenders(
-        self, queries: np.ndarray, rough: np.ndarray, k: int, decimals: int | None
+        self, queries: np.ndarray, k: int, barred_rows: np.ndarray, barred_columns: np.ndarray, decimals: int | None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and columns of all scores that may be among their row's `k` best, without sorting rows.
+        """Rows and columns of all scores that may, after rounding, be among their row's `k` best."""
+        lengths = np.linalg.norm(queries, axis=1)
+        slack = 1e-12 * lengths * self._lengths[0] + (0.0 if decimals is None else 10.0**-decimals)
+        copies_needed = k + np.bincount(barred_rows, minlength=len(queries))
+        top, floor = np.full((len(queries), k), -np.inf), np.full(len(queries), _LOWEST)
 
-        The columns are dealt into lanes. The k-th best lane maximum is a floor for the k-th best score.
-        """
-        n_queries, n_candidates = rough.shape
-        lanes = min(n_candidates, max(128, 8 * k))
-        maxima = rough[:, : n_candidates // lanes * lanes].reshape(n_queries, -1, lanes).max(axis=1)
-        floor = np.partition(maxima, max(lanes - k, 0), axis=1)[:, max(lanes - k, 0)]
+        found, width = [_NOTHING], max(_BAND, 4 * k)
+        for start in range(0, len(self._ids), width):
+            band, is_open = slice(start, start + width), lengths * self._lengths[start] >= floor
+            rows = np.flatnonzero(is_open)
+            if not len(rows):
+                break
+            rough = queries[rows] @ self._vectors[band].T
+            # A zero query ties with everything, so the lowest ids win.
+            rough[lengths[rows] == 0] = -self._id_ranks[band]
+            struck = np.flatnonzero((barred_columns >= start) & (barred_columns < start + width))
+            struck = struck[is_open[barred_rows[struck]]]
+            rough[np.searchsorted(rows, barred_rows[struck]), barred_columns[struck] - start] = -np.inf
 
-        lengths = np.linalg.norm(queries, axis=1)
-        slack = 1e-12 * lengths * self._max_length + (0.0 if decimals is None else 10.0**-decimals)
-        keep = rough >= np.maximum(floor - slack, np.finfo(float).min)[:, None]
-        # A zero query ties with everything, so only its first candidates can win.
-        zero = np.flatnonzero(lengths == 0)
-        keep[zero] &= keep[zero].cumsum(axis=1) <= k
-        return np.divmod(np.flatnonzero(keep), n_candidates)
+            gains = rough.max(axis=1) >= floor[rows]
+            rows, rough = rows[gains], rough[gains]
+            top[rows] = np.partition(np.hstack([top[rows], rough]), -k)[:, -k:]
+            floor[rows] = np.maximum(top[rows, 0] - slack[rows], _LOWEST)
+            may_win = (rough >= floor[rows, None]) & (self._copies_before[band] < copies_needed[rows, None])
+            at, columns = np.divmod(np.flatnonzero(may_win), rough.shape[1])
+            found.append((rows[at], columns + start, rough[at, columns]))
+
+        rows, columns, scores = (np.concatenate(part) for part in zip(*found))
+        still = scores >= floor[rows]
+        return rows[still], columns[still]

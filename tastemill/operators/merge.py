@@ -44,9 +44,13 @@ def merged_catalog(movies: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def renumbered(ratings: DataFrame) -> DataFrame:
-    """Add `new_idx`, gapless in order of `idx` (nulls last) and id, and `n_sharing` rows per old index."""
-    numbered = number_rows(ratings, [F.asc_nulls_last("idx"), "doc_id"], "new_idx")
+    """Add `new_idx`, gapless in order of `idx` (nulls last) and then id."""
+    return number_rows(ratings, [F.asc_nulls_last("idx"), "doc_id"], "new_idx")
+
+
+def with_index_sharing(ratings: DataFrame) -> DataFrame:
+    """Add `n_sharing`, the number of rows with the same `idx`. Nulls count as one value."""
     # Inside a struct, a null index joins like any other value.
-    keyed = numbered.withColumn("_old", F.struct("idx"))
-    sharing = keyed.groupBy("idx").agg(F.count("*").alias("n_sharing"))
-    return salted_join(keyed, sharing.select(F.struct("idx").alias("_old"), "n_sharing"), ["_old"]).drop("_old")
+    key = F.struct("idx").alias("_key")
+    sharing = ratings.groupBy("idx").agg(F.count("*").alias("n_sharing")).select(key, "n_sharing")
+    return salted_join(ratings.select("*", key), sharing, ["_key"]).drop("_key")

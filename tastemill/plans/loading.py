@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tastemill.functions.ratings import is_complete
 from tastemill.functions.text import fresh_id
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.merge import current_ratings, merged_catalog, renumbered
+from tastemill.operators.merge import current_ratings, merged_catalog, renumbered, with_index_sharing
 from tastemill.operators.parsing import good_lines, malformed_lines, parse_items, parse_ratings
 from tastemill.schemas import MOVIES, RATINGS, USER_LISTS
 from tastemill.session import checkpointed
@@ -123,7 +123,7 @@ def renumber(store: Store) -> DataFrame:
     with store.commit() as commit:
         commit.replace("ratings", rows.withColumn("idx", F.col("new_idx")), store.schema("ratings"))
         commit.mark(LAST_IDX, None)
-    return rows.select("doc_id", F.col("idx").alias("old_idx"), "new_idx", "n_sharing")
+    return with_index_sharing(rows).select("doc_id", F.col("idx").alias("old_idx"), "new_idx", "n_sharing")
 
 
 def _load(commit: Commit, lines: DataFrame, good: DataFrame, last_idx: int) -> tuple[int, int]:

@@ -10,9 +10,11 @@ from tests.support import SCALED_OUT, configured, write_tables
 def spark(tmp_path_factory):
     session = (
         session_builder("tastemill tests")
-        .master("local[4]")
+        .master("local[8]")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.default.parallelism", "4")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.showConsoleProgress", "false")
         .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()

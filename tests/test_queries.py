@@ -1,37 +1,41 @@
-"""Every query that SQL can state returns what its SQL does."""
+"""Every query that SQL can state returns what its SQL does, and no query fails on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tastemill.queries.catalog import QUERIES, sql_of
-from tests.support import assert_matches_sql, data_dir, physical_plan
-
-WITH_SQL = [name for name in QUERIES if sql_of(name)]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, name):
-    folder = data_dir("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_tables_with_the_plans_for_large_data(spark, odd_dir, scaled_out, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert_matches_sql(result, odd_dir, sql_of(name))
-    assert not any(join in physical_plan(result) for join in ("CartesianProduct", "NestedLoopJoin"))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if sql_of(name):
-        assert_matches_sql(result, empty_dir, sql_of(name))
-    else:
-        report_rows = {
-            "summary_approx": 1,
-            "als_report_job": 1,
-            "retrain_and_promote": 1,
-            "model_select": 4,
-            "als_cross_validate": 5,
-        }
-        assert len(result.collect()) == report_rows.get(name, 0)
+from tests.support import SCALED_OUT, assert_matches_sql, configured, data_dir, physical_plan
+
+CASES = [(tables, name) for tables in ("sample", "odd") for name in QUERIES if sql_of(name)]
+CASES += [("empty", name) for name in QUERIES]
+
+# Reports without SQL that have their rows even when there is nothing to report on.
+FIXED_ROWS = {"summary_approx": 1, "als_report_job": 1, "retrain_and_promote": 1}
+FIXED_ROWS |= {"model_select": 4, "als_cross_validate": 5}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, empty_dir):
+    """The selected cases, run side by side: on tables this small, a query mostly waits for its planning."""
+    folders = {"sample": data_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+
+    def check(tables, name):
+        session = spark.newSession()
+        with configured(session, SCALED_OUT if tables == "odd" else {}):
+            result = QUERIES[name](session, folders[tables])
+            if sql_of(name):
+                assert_matches_sql(result, folders[tables], sql_of(name))
+            else:
+                assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+            assert not any(join in physical_plan(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(check, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(outcomes, case):
+    outcomes[case].result()

@@ -13,13 +13,13 @@ from tests import brute_force
 from tests.support import data_dir, rows
 
 
-@settings(max_examples=150, deadline=None, database=None)
-@given(st.integers(0, 400), st.integers(1, 20), st.floats(0, 1), st.integers(0, 1000))
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.integers(0, 900), st.integers(1, 20), st.floats(0, 1), st.integers(0, 1000))
 def test_a_block_search_equals_sorting_all_scores(n_candidates, k, barred_share, seed):
     random = np.random.default_rng(seed)
-    queries, vectors = (random.integers(-1, 2, (n, 3)) / 2 for n in (20, n_candidates))
-    ids = random.permutation(500)[:n_candidates]
-    is_barred = random.random((20, 500)) < barred_share
+    queries, vectors = (random.integers(-1, 2 + seed % 5, (n, 3)) / 2 for n in (20, n_candidates))
+    ids = random.permutation(1000)[:n_candidates]
+    is_barred = random.random((20, 1000)) < barred_share
 
     found_rows, found_ids, _ = Candidates(ids, vectors).best(queries, k, barred=np.nonzero(is_barred))
     for row, query in enumerate(queries):

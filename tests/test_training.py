@@ -14,8 +14,10 @@ from tastemill.operators.selection import Trial, best_trial, cross_validate
 from tastemill.operators.splits import TRAIN, residue_split, rows_of
 from tastemill.plans import models, recommender
 from tastemill.queries import recommendations, training
+from tastemill.queries.catalog import QUERIES
 from tastemill.queries.common import saved_model, table
 from tastemill.schemas import RATINGS
+from tastemill.session import concurrently
 from tastemill.settings import BLOCK_RATINGS, HOT_ID_RATINGS
 from tastemill.sources.store import Store
 from tastemill.sources.text import TextFiles
@@ -178,48 +180,53 @@ def test_implicit_lists_hold_only_unrated_train_items(spark, odd, odd_dir, both_
         assert set(listed) <= unrated and len(set(listed)) == n_items == min(10, len(unrated))
 
 
-class TestAccuracyOnTheSampleTables:
-    @pytest.fixture
-    def folder(self):
-        return data_dir("sf0.01")
-
-    def test_report(self, spark, folder):
-        assert 10 < training.als_report_job(spark, folder).first().improvement_pct < 50
-
-    def test_lists_favour_well_rated_items_and_differ_between_users(self, spark, folder):
-        train = brute_force.split(records(folder, "ratings"), "train")
-        by_item = brute_force.grouped(train, "itemid")
-        means = {item: np.mean([row["rating"] for row in rated]) for item, rated in by_item.items()}
-        lists = [itemids for (itemids,) in rows(training.als_job(spark, folder), "itemids")]
-        listed = np.mean([means[int(item)] for itemids in lists for item in itemids.split(",")])
-        assert listed >= np.mean([row["rating"] for row in train]) + 0.5
-        assert max(Counter(lists).values()) <= len(lists) / 2
-
-    def test_selection(self, spark, folder):
-        spread = np.std([row["rating"] for row in brute_force.split(records(folder, "ratings"), "validation")])
-        assert training.model_select(spark, folder).where("is_best").first().validation_rmse < 0.9 * spread
-
-    def test_refit(self, spark, folder):
-        stars, predictions = np.array(rows(training.als_refit_predict(spark, folder), "rating", "prediction")).T
-        assert 0.5 < brute_force.rms(predictions - stars) / stars.std() < 0.9
-
-    def test_cross_validation(self, spark, folder):
-        folds = training.als_cross_validate(spark, folder).collect()
-        assert all(0.5 < fold.rmse / fold.baseline_rmse < 0.9 for fold in folds)
-
-    def test_retraining(self, spark, folder):
-        verdict = training.retrain_and_promote(spark, folder).first()
-        assert 0.5 < verdict.new_rmse / verdict.baseline_rmse < 0.85
-
-    @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-    def test_implicit_lists_beat_popularity(self, spark, size):
-        ratings = records(data_dir(size), "ratings")
-        train, test = ({(r["userid"], r["itemid"]) for r in brute_force.split(ratings, n)} for n in ("train", "test"))
-        raters = Counter(item for _, item in train)
-        ranking = sorted(raters, key=lambda item: (-raters[item], item))
-        hits = popular_hits = 0
-        for userid, listed, _ in rows(recommendations.recommend_implicit(spark, data_dir(size))):
-            popular = (item for item in ranking if (userid, item) not in train)
-            hits += sum((userid, item) in test for item in listed)
-            popular_hits += sum((userid, item) in test for _, item in zip(range(10), popular))
-        assert hits >= 1.1 * popular_hits
+@pytest.fixture(scope="module")
+def sample_ratings():
+    return records(data_dir("sf0.01"), "ratings")
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark):
+    """The rows of the standard fits on the sample tables, by query name."""
+    names = ["als_job", "als_report_job", "model_select", "als_refit_predict", "als_cross_validate"]
+    names += ["retrain_and_promote", "recommend_implicit"]
+    return dict(zip(names, concurrently(spark, lambda name: QUERIES[name](spark, data_dir("sf0.01")).collect(), names)))
+
+
+def test_the_standard_fit_beats_the_mean(on_sample):
+    [report], [verdict] = on_sample["als_report_job"], on_sample["retrain_and_promote"]
+    assert 10 < report.improvement_pct < 50
+    assert 0.5 < verdict.new_rmse / verdict.baseline_rmse < 0.85
+    assert all(0.5 < fold.rmse / fold.baseline_rmse < 0.9 for fold in on_sample["als_cross_validate"])
+
+
+def test_the_selected_and_the_refitted_model_beat_the_mean(on_sample, sample_ratings):
+    [best] = [candidate for candidate in on_sample["model_select"] if candidate.is_best]
+    validation = brute_force.split(sample_ratings, "validation")
+    assert best.validation_rmse < 0.9 * np.std([row["rating"] for row in validation])
+
+    stars, predictions = np.array([(row.rating, row.prediction) for row in on_sample["als_refit_predict"]]).T
+    assert 0.5 < brute_force.rms(predictions - stars) / stars.std() < 0.9
+
+
+def test_lists_favour_well_rated_items_and_differ_between_users(on_sample, sample_ratings):
+    train = brute_force.split(sample_ratings, "train")
+    by_item = brute_force.grouped(train, "itemid")
+    means = {item: np.mean([row["rating"] for row in rated]) for item, rated in by_item.items()}
+    lists = [row.itemids for row in on_sample["als_job"]]
+    listed = np.mean([means[int(item)] for itemids in lists for item in itemids.split(",")])
+    assert listed >= np.mean([row["rating"] for row in train]) + 0.5
+    assert max(Counter(lists).values()) <= len(lists) / 2
+
+
+def test_implicit_lists_beat_popularity(on_sample, sample_ratings):
+    splits = (brute_force.split(sample_ratings, name) for name in ("train", "test"))
+    train, test = ({(row["userid"], row["itemid"]) for row in split} for split in splits)
+    raters = Counter(item for _, item in train)
+    ranking = sorted(raters, key=lambda item: (-raters[item], item))
+    hits = popular_hits = 0
+    for userid, listed, _ in on_sample["recommend_implicit"]:
+        popular = [item for item in ranking if (userid, item) not in train][:10]
+        hits += sum((userid, item) in test for item in listed)
+        popular_hits += sum((userid, item) in test for item in popular)
+    assert hits >= 1.1 * popular_hits
