@@ -12,7 +12,7 @@ from tastemill.operators.lists import replace_documents, user_documents
 from tastemill.operators.model import FactorModel
 from tastemill.operators.recommend import LIST_LENGTH, best_items
 from tastemill.operators.selection import best_trial, run_trials
-from tastemill.operators.splits import SPLITS, TRAIN, VALIDATION, in_split, residue_split
+from tastemill.operators.splits import SPLITS, TRAIN, VALIDATION, in_split, residue_split, rows_of
 from tastemill.plans.loading import import_ratings
 from tastemill.plans.models import load_model, save_model
 from tastemill.schemas import USER_LISTS
@@ -69,7 +69,7 @@ def train_and_recommend(
 def recommend_from_files(
     files: TextFiles, store: Store, grid: Sequence[AlsParams] = DEFAULT_GRID, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Import, train and recommend, as three commits. Returns the users' documents with scores.
+    """Import, train and recommend, as three commits. Returns each user's list and number of train ratings.
 
     Run again with the same files and parameters, it does only the stages that have not been committed.
     Anything else starts over, from a recreated store.
@@ -82,7 +82,11 @@ def recommend_from_files(
         train(store.read("ratings"), store, grid)
     if "recommendations" not in store:
         append_lists(store, k)
-    return store.read("recommendations")
+
+    counts = rows_of(store.read("ratings"), TRAIN).groupBy("userid").agg(F.count("*").alias("n_train"))
+    return counts.join(store.read("recommendations"), "userid").select(
+        "userid", "n_train", F.split("itemids", ",").cast("array<bigint>").alias("itemids")
+    )
 
 
 def publish_lists(model: FactorModel, store: Store, k: int = LIST_LENGTH) -> DataFrame:

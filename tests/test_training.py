@@ -167,7 +167,7 @@ def test_the_job_from_files_resumes_and_starts_over_only_for_new_input(spark, tm
         assert (resumed.version, resumed.read("ratings").count(), resumed.read("user_lists").count()) == (3, 200, 7)
 
     path.write_text("1 1 1 1\n" * 5)
-    assert rows(recommender.recommend_from_files(files, resumed, [QUICK]), "userid", "itemids") == [(1, "1")]
+    assert rows(recommender.recommend_from_files(files, resumed, [QUICK])) == [(1, 3, [1])]
 
 
 def test_implicit_lists_hold_only_unrated_train_items(spark, odd, odd_dir, both_plans):
