@@ -24,7 +24,7 @@ def factors_from_genres(movies: DataFrame, items: DataFrame, reg: float = REG) -
     traits = F.expr(f"array(1D, {', '.join(f'if({flag}, 1D, 0D)' for flag in GENRE_FLAGS)})")
     described = movies.select("itemid", traits.alias("traits"))
     known = described.join(items, "itemid").select(F.concat("traits", "features").alias("features"))
-    products = gram(known, width + rank)
+    products = np.broadcast_to(gram(known), (width + rank, width + rank))
     weights = np.linalg.solve(products[:width, :width] + reg * np.eye(width), products[:width, width:])
 
     terms = (" + ".join(f"traits[{i}] * {w!r}D" for i, w in enumerate(column)) for column in weights.T.tolist())

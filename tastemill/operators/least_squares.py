@@ -5,6 +5,7 @@ large share of the ratings. Repeats of a pair are added up first, and every task
 normal equations of fixed size, so only those are shuffled.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -18,7 +19,7 @@ from tastemill.functions.batches import Batches, in_chunks, one_per_key
 from tastemill.functions.equations import EQUATIONS, SOLUTIONS, added, combined, solved, summed
 from tastemill.functions.vectors import to_matrix
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.model import REG, rank_of
+from tastemill.operators.model import REG
 from tastemill.operators.pairs import RatedPairs, pair_totals
 from tastemill.operators.sizes import fits_broadcast, task_count
 from tastemill.session import checkpointed
@@ -56,7 +57,7 @@ class Solver(ABC):
         """`itemid`, `n_ratings` and the best `features` given `users(items)`."""
 
     def _shared_term(self, fixed: DataFrame) -> np.ndarray | float:
-        return gram(fixed, rank_of(fixed)) / self._alpha if self._alpha else 0.0
+        return gram(fixed) / self._alpha if self._alpha else 0.0
 
 
 class _BroadcastSolver(Solver):
@@ -155,17 +156,18 @@ def solve(equations: DataFrame, key: str, reg: float = REG, shared: np.ndarray |
     return ordered.mapInArrow(run, SOLUTIONS).withColumnRenamed("id", key)
 
 
-def gram(factors: DataFrame, width: int) -> np.ndarray:
-    """The sum of `v v'` over the vectors in `features`. Only its width-by-width cells are collected."""
+def gram(factors: DataFrame) -> np.ndarray | float:
+    """The sum of `v v'` over the vectors in `features`, or 0 without any. Only its cells are collected."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
             vectors = to_matrix(batch["features"])
-            yield pa.record_batch({"cell": np.arange(width * width), "value": (vectors.T @ vectors).ravel()})
+            products = (vectors.T @ vectors).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "value": products})
 
-    cells = factors.select("features").mapInArrow(run, "cell bigint, value double")
-    totals = dict(cells.groupBy("cell").sum("value").collect())
-    return np.array([totals.get(cell, 0.0) for cell in range(width * width)]).reshape(width, width)
+    parts = factors.select("features").mapInArrow(run, "cell bigint, value double")
+    cells = [value for _, value in sorted(parts.groupBy("cell").sum("value").collect())]
+    return np.reshape(cells, (-1, math.isqrt(len(cells)))) if cells else 0.0
 
 
 def _pairs_in(baskets: pa.RecordBatch) -> list[np.ndarray]:

@@ -29,6 +29,9 @@ HOT_KEY_ROWS = Setting("spark.tastemill.hotKeyRows", 50_000)
 # A user or item with fewer ratings than this never holds up Spark ML's fit enough to matter.
 HOT_ID_RATINGS = Setting("spark.tastemill.hotIdRatings", 100_000)
 
+# With more different searches than this on the same ids, their hits are counted from shared totals.
+SEARCHES_PER_KEY = Setting("spark.tastemill.searchesPerKey", 64)
+
 # Vectors per side that one task scores when the candidates of a top-k search cannot be broadcast.
 BLOCK_VECTORS = Setting("spark.tastemill.blockVectors", 100_000)
 

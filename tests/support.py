@@ -26,6 +26,7 @@ SCALED_OUT = {
     settings.ONE_TASK_BYTES.key: "0",
     settings.HOT_KEY_ROWS.key: "5",
     settings.HOT_ID_RATINGS.key: "5",
+    settings.SEARCHES_PER_KEY.key: "2",
     settings.BLOCK_VECTORS.key: "25",
     settings.BLOCK_RATINGS.key: "400",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
