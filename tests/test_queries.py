@@ -11,8 +11,13 @@ CASES = [(tables, name) for tables in ("sample", "odd") for name in QUERIES if s
 CASES += [("empty", name) for name in QUERIES]
 
 # Reports without SQL that have their rows even when there is nothing to report on.
-FIXED_ROWS = {"summary_approx": 1, "als_report_job": 1, "retrain_and_promote": 1}
-FIXED_ROWS |= {"model_select": 4, "als_cross_validate": 5}
+FIXED_ROWS = {
+    "summary_approx": 1,
+    "als_report_job": 1,
+    "retrain_and_promote": 1,
+    "model_select": 4,
+    "als_cross_validate": 5,
+}
 
 
 @pytest.fixture(scope="module")
