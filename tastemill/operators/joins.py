@@ -30,8 +30,9 @@ class Lookup:
         """An inner, left, left_semi or left_anti join."""
         if not self.hot:
             return facts.join(F.broadcast(table) if self.broadcast else table, self.keys, how)
-        # The source partition spreads even identical rows, and is the same when a task is retried.
-        salted = self.hot.salted(facts, by=F.spark_partition_id())
+        # The values spread the rows of one partition, and the partition spreads equal rows.
+        # Both are the same when a task is retried.
+        salted = self.hot.salted(facts, by=F.xxhash64("*", F.spark_partition_id()))
         return salted.join(self.hot.replicated(table), [*self.keys, "_salt"], how).drop("_salt")
 
 

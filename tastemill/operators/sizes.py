@@ -36,6 +36,13 @@ def task_count(df: DataFrame) -> int:
     return cores if _estimated_bytes(df) < cores * ONE_TASK_BYTES.of(spark) else SHUFFLE_PARTITIONS.of(spark)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal out a table that has fewer file splits than there are cores."""
+    spark = df.sparkSession
+    cores, split = spark.sparkContext.defaultParallelism, ONE_TASK_BYTES.of(spark)
+    return df.repartition(cores) if split <= _estimated_bytes(df) < cores * split else df
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -57,3 +57,11 @@ def find_hot_keys(df: DataFrame, keys: list[str]) -> HotKeys:
     largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     share = max(min_rows * fraction, largest.pop(None, 0) / partitions)
     return HotKeys(keys, {key: math.ceil(_PIECES_PER_SHARE * n / share) for key, n in largest.items() if n > share})
+
+
+def counted_hot_keys(counts: DataFrame, keys: list[str], count: str) -> HotKeys:
+    """`find_hot_keys` without a sample, for a table whose rows per key are already in the column `count`."""
+    spark = counts.sparkSession
+    share = max(HOT_KEY_ROWS.of(spark), (counts.agg(F.sum(count)).first()[0] or 0) / SHUFFLE_PARTITIONS.of(spark))
+    largest = counts.where(F.col(count) > share).select(F.xxhash64(*keys), count).collect()
+    return HotKeys(keys, {key: math.ceil(_PIECES_PER_SHARE * n / share) for key, n in largest})

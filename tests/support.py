@@ -116,9 +116,8 @@ def assert_vectors(factors: DataFrame, key: str, expected: dict, tolerance: floa
 def run_sql(folder: str, sql: str):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as db:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return db.sql(sql).to_arrow_table()
 
 
