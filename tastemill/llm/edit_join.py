@@ -145,4 +145,5 @@ def banded_distance(shorter: Column, longer: Column, limit: int) -> Column:
     def as_state(rises: Column, falls: Column, distance: Column) -> Column:
         return F.struct(rises.alias("rises"), falls.alias("falls"), distance.alias("distance"))
 
-    return F.aggregate(F.transform(shorter, matches), as_state(F.lit(band - above), F.lit(above), surplus), step).distance
+    start = as_state(F.lit(band - above), F.lit(above), surplus)
+    return F.aggregate(F.transform(shorter, matches), start, step).distance

@@ -134,8 +134,8 @@ def _applications(nodes: DataFrame, seen: DataFrame, number: int, n_shards: int)
 
     Between any two shards only one direction is open in a round, so that neighbours never swap places.
     """
-    votes = seen.groupBy("doc_id", "shard").agg(F.count("*").alias("n"))
-    polls = votes.groupBy("doc_id").agg(F.collect_list(F.struct("n", "shard")).alias("poll"), F.sum("n").alias("degree"))
+    votes = seen.groupBy("doc_id", "shard").agg(F.count("*").alias("n")).groupBy("doc_id")
+    polls = votes.agg(F.collect_list(F.struct("n", "shard")).alias("poll"), F.sum("n").alias("degree"))
     own = F.col("shard")
     at_home = F.coalesce(F.get(F.filter("poll", lambda vote: vote.shard == own), 0).n, F.lit(0))
     best = F.array_max(F.filter("poll", lambda vote: ((vote.shard + own + number) % 2 == 0) == (own < vote.shard)))

@@ -35,7 +35,7 @@ def one_by_one(docs: list[tuple]) -> dict:
         lines, verdicts = doc[1].split("\n"), []
         for line in lines:
             near = len(line) >= 20 and any(len(other) >= 20 and distance(line, other, 2) <= 2 for other in earlier)
-            verdicts.append("stays" if not words_of(line) else "exact" if line in earlier else "near" if near else "stays")
+            verdicts.append("exact" if line in earlier else "near" if near and words_of(line) else "stays")
             earlier.update([line] if words_of(line) else [])
         left = "\n".join(line for line, verdict in zip(lines, verdicts) if verdict == "stays")
         results[doc] = doc[0], len(lines), verdicts.count("exact"), verdicts.count("near"), left
@@ -73,7 +73,7 @@ def test_odd_rows_lose_the_lines_that_repeat_an_earlier_one(spark, both_plans):
     texts = ["\n".join([*(rng.choice(choices)() for _ in range(6)), common[3]]) for _ in range(40)]
     docs = frame(spark, with_odd_rows([*texts, long, f"x{long}y", f"{long[:999]}new{long[999:]}"]))
     text = F.coalesce("text", F.lit(""))
-    ordered = list(map(tuple, docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(text)).select("doc_id", text).collect()))
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(text)).select("doc_id", text).collect()
     expected = one_by_one(ordered)
     assert rows(remove_repeated_lines(docs)) == in_order(expected[doc] for doc in ordered)
 

@@ -69,7 +69,8 @@ def test_sample_documents(spark):
     folder = data_dir("sf0.01")
     texts = {doc["doc_id"]: doc["text"].encode() for doc in records(folder, "documents")}
     assigned, homes = queries.document_shards(spark, folder).collect(), defaultdict(set)
-    assert in_order(row[:4] for row in assigned) == in_order((n, len(t) + 1, zlib.crc32(t), "bytes") for n, t in texts.items())
+    expected = [(n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in texts.items()]
+    assert in_order(row[:4] for row in assigned) == in_order(expected)
     assert_level(assigned, 16)
     for row in assigned:
         homes[texts[row.doc_id]].add(row.shard)
