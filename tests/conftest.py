@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         .config("spark.default.parallelism", "4")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.showConsoleProgress", "false")
         .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
@@ -39,7 +40,7 @@ def scaled_out(spark):
 def both_plans(request, spark):
     """Run the test twice: with the plans for small tables, and with those for very large ones."""
     with configured(spark, SCALED_OUT if request.param == "scaled_out" else {}):
-        yield
+        yield request.param
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ import itertools
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -13,7 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tastemill import settings
@@ -25,7 +26,6 @@ SCALED_OUT = {
     settings.BROADCAST_BYTES.key: "0",
     settings.ONE_TASK_BYTES.key: "0",
     settings.HOT_KEY_ROWS.key: "5",
-    settings.HOT_ID_RATINGS.key: "5",
     settings.SEARCHES_PER_KEY.key: "2",
     settings.BLOCK_VECTORS.key: "25",
     settings.BLOCK_RATINGS.key: "400",
@@ -79,6 +79,32 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    """The plans of all that is written, checkpointed or collected in the block. A cross join in any of them fails."""
+    plans = []
+
+    def recording(action):
+        def run(target, *arguments, **options):
+            plans.append(plan := physical_plan(target if isinstance(target, DataFrame) else target._df))
+            assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, plan
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = {ClassicDataFrame: ["checkpoint", "collect", "count", "toArrow"], DataFrameWriter: ["parquet", "text"]}
+    with ExitStack() as patches:
+        for owner, names in actions.items():
+            for name in names:
+                patches.enter_context(mock.patch.object(owner, name, recording(getattr(owner, name))))
+        yield plans
+
+
+def largest_share(df: DataFrame, *groups) -> float:
+    counts = [row["count"] for row in df.groupBy(*groups).count().collect()]
+    return max(counts) / sum(counts)
+
+
 @contextmanager
 def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,11 +1,11 @@
-"""Every query that SQL can state returns what its SQL does, and no query fails on empty tables."""
+"""Every query that SQL can state returns what its SQL does, and none fails on empty tables or cross joins."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tastemill.queries.catalog import QUERIES, sql_of
-from tests.support import SCALED_OUT, assert_matches_sql, configured, data_dir, physical_plan
+from tests.support import SCALED_OUT, assert_matches_sql, configured, data_dir, executed_plans
 
 CASES = [(tables, name) for tables in ("sample", "odd") for name in QUERIES if sql_of(name)]
 CASES += [("empty", name) for name in QUERIES]
@@ -33,10 +33,9 @@ def outcomes(request, spark, odd_dir, empty_dir):
                 assert_matches_sql(result, folders[tables], sql_of(name))
             else:
                 assert len(result.collect()) == FIXED_ROWS.get(name, 0)
-            assert not any(join in physical_plan(result) for join in ("CartesianProduct", "NestedLoopJoin"))
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with executed_plans(), ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(check, *case) for case in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -11,7 +11,7 @@ from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import Timeline, number_rows, total_before
 from tastemill.operators.sizes import fits_broadcast
 from tastemill.operators.skew import find_hot_keys
-from tests.support import configured, physical_plan, rows
+from tests.support import configured, largest_share, physical_plan, rows
 
 
 @pytest.fixture
@@ -26,11 +26,6 @@ def sixteen_tasks(spark):
         yield
 
 
-def largest_share(df, *groups):
-    counts = [row["count"] for row in df.groupBy(*groups).count().collect()]
-    return max(counts) / sum(counts)
-
-
 def test_only_the_hot_key_is_found(facts, scaled_out):
     assert set(rows(facts.where(find_hot_keys(facts, ["key"]).match), "key")) == {(7,)}
 
@@ -41,7 +36,9 @@ def test_a_salted_join_equals_a_plain_one(spark, facts, scaled_out, how):
     assert rows(lookup_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, facts, scaled_out, sixteen_tasks):
+@pytest.mark.parametrize("layout", ["equal_rows", "one_partition"])
+def test_a_salted_join_spreads_the_hot_key(spark, facts, scaled_out, sixteen_tasks, layout):
+    facts = facts.select("key") if layout == "equal_rows" else facts.repartition(12, "key").checkpoint()
     joined = lookup_join(facts, spark.range(1000).toDF("key"), ["key"])
     assert "Broadcast" not in physical_plan(joined)
     assert largest_share(joined, F.spark_partition_id()) < 0.2
