@@ -1,31 +1,19 @@
 """Fitting factor models by alternating least squares (ALS).
 
-Spark ML does the fit wherever it can. It takes only 32-bit ids, so ids are swapped for dense codes.
-It also works through all ratings of an id in one task, in every iteration. So if one user or item
-would hold up the fit, or there are too many ids to code, `least_squares` solves the same equations.
+One solver fits data of every size, from a start that depends only on the seed and the item ids. So the same
+ratings give the same model, within rounding, on any cluster and whichever join plan `least_squares` uses.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup_join
 from tastemill.operators.least_squares import Solver
 from tastemill.operators.model import ITERATIONS, RANK, REG, FactorModel
-from tastemill.operators.ordering import number_rows
-from tastemill.session import cached, checkpointed, staged
-from tastemill.settings import BLOCK_RATINGS, HOT_ID_RATINGS
-
-SIDES = ["userid", "itemid"]
-MAX_CODES = 2**31 - 1
-
-# The most ratings that Spark ML fits as a single block.
-_ONE_BLOCK_RATINGS = 40_000
+from tastemill.session import cached, staged
 
 
 @dataclass(frozen=True)
@@ -38,6 +26,10 @@ class AlsParams:
     seed: int = 42
     alpha: float | None = None
 
+    def __post_init__(self):
+        if self.rank < 1 or self.iterations < 1:
+            raise ValueError("a fit needs a rank and a number of iterations of at least 1")
+
 
 def parameter_grid(
     ranks: Sequence[int] = (RANK,), regs: Sequence[float] = (REG,), iterations: Sequence[int] = (ITERATIONS,)
@@ -45,85 +37,18 @@ def parameter_grid(
     return [AlsParams(rank, float(reg), count) for rank, reg, count in product(ranks, regs, iterations)]
 
 
-class TrainingSet:
-    """Ratings prepared once, to be fitted any number of times.
-
-    `rows` has non-null `userid`, `itemid` and `rating`. The columns in `keep` stay available to
-    `fit(where=...)`.
-    """
-
-    def __init__(self, rows: DataFrame, keep: Sequence[str] = ()):
-        spark = rows.sparkSession
-        self._rows = rows.select(*SIDES, "rating", *keep)
-        ids = rows.unpivot([], SIDES, "side", "id").groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
-        self._ids = number_rows(ids, ["side", "id"], "code")
-        n_ids, both_sides, busiest = self._ids.agg(F.count("*"), F.sum("n_ratings"), F.max("n_ratings")).collect()[0]
-
-        self.n_rows = (both_sides or 0) // 2
-        self._n_blocks = _block_count(self.n_rows, BLOCK_RATINGS.of(spark))
-        half_a_block = self.n_rows / self._n_blocks / 2
-        suits_spark_ml = n_ids <= MAX_CODES and (busiest or 0) <= max(half_a_block, HOT_ID_RATINGS.of(spark))
-        self._coded = checkpointed(self._encoded()) if suits_spark_ml else None
-
-    def fit(self, params: AlsParams = AlsParams(), where: Column | bool = True) -> FactorModel:
-        """Fit the rows that meet `where`. Users are solved last, so are exact given the items."""
-        rows = self._rows.where(F.lit(where))
-        if rows.isEmpty():
-            no_vector = F.lit(None).cast("array<float>").alias("features")
-            return FactorModel(*(rows.select(side, no_vector) for side in SIDES))
-        if self._coded is None:
-            return _alternate(rows, params)
+def fit_model(rows: DataFrame, params: AlsParams = AlsParams()) -> FactorModel:
+    """Fit rows with non-null `userid`, `itemid` and `rating`. Both sides of the model also have `n_ratings`.
 
-        fitted = ALS(
-            rank=params.rank,
-            regParam=params.reg,
-            maxIter=params.iterations,
-            implicitPrefs=params.alpha is not None,
-            alpha=params.alpha or 1.0,
-            seed=params.seed,
-            userCol="userid",
-            itemCol="itemid",
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
-        ).fit(self._coded.where(F.lit(where)))
-        factors = fitted.userFactors.union(fitted.itemFactors).toDF("code", "features")
-        vectors = staged(self._ids.join(factors, "code"))
-        return FactorModel(*(_one_side(vectors, side, "features") for side in SIDES))
-
-    def rating_counts(self, side: str) -> DataFrame:
-        return _one_side(self._ids, side, "n_ratings")
-
-    def _encoded(self) -> DataFrame:
-        coded = self._rows
-        for side in SIDES:
-            coded = lookup_join(coded, _one_side(self._ids, side, "code"), [side], like=self._rows)
-            coded = coded.withColumn(side, F.col("code").cast("int")).drop("code")
-        return coded
-
-
-def _one_side(ids: DataFrame, side: str, column: str) -> DataFrame:
-    return ids.where(F.col("side") == side).select(F.col("id").alias(side), column)
-
-
-def _block_count(n_ratings: int, max_block_ratings: int) -> int:
-    """Twice the blocks for four times the ratings, as every two blocks exchange factors in each iteration.
-
-    The random start depends on the blocks. Taking them from the data alone, and not from the number of
-    cores, makes a rerun agree on any cluster.
+    Users are solved last, so are exact given the items. Fits of the same rows side by side share one cache.
     """
-    doublings = math.ceil(math.log(max(n_ratings / _ONE_BLOCK_RATINGS, 1), 4))
-    return max(2**doublings, math.ceil(n_ratings / max_block_ratings))
-
 
-def _alternate(rows: DataFrame, params: AlsParams) -> FactorModel:
-    def stored(vectors: DataFrame, side: str) -> DataFrame:
-        return staged(vectors.select(side, F.col("features").cast("array<float>")))
+    def stored(vectors: DataFrame) -> DataFrame:
+        return staged(vectors.withColumn("features", F.col("features").cast("array<float>")))
 
     noise = F.expr(f"transform(sequence(1, {params.rank}), i -> xxhash64(itemid, i, {params.seed}) / pow(2, 63))")
-    items = stored(rows.select("itemid").distinct().withColumn("features", noise), "itemid")
-    solver = Solver.of(rows, items, params.reg, params.alpha)
+    start = stored(rows.selectExpr("bigint(itemid) AS itemid").distinct().withColumn("features", noise))
+    solver = Solver.of(rows, start, params.reg, params.alpha)
     with cached(solver.rows):
-        for _ in range(params.iterations):
-            items = solver.sweep(items)
-        items = stored(items, "itemid")
-        return FactorModel(stored(solver.users(items), "userid"), items)
+        items = stored(solver.sweep(start, params.iterations))
+        return FactorModel(stored(solver.users(items)), items)

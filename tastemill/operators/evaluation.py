@@ -8,15 +8,12 @@ from tastemill.functions.ratings import genre_names, is_complete
 from tastemill.operators.baselines import baseline_rmse, fitted_mean
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.model import FactorModel
-from tastemill.operators.recommend import LIST_LENGTH, best_items
+from tastemill.operators.recommend import LIKED, LIST_LENGTH, best_items
 from tastemill.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, in_split
 from tastemill.operators.statistics import item_counts, rated_pairs
 from tastemill.operators.topk import as_places
 from tastemill.session import checkpointed
 
-# The lowest rating that counts as liking an item.
-LIKED = 4
-
 
 def residual() -> Column:
     return F.col("prediction") - F.col("rating")

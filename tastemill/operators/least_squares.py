@@ -1,13 +1,15 @@
 """Solving one side of a factor model exactly, in double precision, while the other side stays fixed.
 
-This does what Spark ML's ALS cannot: start from given item vectors, and cope with an id that holds a
-large share of the ratings. Repeats of a pair are added up first, and every task reduces its pairs to
-normal equations of fixed size, so only those are shuffled.
+This does what Spark ML's ALS cannot: take 64-bit ids, start from given item vectors, and cope with an id
+that holds a large share of the ratings. Repeats of a pair are added up first, and every task reduces its
+pairs to normal equations of fixed size, so only those are shuffled.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ from tastemill.session import checkpointed
 # Joined pairs that a task sums at a time.
 _CHUNK_PAIRS = 2**18
 
+# How a task solves a batch of users, keeping their order.
+_UserStep = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 class Solver(ABC):
     """Fits vectors to one set of ratings, which it keeps as `rows`. Cache those to use it repeatedly.
@@ -53,8 +58,8 @@ class Solver(ABC):
         """`userid`, `n_ratings` and the best `features` given the item vectors."""
 
     @abstractmethod
-    def sweep(self, items: DataFrame) -> DataFrame:
-        """`itemid`, `n_ratings` and the best `features` given `users(items)`."""
+    def sweep(self, items: DataFrame, times: int = 1) -> DataFrame:
+        """`itemid`, `n_ratings` and the best `features` given `users(items)`, so many `times` over."""
 
     def _shared_term(self, fixed: DataFrame) -> np.ndarray | float:
         return gram(fixed) / self._alpha if self._alpha else 0.0
@@ -73,41 +78,46 @@ class _BroadcastSolver(Solver):
         self.rows = baskets.select("userid", "pairs.itemid", "pairs.n_ratings", "pairs.total")
 
     def users(self, items: DataFrame) -> DataFrame:
-        solve_users = self._user_step(items)
-
-        def run(baskets: Batches) -> Batches:
-            return map(solve_users, baskets)
-
-        return self.rows.mapInArrow(run, SOLUTIONS).withColumnRenamed("id", "userid")
-
-    def sweep(self, items: DataFrame) -> DataFrame:
-        shared = 0.0
-        if self._alpha:
-            items = checkpointed(items)
-            shared = self._shared_term(self.users(items))
-        solve_users = self._user_step(items)
-
-        def item_equations(baskets: pa.RecordBatch) -> pa.RecordBatch:
-            owners, itemids, counts, totals = _pairs_in(baskets)
-            return summed(itemids, counts, totals, to_matrix(solve_users(baskets)["features"]), owners)
+        with self._user_step(items.select("itemid", "features").toArrow()) as solve_users:
+            return checkpointed(self._solved_users(solve_users))
+
+    def sweep(self, items: DataFrame, times: int = 1) -> DataFrame:
+        table = items.select("itemid", "features").toArrow()
+        for _ in range(times):
+            with self._user_step(table) as solve_users:
+                shared = self._shared_term(self._solved_users(solve_users)) if self._alpha else 0.0
+                equations = self.rows.mapInArrow(partial(_item_equations, solve_users=solve_users), EQUATIONS)
+                table = solve(equations, "itemid", self._reg, shared).toArrow()
+        return items.sparkSession.createDataFrame(table)
+
+    def _solved_users(self, solve_users: _UserStep) -> DataFrame:
+        return self.rows.mapInArrow(partial(map, solve_users), SOLUTIONS).withColumnRenamed("id", "userid")
+
+    @contextmanager
+    def _user_step(self, items: pa.Table) -> Iterator[_UserStep]:
+        """Broadcast the item vectors, ready for use, for the length of the block."""
+        items = items.sort_by("itemid")
+        matrix = to_matrix(items["features"])
+        reg, shared = self._reg, matrix.T @ matrix / self._alpha if self._alpha else 0.0
+        fixed = self.rows.sparkSession.sparkContext.broadcast((items["itemid"].to_numpy(), matrix))
 
-        def run(baskets: Batches) -> Batches:
-            return combined(map(item_equations, baskets))
+        def solve_users(baskets: pa.RecordBatch) -> pa.RecordBatch:
+            (owners, itemids, counts, totals), (known, vectors) = _pairs_in(baskets), fixed.value
+            equations = summed(owners, counts, totals, vectors, np.searchsorted(known, itemids))
+            return solved(equations, reg, shared).set_column(0, "id", baskets["userid"])
 
-        return solve(self.rows.mapInArrow(run, EQUATIONS), "itemid", self._reg, shared)
+        try:
+            yield solve_users
+        finally:
+            fixed.destroy()
 
-    def _user_step(self, items: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-        """A function with which a task solves a batch of users, keeping their order."""
-        reg, shared = self._reg, self._shared_term(items)
-        table = items.sparkSession.sparkContext.broadcast(items.select("itemid", "features").toArrow())
 
-        def solve_users(baskets: pa.RecordBatch) -> pa.RecordBatch:
-            owners, itemids, counts, totals = _pairs_in(baskets)
-            item_rows = pc.index_in(itemids, table.value["itemid"]).to_numpy()
-            equations = summed(owners, counts, totals, to_matrix(table.value["features"]), item_rows)
-            return solved(equations, reg, shared).set_column(0, "id", baskets["userid"])
+def _item_equations(batches: Batches, solve_users: _UserStep) -> Batches:
+    def of_batch(baskets: pa.RecordBatch) -> pa.RecordBatch:
+        owners, itemids, counts, totals = _pairs_in(baskets)
+        return summed(itemids, counts, totals, to_matrix(solve_users(baskets)["features"]), owners)
 
-        return solve_users
+    return combined(map(of_batch, batches))
 
 
 class _JoinSolver(Solver):
@@ -122,10 +132,12 @@ class _JoinSolver(Solver):
         rated = self._pairs.by_user(self._pairs.with_items(items.select("itemid", "features")))
         return solve(partial_equations(rated, "userid"), "userid", self._reg, self._shared_term(items))
 
-    def sweep(self, items: DataFrame) -> DataFrame:
-        users = checkpointed(self.users(items).select("userid", "features"))
-        equations = partial_equations(self._pairs.with_users(users), "itemid")
-        return checkpointed(solve(equations, "itemid", self._reg, self._shared_term(users)))
+    def sweep(self, items: DataFrame, times: int = 1) -> DataFrame:
+        for _ in range(times):
+            users = checkpointed(self.users(items).select("userid", "features"))
+            equations = partial_equations(self._pairs.with_users(users), "itemid")
+            items = checkpointed(solve(equations, "itemid", self._reg, self._shared_term(users)))
+        return items
 
 
 def ratings_of(items: DataFrame, ratings: DataFrame) -> DataFrame:

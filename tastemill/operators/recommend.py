@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot
-from tastemill.operators.als import AlsParams, TrainingSet
+from tastemill.operators.als import AlsParams, fit_model
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.model import FactorModel, rank_of
 from tastemill.operators.ordering import number_rows
@@ -14,6 +14,9 @@ from tastemill.session import checkpointed
 
 LIST_LENGTH = 10
 
+# The lowest rating that counts as liking an item.
+LIKED = 4
+
 # Settings for learning from who rated what, chosen by hits on the validation split.
 IMPLICIT = AlsParams(reg=0.1, iterations=10, alpha=3.0)
 
@@ -79,7 +82,7 @@ def lists_with_fallback(model: FactorModel, ratings: DataFrame, feed: DataFrame,
 def likely_next_items(train: DataFrame, k: int = LIST_LENGTH, params: AlsParams = IMPLICIT) -> DataFrame:
     """Per user, the unrated items they are likeliest to rate, learnt without looking at the stars."""
     pairs = checkpointed(rated_pairs(train))
-    model = TrainingSet(pairs.withColumn("rating", F.lit(1))).fit(params)
+    model = fit_model(pairs.withColumn("rating", F.lit(1)), params)
     lists = top_k(model.users, model.items, k, barred=pairs)
     return lists.select("userid", F.col("matches.id").alias("itemids"), F.size("matches").alias("n_items"))
 
@@ -112,3 +115,19 @@ def similar_items(items: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     units = directions(items, "itemid")
     lists = top_k(units, units, k + 1, "itemid", "itemid", decimals=9)
     return as_places(without_self(lists, "itemid", k), "other_itemid", "similarity")
+
+
+def explained_lists(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per user and place: the listed item, and the nearest other item that the user liked, or null without one.
+
+    Cosines are compared at nine decimals, ties to the lower id. A liked item meets only its user's `k` places.
+    """
+    units, places = directions(model.items, "itemid"), checkpointed(as_places(best_items(model, k)).drop("score"))
+    likes = checkpointed(rated_pairs(ratings.where(F.col("rating") >= LIKED)).toDF("userid", "because_itemid"))
+    liked = lookup_join(likes, units.toDF("because_itemid", "liked"), ["because_itemid"])
+    pairs = lookup_join(liked, lookup_join(places, units, ["itemid"]), ["userid"], like=likes)
+    scored = pairs.where("itemid != because_itemid").withColumn("similarity", dot("features", "liked", model.rank))
+    nearest = F.min(F.struct(-F.rint(F.col("similarity") * 1e9), "because_itemid", "similarity"))
+    reasons = scored.groupBy("userid", "place").agg(nearest.alias("reason"))
+    explained = places.join(reasons, ["userid", "place"], "left")
+    return explained.select("userid", "place", "itemid", "reason.because_itemid", "reason.similarity")

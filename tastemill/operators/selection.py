@@ -1,7 +1,7 @@
 """Choosing among model parameters, and measuring how stable a model's error is.
 
 Spark ML's own tuners split at random, whereas these keep to the splits that the index defines.
-Candidates and folds share one coded training set and are fitted side by side.
+Candidates and folds are fitted side by side.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.errors import rmse
-from tastemill.operators.als import AlsParams, TrainingSet
+from tastemill.operators.als import AlsParams, fit_model
 from tastemill.operators.evaluation import model_error, residual
 from tastemill.operators.model import FactorModel
 from tastemill.operators.splits import is_usable
@@ -28,10 +28,8 @@ class Trial:
 
 
 def run_trials(train: DataFrame, validation: DataFrame, grid: Sequence[AlsParams]) -> list[Trial]:
-    training_set = TrainingSet(train)
-
     def run(params: AlsParams) -> Trial:
-        model = training_set.fit(params)
+        model = fit_model(train, params)
         return Trial(params, model, *model_error(validation, model).collect()[0])
 
     return concurrently(train.sparkSession, run, grid)
@@ -46,12 +44,11 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
 def cross_validate(ratings: DataFrame, params: AlsParams = AlsParams(), folds: int = 5) -> DataFrame:
     """Per fold of the index: the error of a fit on the other folds, and that of their mean."""
     rows = ratings.where(is_usable()).withColumn("fold", F.pmod("idx", F.lit(folds)))
-    training_set = TrainingSet(rows, keep=["fold"])
 
     def hold_out(fold: int) -> DataFrame:
         is_fitted = F.col("fold") != fold
         n_train, mean = rows.where(is_fitted).agg(F.count("*"), F.avg("rating")).collect()[0]
-        return training_set.fit(params, is_fitted).score(rows.where(~is_fitted)).agg(
+        return fit_model(rows.where(is_fitted), params).score(rows.where(~is_fitted)).agg(
             F.lit(fold).alias("fold"),
             F.lit(n_train).cast("bigint").alias("n_train"),
             F.count("*").alias("scored_rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import is_complete
-from tastemill.operators.als import AlsParams, TrainingSet
+from tastemill.operators.als import AlsParams, fit_model
 from tastemill.operators.cold_start import factors_from_genres, fold_in_users
 from tastemill.operators.evaluation import compare_models
 from tastemill.operators.least_squares import Solver, ratings_of
@@ -49,11 +49,10 @@ def write_splits(ratings: DataFrame, store: Store) -> DataFrame:
 
 def fit(ratings: DataFrame, store: Store, params: AlsParams = AlsParams()) -> DataFrame:
     """Fit the train split and save the model. Returns all vectors with their rating counts."""
-    training_set = TrainingSet(rows_of(ratings, TRAIN))
+    model = fit_model(rows_of(ratings, TRAIN), params)
     with store.commit() as commit:
-        model = save_model(commit, training_set.fit(params), params)
-    users = model.users.join(training_set.rating_counts("userid"), "userid")
-    return _both_sides(users, model.items.join(training_set.rating_counts("itemid"), "itemid"))
+        save_model(commit, model, params)
+    return _both_sides(model.users, model.items)
 
 
 def select(ratings: DataFrame, store: Store, grid: Sequence[AlsParams]) -> DataFrame:
@@ -77,7 +76,7 @@ def select(ratings: DataFrame, store: Store, grid: Sequence[AlsParams]) -> DataF
 def refit_and_predict(ratings: DataFrame, store: Store, params: AlsParams = AlsParams()) -> DataFrame:
     """Fit train and validation together, save the model, and predict test from the reloaded copy."""
     with store.commit() as commit:
-        save_model(commit, TrainingSet(rows_of(ratings, TRAIN, VALIDATION)).fit(params), params)
+        save_model(commit, fit_model(rows_of(ratings, TRAIN, VALIDATION), params), params)
     reloaded = load_model(Store(store.spark, store.root))
     return reloaded.score(rows_of(ratings, TEST).select("doc_id", "userid", "itemid", "rating"))
 
@@ -87,9 +86,8 @@ def challenge(
 ) -> DataFrame:
     """Fit `ratings`, and save the new model if it beats `saved` on `events`. Logs and returns the verdict."""
     rows = ratings.where(is_complete())
-    training_set = TrainingSet(rows)
-    new = training_set.fit(params)
-    comparison = compare_models(events, new, saved, rows).withColumn("n_train", F.lit(training_set.n_rows))
+    new = fit_model(rows, params)
+    comparison = compare_models(events, new, saved, rows).withColumn("n_train", F.lit(rows.count()))
     verdict = commit.append("promotions", comparison, PROMOTIONS)
     if verdict.first().promoted:
         save_model(commit, new, params)

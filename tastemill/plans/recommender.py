@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.errors import percent_text
+from tastemill.functions.errors import improvement_pct, percent_text
 from tastemill.operators.als import AlsParams
-from tastemill.operators.evaluation import error_report
+from tastemill.operators.baselines import baseline_rmse
+from tastemill.operators.evaluation import model_error
 from tastemill.operators.lists import replace_documents, user_documents
 from tastemill.operators.model import FactorModel
 from tastemill.operators.recommend import LIST_LENGTH, best_items
 from tastemill.operators.selection import best_trial, run_trials
-from tastemill.operators.splits import SPLITS, TRAIN, VALIDATION, in_split, residue_split, rows_of
+from tastemill.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, in_split, residue_split, rows_of
 from tastemill.plans.loading import import_ratings
 from tastemill.plans.models import load_model, save_model
 from tastemill.schemas import USER_LISTS
+from tastemill.session import cached
 from tastemill.sources.store import Store
 from tastemill.sources.text import TextFiles
 
@@ -27,23 +29,29 @@ def train(ratings: DataFrame, store: Store, grid: Sequence[AlsParams] = DEFAULT_
 
     If validation cannot score any candidate, the first is kept. Returns the one-row `model_report`.
     """
-    split = residue_split(ratings)
-    sizes = dict(split.groupBy("split_name").count().collect())
-    print("Ratings:", ", ".join(f"{sizes.get(name, 0)} {name}" for name in SPLITS))
+    with cached(residue_split(ratings).select("split_name", "userid", "itemid", "rating")) as split:
+        *sizes, baseline = split.agg(*(F.count_if(in_split(name)) for name in SPLITS), baseline_rmse()).first()
+        print("Ratings:", ", ".join(f"{size} {name}" for size, name in zip(sizes, SPLITS)))
 
-    trials = run_trials(split.where(in_split(TRAIN)), split.where(in_split(VALIDATION)), grid)
-    for trial in trials:
-        print(f"Validation RMSE {trial.validation_rmse} with {_describe(trial.params)}")
-    chosen = best_trial(trials) or trials[0]
+        trials = run_trials(split.where(in_split(TRAIN)), split.where(in_split(VALIDATION)), grid)
+        for trial in trials:
+            print(f"Validation RMSE {trial.validation_rmse} with {_describe(trial.params)}")
+        chosen = best_trial(trials) or trials[0]
 
-    with store.commit() as commit:
-        report = error_report(split, save_model(commit, chosen.model, chosen.params)).select(
+        baseline = F.lit(baseline).cast("double")
+        report = model_error(split.where(in_split(TEST)), chosen.model).select(
             F.lit(chosen.params.rank).alias("model_rank"),
             F.lit(chosen.params.iterations).alias("iterations"),
             F.lit(chosen.params.reg).alias("reg"),
-            "*",
+            F.lit(chosen.validation_rmse).cast("double").alias("validation_rmse"),
+            F.col("rmse").alias("test_rmse"),
+            "scored_rows",
+            baseline.alias("baseline_rmse"),
+            improvement_pct(baseline, F.col("rmse")).alias("improvement_pct"),
         )
-        report = commit.replace("model_report", report)
+        with store.commit() as commit:
+            save_model(commit, chosen.model, chosen.params)
+            report = commit.replace("model_report", report)
     test_rmse, gain = report.select("test_rmse", percent_text(F.col("improvement_pct"))).first()
     print(f"Test RMSE {test_rmse} with {_describe(chosen.params)}")
     print(f"Improvement over the mean baseline: {gain or 'undefined'}")

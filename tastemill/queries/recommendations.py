@@ -126,6 +126,22 @@ def recommend_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.likely_next_items(rows_of(table(spark, data_dir, "ratings"), TRAIN))
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best items, each with the most similar other item that the user liked."""
+    return recommend.explained_lists(saved_model(spark, data_dir), table(spark, data_dir, "ratings"))
+
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+WITH {TOP_TEN_CTE}, items AS (
+    SELECT itemid, features::DOUBLE[] AS v, sqrt(list_dot_product(v, v)) AS length FROM item_factors WHERE length > 0),
+cosines AS (
+    SELECT t.userid, place, b.itemid AS because_itemid, list_dot_product(a.v, b.v) / (a.length * b.length) AS similarity
+    FROM top_ten t JOIN items a USING (itemid) JOIN ratings r ON r.userid = t.userid JOIN items b ON b.itemid = r.itemid
+    WHERE rating >= 4 AND a.itemid <> b.itemid
+    QUALIFY row_number() OVER (PARTITION BY t.userid, place ORDER BY round(similarity, 9) DESC, because_itemid) = 1)
+SELECT userid, place, itemid, because_itemid, similarity FROM top_ten LEFT JOIN cosines USING (userid, place)"""
+
+
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ten nearest items in the saved model."""
     return recommend.similar_items(table(spark, data_dir, "item_factors"))

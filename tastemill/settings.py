@@ -26,10 +26,13 @@ ONE_TASK_BYTES = Setting("spark.tastemill.oneTaskBytes", 4 * 1024 * 1024)
 # A key with fewer rows than this is never worth splitting, whatever its share of the table.
 HOT_KEY_ROWS = Setting("spark.tastemill.hotKeyRows", 50_000)
 
-# A user or item with fewer ratings than this never holds up Spark ML's fit enough to matter.
-HOT_ID_RATINGS = Setting("spark.tastemill.hotIdRatings", 100_000)
+# The most blocks of text whose line offsets, 24 bytes each, are broadcast: 1 PB in blocks of 128 MB.
+BROADCAST_BLOCKS = Setting("spark.tastemill.broadcastBlocks", 8_000_000)
 
-# With more different searches than this on the same ids, their hits are counted from shared totals.
+# The most files that are picked by name for one scan. An append commits after each such group.
+GROUP_FILES = Setting("spark.tastemill.groupFiles", 10_000)
+
+# With more searches than this on the same ids, they are also joined by time, or counted from shared totals.
 SEARCHES_PER_KEY = Setting("spark.tastemill.searchesPerKey", 64)
 
 # Vectors per side that one task scores when the candidates of a top-k search cannot be broadcast.

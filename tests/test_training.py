@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import als
-from tastemill.operators.als import AlsParams, TrainingSet, parameter_grid
+from tastemill.operators.als import AlsParams, fit_model, parameter_grid
 from tastemill.operators.evaluation import error_report
 from tastemill.operators.model import FactorModel
 from tastemill.operators.selection import Trial, best_trial, cross_validate
@@ -18,7 +17,6 @@ from tastemill.queries.catalog import QUERIES
 from tastemill.queries.common import saved_model, table
 from tastemill.schemas import RATINGS
 from tastemill.session import concurrently
-from tastemill.settings import BLOCK_RATINGS, HOT_ID_RATINGS
 from tastemill.sources.store import Store
 from tastemill.sources.text import TextFiles
 from tests import brute_force
@@ -65,20 +63,18 @@ def test_a_fit_ignores_layout_and_held_out_ratings(spark, ratings, store):
     assert store.mark(models.PARAMS)["iterations"] == 3
 
 
-@pytest.mark.parametrize(
-    "limits, max_codes",
-    [({HOT_ID_RATINGS.key: "5", BLOCK_RATINGS.key: "400"}, als.MAX_CODES), (SCALED_OUT, als.MAX_CODES), ({}, 10)],
-    ids=["hot_user", "hot_user_and_huge_catalog", "too_many_ids"],
-)
-def test_hidden_traits_are_learnt_where_spark_ml_cannot_fit(spark, planted, monkeypatch, limits, max_codes):
-    monkeypatch.setattr(als, "MAX_CODES", max_codes)
-    monkeypatch.delattr(als, "ALS")
+def test_hidden_traits_are_learnt_alike_by_the_plans_for_small_and_for_large_data(spark, planted):
     train = rows_of(planted, TRAIN)
-    with configured(spark, limits):
-        model = TrainingSet(train).fit(AlsParams(iterations=5))
+    model = fit_model(train, AlsParams(iterations=5))
     assert error_report(residue_split(planted), model).first().improvement_pct > 20
     items = brute_force.vectors(model.items.collect(), "itemid")
-    assert_vectors(model.users, "userid", brute_force.fit_side(train.collect(), "userid", items), tolerance=1e-4)
+    users = brute_force.fit_side(train.collect(), "userid", items)
+    assert_vectors(model.users, "userid", users, tolerance=1e-6)
+
+    with configured(spark, SCALED_OUT):
+        large = fit_model(train, AlsParams(iterations=5))
+    assert_vectors(large.items, "itemid", items, tolerance=1e-6)
+    assert_vectors(large.users, "userid", users, tolerance=1e-6)
 
 
 def test_the_main_job_reports_and_recommends_from_the_model_that_it_saves(odd, ratings, store, capsys):
