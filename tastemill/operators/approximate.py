@@ -1,140 +1,128 @@
-"""Nearly exact top-k search that scores only a small part of all pairs.
+"""Nearly exact top-k search that scores only a part of all pairs, the smaller the more users there are.
 
-Users are grouped into cells of similar direction. How much to search is not a fixed setting: a pilot
-sample is searched exactly, and the search is made just wide enough to reach the wanted recall on it.
+Spherical k-means, run by Spark on all n users, makes n^(1/3) regions of as many cells each. Every cell gets
+a shortlist of the candidates that are best for its centre. How long it is is not a setting: some users of each
+region are searched exactly, and that region alone is widened until it reaches the wanted recall on them.
+Nothing but counts is collected, and the plan is the same at every size.
 """
 
 import math
+from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.scoring import Candidates
-from tastemill.functions.vectors import from_matrix, to_matrix
-from tastemill.operators.model import FactorModel
+from tastemill.functions.vectors import dot
+from tastemill.operators.joins import lookup_join
+from tastemill.operators.model import FactorModel, rank_of
 from tastemill.operators.ordering import top_n
-from tastemill.operators.recommend import LIST_LENGTH, best_items, directions
+from tastemill.operators.recommend import LIST_LENGTH, directions
 from tastemill.operators.topk import as_places, merge_matches, top_k, without_self
-from tastemill.session import checkpointed
+from tastemill.session import staged
 
-# These bound everything that is collected: the sample, and the matches of cell centres and pilots.
-MAX_CELLS = 8_192
-SAMPLE_PER_CELL = 32
-PILOTS = 300
+# Each region's recall is measured on every other one of its users, up to this many.
+PILOTS_PER_REGION = 32
 
-# With item shortlists, more cells than this no longer shorten them much.
-MAX_SHORTLIST_CELLS = 256
 
-# Beyond this length a shortlist saves too little, and the exact search is used instead.
-MAX_SHORTLIST = 1_024
+def approximate_best_items(model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.98) -> DataFrame:
+    """Like `best_items`, but a user is scored only against the shortlist of their cell."""
+    cells = _Cells.fit(model.users.select("userid", "features"))
+    items, pilots = model.items.selectExpr("itemid AS id", "features"), cells.pilots()
+    wanted = as_places(top_k(pilots, items, k, candidate_id="id"), "id")
+    shortlists = cells.shortlists(items, wanted, k, recall)
+    return top_k(cells.users.drop("region"), shortlists, k, candidate_id="id", within="cell").drop("cell")
 
 
-def approximate_best_items(model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.98) -> DataFrame:
-    """Like `best_items`, but a user is scored only against the items that are best for their cell."""
-    users = model.users.select("userid", "features")
-    units, n_users = directions(users, "userid"), users.count()
-    n_cells = min(MAX_SHORTLIST_CELLS, math.isqrt(n_users))
-    sample = _sample(units, n_users, PILOTS + n_cells * SAMPLE_PER_CELL)
-    if len(sample) <= PILOTS:
-        return best_items(model, k)
-    pilots, centres = sample[:PILOTS], _cell_centres(sample[PILOTS:], n_cells)
-
-    shortlists = _shortlists(model.items, pilots, centres, k, recall)
-    if shortlists is None:
-        return best_items(model, k)
-    cell = _nearest_cells(users.sparkSession, centres, 1)[0]
-    return top_k(users.withColumn("cell", cell), shortlists, k, within="cell").drop("cell")
-
-
-def similar_users(users: DataFrame, k: int = LIST_LENGTH, recall: float = 0.93) -> DataFrame:
-    """Per user and place, near users by cosine, looked for in the cells nearest to the user."""
-    spark = users.sparkSession
-    units = directions(users, "userid")
+def similar_users(users: DataFrame, k: int = LIST_LENGTH, recall: float = 0.92) -> DataFrame:
+    """Per user and place, near users by cosine. Here a shortlist holds cells, of which a user probes the nearest."""
+    cells = _Cells.fit(directions(users, "userid"))
     # Ties go to the lower id, so further copies of a vector can be nobody's neighbour.
-    copies = [F.xxhash64("features"), "features"]
-    eligible = checkpointed(top_n(units, copies, ["userid"], k + 1).drop("place"))
-    n_eligible = eligible.count()
-    if n_eligible <= PILOTS:
-        lists = top_k(units, eligible, k + 1, "userid", "userid")
-    else:
-        n_cells = min(MAX_CELLS, math.isqrt(n_eligible))
-        sample = _sample(eligible, n_eligible, PILOTS + n_cells * SAMPLE_PER_CELL)
-        centres = _cell_centres(sample[PILOTS:], n_cells, min_members=k + 1)
-        n_probes = _probes_needed(sample[:PILOTS], eligible, centres, k, recall)
-        probes = units.withColumn("cell", F.explode(_nearest_cells(spark, centres, n_probes)))
-        homes = checkpointed(eligible.withColumn("cell", _nearest_cells(spark, centres, 1)[0]))
-        partial = top_k(probes, homes, k + 1, "userid", "userid", within="cell")
-        lists = merge_matches(partial.drop("cell"), "userid", k + 1)
+    eligible = staged(top_n(cells.users, [F.xxhash64("features"), "features"], ["userid"], k + 1))
+    pilots = cells.pilots()
+    exact = as_places(without_self(top_k(pilots, eligible, k + 1, "userid", "userid"), "userid", k), "other")
+    wanted = staged(exact.join(eligible.selectExpr("userid AS other", "cell AS id"), "other"))
+
+    # Either step may lose half of what is to spare. No cell is empty, so `k + 1` of them hold enough users.
+    shortlists = cells.shortlists(cells.centres.selectExpr("cell AS id", "features"), wanted, k + 1, (1 + recall) / 2)
+    probes = _widened(cells.users, "userid", shortlists, wanted, k + 1, recall, within="cell")
+    probes = probes.selectExpr("userid", "id AS cell").join(cells.users.select("userid", "features"), "userid")
+    partial = top_k(probes, eligible, k + 1, "userid", "userid", within="cell")
+    lists = merge_matches(partial.drop("cell"), "userid", k + 1)
     return as_places(without_self(lists, "userid", k), "other_userid", "similarity")
 
 
-def _shortlists(items: DataFrame, pilots: np.ndarray, centres: np.ndarray, k: int, recall: float) -> DataFrame | None:
-    """Each `cell`'s best items: as many as hold the share `recall` of its pilots' true lists, if so few do."""
-    spark = items.sparkSession
-    searched = top_k(_as_table(spark, np.vstack([pilots, centres]), "row"), items, max(k, MAX_SHORTLIST), "row")
-    ranked = np.stack(searched.select("row", "matches.id").toArrow().sort_by("row")["id"].to_numpy())
-    wanted, by_cell = ranked[: len(pilots), :k], ranked[len(pilots) :]
-
-    homes = _nearest(pilots, centres, 1)[:, 0]
-    found = np.sum([np.isin(by_cell[home], best) for home, best in zip(homes, wanted)], axis=0).cumsum()
-    depth = max(k, np.searchsorted(found, recall * wanted.size) + 1)
-    if depth > by_cell.shape[1]:
-        return None
-    lists = spark.createDataFrame(pa.table({"cell": np.arange(len(centres)), "ids": from_matrix(by_cell[:, :depth])}))
-    return lists.select("cell", F.explode("ids").alias("itemid")).join(items, "itemid")
-
-
-def _probes_needed(pilots: np.ndarray, users: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many of their nearest cells hold the share `recall` of the pilots' true neighbours."""
-    exact = top_k(_as_table(users.sparkSession, pilots, "pilot"), users, k + 1, "pilot", "userid")
-    others = as_places(exact, "userid").where("place > 1")
-    neighbours = users.join(F.broadcast(others), "userid").select("pilot", "features").toArrow()
-    closeness = pilots @ centres.T
-    probe_number = np.argsort(np.argsort(-closeness, axis=1, kind="stable"), axis=1) + 1
-    homes = _nearest(to_matrix(neighbours["features"]), centres, 1)[:, 0]
-    return int(_quantile(probe_number[neighbours["pilot"].to_numpy(), homes], recall))
-
-
-def _sample(units: DataFrame, n_rows: int, size: int) -> np.ndarray:
-    """Up to `size` vectors, chosen and ordered by a hash of the id, so that reruns agree."""
-    lot = F.xxhash64("userid") / 2.0**64 + 0.5
-    drawn = units.withColumn("lot", lot).where(F.col("lot") <= 1.2 * size / max(n_rows, 1))
-    return to_matrix(drawn.orderBy("lot", "userid").limit(size).toArrow()["features"])
-
-
-def _cell_centres(sample: np.ndarray, n_cells: int, min_members: int = 1, steps: int = 5) -> np.ndarray:
-    """Spherical k-means. Cells with too few members are dissolved, which only enlarges the others."""
-    centres = sample[: min(n_cells, math.ceil(len(sample) / (2 * min_members)))]
-    for _ in range(steps):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(sample, centres, 1)[:, 0], sample)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
-    members = np.bincount(_nearest(sample, centres, 1)[:, 0], minlength=len(centres))
-    return centres[members >= min(min_members, members.max())]
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
-    _, cells, _ = Candidates(np.arange(len(centres)), centres).best(vectors, n)
-    return cells.reshape(len(vectors), n)
-
-
-def _nearest_cells(spark: SparkSession, centres: np.ndarray, n: int) -> Column:
-    shared = spark.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<bigint>")
-    def nearest(features: pa.Array) -> pa.Array:
-        return from_matrix(_nearest(to_matrix(features), shared.value, n))
-
-    # The mark keeps the optimizer from copying the call into null checks, which would run it twice.
-    return nearest.asNondeterministic()("features")
-
-
-def _as_table(spark: SparkSession, vectors: np.ndarray, key: str) -> DataFrame:
-    return spark.createDataFrame(pa.table({key: np.arange(len(vectors)), "features": from_matrix(vectors)}))
-
-
-def _quantile(values, share: float) -> float:
-    return np.quantile(values, share, method="higher") if len(values) else 1
+@dataclass(frozen=True)
+class _Cells:
+    """`users` with their `region` and `cell`, and the `centres`: each cell's `region` and mean direction."""
+
+    users: DataFrame
+    centres: DataFrame
+
+    @classmethod
+    def fit(cls, users: DataFrame) -> "_Cells":
+        fanout, rank = max(1, math.ceil(users.count() ** (1 / 3))), rank_of(users)
+        users = users.withColumn("cell", F.lit(0).cast("bigint"))
+        for level in range(2):
+            users, lot = users.selectExpr("userid", "features", "cell AS region"), F.xxhash64("userid", F.lit(level))
+            by_lot = users.groupBy("region", (F.col("region") * fanout + F.pmod(lot, F.lit(fanout))).alias("cell"))
+            seeds = _centres(by_lot.agg(F.min_by("features", lot).alias("features")), rank)
+            users = staged(_assigned(users, _centres(_assigned(users, seeds), rank)))
+        return cls(users, _centres(users, rank))
+
+    def pilots(self) -> DataFrame:
+        drawn = top_n(self.users, ["region"], [F.xxhash64("userid")], 2 * PILOTS_PER_REGION)
+        return drawn.where("place % 2 = 1").drop("place")
+
+    def shortlists(self, candidates: DataFrame, wanted: DataFrame, least: int, recall: float) -> DataFrame:
+        """Per `cell`, the `id` and `features` of the candidates that are best for its centre."""
+        chosen = _widened(self.centres, "cell", candidates, wanted, least, recall)
+        return staged(chosen.join(candidates, "id"))
+
+
+def _centres(members: DataFrame, rank: int) -> DataFrame:
+    total = F.array([F.sum(F.col("features")[n]) for n in range(rank)])
+    sums = members.groupBy("region", "cell").agg(total.alias("total"))
+    measured = sums.withColumn("length", F.sqrt(dot("total", "total", rank)))
+    unit = F.transform("total", lambda x: F.zeroifnull(F.try_divide(x, "length")))
+    return staged(measured.select("region", "cell", unit.alias("features")))
+
+
+def _assigned(users: DataFrame, centres: DataFrame) -> DataFrame:
+    nearest = top_k(users.withColumn("own", F.col("features")), centres, 1, candidate_id="cell", within="region")
+    return nearest.selectExpr("userid", "own AS features", "region", "matches[0].id AS cell")
+
+
+def _widened(
+    askers: DataFrame,
+    key: str,
+    candidates: DataFrame,
+    wanted: DataFrame,
+    least: int,
+    recall: float,
+    within: str | None = None,
+) -> DataFrame:
+    """`key` and `id` of each asker's best candidates: at `least` so many, and as many more as its region needs.
+
+    A region needs the depth that holds the share `recall` of its `wanted` pairs of `key` and `id`.
+    """
+
+    def ranked(some: DataFrame, depth: int) -> DataFrame:
+        return top_k(some, candidates, depth, key, "id", within=within).selectExpr(key, "region", "matches.id AS ids")
+
+    def depth_needed(beyond: int) -> Column:
+        place = F.coalesce(F.nullifzero(F.array_position("ids", F.col("id"))), F.lit(2 * beyond))
+        return F.greatest(F.percentile_approx(place, recall), F.lit(least)).alias("need")
+
+    wanted, depth, lists = staged(wanted.select(key, "region", "id")), 16 * least, []
+    while True:
+        tried = wanted.join(ranked(askers.join(wanted, key, "left_semi"), depth), [key, "region"])
+        needs = staged(tried.groupBy("region").agg(depth_needed(depth)))
+        reached = F.col("need") <= depth
+        deepest, n_open = needs.agg(F.max(F.when(reached, F.col("need"))), F.count_if(~reached)).first()
+        served = lookup_join(askers, needs.where(reached), ["region"], "left_semi")
+        served = lookup_join(ranked(served, deepest or least), needs, ["region"])
+        lists.append(served.select(key, F.explode(F.slice("ids", 1, F.col("need").cast("int"))).alias("id")))
+        if not n_open:
+            return reduce(DataFrame.union, lists)
+        askers, depth = lookup_join(askers, needs.where(~reached), ["region"], "left_semi"), 8 * depth

@@ -1,9 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tastemill.functions.scoring import Candidates
+from tastemill.functions.vectors import from_matrix
+from tastemill.operators import approximate
 from tastemill.operators.approximate import approximate_best_items, similar_users
 from tastemill.operators.model import FactorModel
 from tastemill.operators.topk import as_places, top_k
@@ -88,6 +92,37 @@ def test_nearly_all_nearest_users_are_found(spark, both_plans):
     assert neighbour_recall(similar_users(users), users) >= 0.8
 
 
+@pytest.fixture
+def n_scored(monkeypatch):
+    """The pairs that each step of an approximate search hands to the exact one, fitting and tuning included."""
+    counts = []
+
+    def counting(queries, candidates, *arguments, within=None, **options):
+        sides = (side.groupBy(within or F.lit("all")).count().collect() for side in (queries, candidates))
+        asking, offered = map(dict, sides)
+        counts.append(sum(n * offered.get(group, 0) for group, n in asking.items()))
+        return top_k(queries, candidates, *arguments, within=within, **options)
+
+    monkeypatch.setattr(approximate, "top_k", counting)
+    return counts
+
+
+@pytest.mark.parametrize("among", ["items", "users"])
+def test_a_small_share_of_the_pairs_is_scored_on_many_unclustered_vectors(spark, n_scored, among):
+    ids, vectors = np.arange(30_000), np.random.default_rng(6).normal(size=(2, 30_000, 12))
+    users, items = (
+        spark.createDataFrame(pa.table({key: ids, "features": from_matrix(side)})).checkpoint()
+        for key, side in zip(("userid", "itemid"), vectors)
+    )
+    if among == "items":
+        places, scores = as_places(approximate_best_items(FactorModel(users, items))), vectors[0, :500] @ vectors[1].T
+    else:
+        units = vectors[0] / np.linalg.norm(vectors[0], axis=1, keepdims=True)
+        places, scores = similar_users(users), units[:500] @ units.T - 2 * np.eye(500, len(ids))
+    assert recall(places.where("userid < 500"), ids[:500], ids, scores) >= (0.9 if among == "items" else 0.8)
+    assert sum(n_scored) < 0.25 * len(ids) ** 2
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_approximate_searches_on_the_sample_tables(spark, size):
     folder = data_dir(size)
