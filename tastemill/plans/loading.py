@@ -18,13 +18,14 @@ from tastemill.operators.parsing import good_lines, malformed_lines, parse_items
 from tastemill.schemas import MOVIES, RATINGS, USER_LISTS
 from tastemill.session import checkpointed
 from tastemill.sources.store import Commit, Store
-from tastemill.sources.text import LineSource
+from tastemill.sources.text import LineSource, Scan
 
 _FILE_NAME = StructField("file_name", StringType())
 
 # Imported rows also record the file that they came from.
 IMPORTED_RATINGS = StructType([*RATINGS, _FILE_NAME])
 IMPORTED_ITEMS = StructType([_FILE_NAME, StructField("line_no", LongType()), *MOVIES])
+LOADED_FILES = StructType([_FILE_NAME, StructField("n_lines", LongType()), StructField("n_rejected", LongType())])
 
 # The number of the last line loaded. Malformed lines use up numbers, so it may exceed every idx.
 LAST_IDX = "last_idx"
@@ -37,10 +38,11 @@ def import_ratings(source: LineSource, store: Store, fail_fast: bool = False, ma
     `marks` are recorded in the same commit.
     """
     started = time.monotonic()
-    lines = source.lines(parse_ratings, across_files=True)
+    report_skipped(source)
+    scan = source.scan(parse_ratings, across_files=True)
     with store.commit(recreate=True) as commit:
         commit.create("user_lists", USER_LISTS)
-        n_lines, n_rejected = _load(commit, lines, good_lines(lines, fail_fast), last_idx=0)
+        n_lines, n_rejected = _load(commit, scan, last_idx=0, fail_fast=fail_fast)
         for name, value in (marks or {}).items():
             commit.mark(name, value)
     seconds = int(time.monotonic() - started)
@@ -51,20 +53,22 @@ def import_ratings(source: LineSource, store: Store, fail_fast: bool = False, ma
 def append_ratings(source: LineSource, store: Store) -> DataFrame:
     """Add the ratings files that the store has not loaded yet, continuing its numbering.
 
-    Rows, quarantine and the record of loaded files are one commit, so a file counts exactly once.
+    A group of files' rows, quarantine and record are one commit, so a file counts exactly once.
     """
-    loaded = store.read("loaded_files") if "loaded_files" in store else None
+    report_skipped(source)
     greatest = F.greatest(F.max("idx"), F.lit(store.mark(LAST_IDX)).cast("bigint"))
-    last_idx = store.read("ratings", RATINGS).agg(greatest).collect()[0][0]
-    lines = source.lines(parse_ratings, across_files=True, skip=loaded)
-    with store.commit() as commit:
-        _load(commit, lines, good_lines(lines), last_idx or 0)
+    last_idx = store.read("ratings", RATINGS).agg(greatest).collect()[0][0] or 0
+    for group in source.unseen(store.read("loaded_files", LOADED_FILES)):
+        with store.commit() as commit:
+            n_lines, _ = _load(commit, group.scan(parse_ratings, across_files=True), last_idx)
+        last_idx += n_lines
     return store.read("ratings")
 
 
 def import_whole_files(source: LineSource, store: Store) -> DataFrame:
     """Recreate the store from the files that have no malformed line. Returns each file's status."""
-    lines = source.lines(parse_ratings, across_files=True)
+    report_skipped(source)
+    lines = source.scan(parse_ratings, across_files=True).lines
     first_bad_line = F.min(F.when(F.col("reason").isNotNull(), F.col("line_no")))
     by_file = lines.groupBy("file_name")
     files = checkpointed(by_file.agg(F.count("*").alias("n_lines"), first_bad_line.alias("first_bad_line")))
@@ -85,13 +89,15 @@ def import_whole_files(source: LineSource, store: Store) -> DataFrame:
 
 def check_ratings(source: LineSource, store: Store) -> DataFrame:
     """Quarantine the lines that an import would reject, without importing anything."""
+    report_skipped(source)
     with store.commit() as commit:
-        return commit.replace("rejected_rating_lines", malformed_lines(source.lines(parse_ratings)))
+        return commit.replace("rejected_rating_lines", malformed_lines(source.scan(parse_ratings).lines))
 
 
 def import_items(source: LineSource, store: Store) -> DataFrame:
     """Recreate `items` with every good line of the item files."""
-    lines = source.lines(parse_items)
+    report_skipped(source)
+    lines = source.scan(parse_items).lines
     with store.commit() as commit:
         commit.replace("rejected_item_lines", malformed_lines(lines))
         return commit.replace("items", good_lines(lines), IMPORTED_ITEMS)
@@ -99,7 +105,8 @@ def import_items(source: LineSource, store: Store) -> DataFrame:
 
 def merge_catalog(source: LineSource, store: Store) -> DataFrame:
     """Upsert the item files into `movies`. Returns the catalog with each item's outcome."""
-    lines = source.lines(parse_items)
+    report_skipped(source)
+    lines = source.scan(parse_items).lines
     merged = checkpointed(merged_catalog(store.read("movies", MOVIES), good_lines(lines)))
     with store.commit() as commit:
         commit.replace("movies", merged, MOVIES)
@@ -126,12 +133,25 @@ def renumber(store: Store) -> DataFrame:
     return with_index_sharing(rows).select("doc_id", F.col("idx").alias("old_idx"), "new_idx", "n_sharing")
 
 
-def _load(commit: Commit, lines: DataFrame, good: DataFrame, last_idx: int) -> tuple[int, int]:
+def report_skipped(source: LineSource) -> None:
+    """Say so if there is text in files that no import reads."""
+    n_files, n_bytes = source.skipped()
+    if n_bytes > 0:
+        print(f"Skipped {n_files} hidden, unfinished or empty files with {n_bytes} bytes")
+
+
+def quarantine(commit: Commit, scan: Scan) -> DataFrame:
+    """Append the malformed lines to `rejected_rating_lines`. Returns the scan's files with their `n_rejected`."""
+    rejected = commit.append("rejected_rating_lines", malformed_lines(scan.lines))
+    counts = rejected.groupBy("file_name").agg(F.count("*").alias("n_rejected"))
+    return scan.files.join(counts, "file_name", "left").fillna(0, ["n_rejected"])
+
+
+def _load(commit: Commit, scan: Scan, last_idx: int, fail_fast: bool = False) -> tuple[int, int]:
     """Append the lines after `last_idx`. Returns how many there were, and how many were rejected."""
-    commit.append("ratings", _as_documents(good.withColumn("idx", F.col("idx") + last_idx)), IMPORTED_RATINGS)
-    commit.append("rejected_rating_lines", malformed_lines(lines))
-    counts = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
-    files = commit.append("loaded_files", counts)
+    good = good_lines(scan.lines, fail_fast).withColumn("idx", F.col("idx") + last_idx)
+    commit.append("ratings", _as_documents(good), IMPORTED_RATINGS)
+    files = commit.append("loaded_files", quarantine(commit, scan))
     n_lines, n_rejected = files.agg(F.sum("n_lines"), F.sum("n_rejected")).fillna(0).collect()[0]
     commit.mark(LAST_IDX, last_idx + n_lines)
     return n_lines, n_rejected

@@ -29,7 +29,7 @@ READ_ITEMS_SQL = f"WITH {GOOD_ITEM_LINES_CTE} SELECT * EXCLUDE (file_name, line_
 
 def line_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ratings line with its position in its file and in the whole delivery."""
-    lines = LineTable(table(spark, data_dir, "rating_lines")).lines(lambda rows: rows, across_files=True)
+    lines = LineTable(table(spark, data_dir, "rating_lines")).scan(lambda rows: rows, across_files=True).lines
     return lines.select("idx", "file_name", "line_no", "line_text")
 
 

@@ -1,9 +1,14 @@
-"""Small metadata files, through the Hadoop file system that Spark uses for the same path."""
+"""Small metadata files and whole folders, through the Hadoop file system that Spark uses for the same path."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Marks a folder as written by `Folder.replacing`. Readers skip names that start with an underscore.
+_OWN_FOLDER = "_PUBLISHED"
+
 
 class Folder:
     def __init__(self, spark: SparkSession, location: str):
@@ -12,10 +17,18 @@ class Folder:
         self._path = self._path_class(location)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def base_path(self) -> str:
-        """The folder's absolute path without scheme or host. For a file, that of its folder."""
-        path = self._fs.makeQualified(self._path)
-        return (path.getParent() if self.is_file() else path).toUri().getPath().rstrip("/")
+    def base(self) -> str:
+        """The folder's full address. For a file, that of its folder."""
+        return self._base().toString().rstrip("/")
+
+    def depth(self) -> int:
+        """The number of names in the path of `base`."""
+        return self._base().depth()
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files at any depth, hidden ones included, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
@@ -40,3 +53,28 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._path_class(self._path, name)):
             raise FileExistsError(f"{self._path}/{name} was written by another job")
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A new folder to write to, which becomes the subfolder `name` if the block ends normally.
+
+        Only a folder that was published this way is replaced. It is kept under `_replaced`.
+        """
+        own = f"{name}-{uuid.uuid4().hex}"
+        if self.has(name) and not self.has(f"{name}/{_OWN_FOLDER}"):
+            raise FileExistsError(f"{self._path}/{name} was not published by this library, so is left alone")
+        yield f"{self._path}/_drafts/{own}"
+        self.publish_text(f"_drafts/{own}/{_OWN_FOLDER}", "")
+        if self.has(name):
+            self._move(name, f"_replaced/{own}")
+        self._move(f"_drafts/{own}", name)
+
+    def _move(self, name: str, new_name: str) -> None:
+        target = self._path_class(self._path, new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._path_class(self._path, name), target):
+            raise OSError(f"could not move {self._path}/{name} to {target}")
+
+    def _base(self):
+        path = self._fs.makeQualified(self._path)
+        return path.getParent() if self.is_file() else path

@@ -1,119 +1,159 @@
 """Text files as numbered lines.
 
 Spark reads a large file as many blocks in parallel. A line's number is its position in its block plus
-the lines of all earlier blocks, so only one count per block is shuffled, never the lines.
+the lines of all earlier blocks, so only a few numbers per block are shuffled and broadcast, never the lines.
 
 A file is known by its path below the folder that is read. One that is too large for a single writer
-may arrive as a folder `file_name=<name>` of parts, which count as one file in name order.
+may arrive as a folder `file_name=<name>` of parts, which count as one file in name order. The name is
+percent-encoded, and may be closed by an encoded slash in case it is empty or would be taken for hidden.
+
+Like Spark, this skips files whose names start with `_` or `.` or end in `._COPYING_`, which mark unfinished ones.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import broadcast_if_small
 from tastemill.operators.ordering import total_before
 from tastemill.session import checkpointed
+from tastemill.settings import BROADCAST_BLOCKS, GROUP_FILES
 from tastemill.sources.files import Folder
 
 # Adds typed columns to rows with `line_text`, keeping their order and their other columns.
 Parser = Callable[[DataFrame], DataFrame]
 
 _TABLE_BLOCK_BYTES = 8 * 1024 * 1024
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
-class TextFiles:
-    """The UTF-8 text files in a folder, or a single file."""
+@dataclass(frozen=True)
+class Scan:
+    """The parsed `lines`, and the `files` that they came from, with `file_name` and `n_lines`.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._location = location
+    A line has its `file_name` and `line_no`, its position in the file from 1. If numbered across files,
+    it also has `idx`, its position in all files in name order.
+    """
 
-    def lines(self, parse: Parser, across_files: bool = False, skip: DataFrame | None = None) -> DataFrame:
-        """The parsed lines with `file_name` and `line_no`, their position in the file from 1.
+    lines: DataFrame
+    files: DataFrame
 
-        With `across_files` they also get `idx`, their position in all files in name order.
-        Files whose `file_name` is in `skip` are not opened.
-        """
-        paths = [self._location] if skip is None else self._paths_except(skip)
-        text = self._spark.read.schema("value string").text(paths, recursiveFileLookup=True)
-        return self.numbered(parse(_located(text)), across_files)
 
-    def stream(self, batch_bytes: int | None = None) -> DataFrame:
-        """The lines of whole files as they arrive. Pass each micro-batch to `numbered`.
+class TextFiles:
+    """The UTF-8 text files in a folder, or a single file. `only` names some of them, by their paths below it."""
 
-        `batch_bytes` limits a micro-batch. Leave it unset if files arrive in parts, to keep those together.
-        """
-        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-        return _located(self._spark.readStream.options(**limit).text(self._location, recursiveFileLookup=True))
+    def __init__(self, spark: SparkSession, location: str, only: list[str] | None = None):
+        self._spark, self._location, self._only = spark, location, only
+        self._folder = Folder(spark, location)
 
-    def numbered(self, lines: DataFrame, across_files: bool = False) -> DataFrame:
-        """Add the numbers to lines that are still in the order in which they were scanned."""
+    def scan(self, parse: Parser, across_files: bool = False) -> Scan:
+        text = self._spark.read.schema("value string").text(self._paths(), recursiveFileLookup=True)
+        located = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+        parsed = parse(located.toDF("_path", "_start", "line_text"))
         # A second scan might cut the files differently, for instance after executors were lost.
-        lines = checkpointed(lines.withColumn("_position", F.monotonically_increasing_id()))
-        block = ["_path", "_block"]
-        blocks = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.min("_position").alias("_first"))
-        return _number(lines, blocks.withColumn("file_name", self._name_of("_path")), block, across_files)
+        lines = checkpointed(parsed.withColumn("_position", F.monotonically_increasing_id()))
+        blocks = lines.groupBy("_path", "_start").agg(F.count("*").alias("n_lines"), F.min("_position").alias("_first"))
+        name = _file_name(self._place_of("_path"))
+        lines, blocks = (rows.withColumn("file_name", name) for rows in (lines, blocks))
+        return _numbered(lines, blocks, ["_path", "_start"], across_files)
 
     def listing(self) -> DataFrame:
-        """Each physical file's `path`, `file_name`, `length` and `modificationTime`, unopened."""
-        files = self._spark.read.load(self._location, "binaryFile", recursiveFileLookup=True)
-        return files.withColumn("file_name", self._name_of("_metadata.file_path")).drop("content")
+        """Each physical file's `path`, `length` and `modificationTime`, with its `place` and `file_name`, unopened."""
+        return self._named(self._spark.read.load(self._paths(), "binaryFile", _LISTING, recursiveFileLookup=True))
 
-    def _paths_except(self, skip: DataFrame) -> list[str]:
-        """At most as many paths as Spark's own listing of the folder holds."""
-        wanted = self.listing().join(skip, "file_name", "left_anti").select("path")
-        return [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in wanted.collect()]
+    def arrivals(self, batch_bytes: int) -> DataFrame:
+        """The `listing` as a stream, about `batch_bytes` of files at a time."""
+        reader = self._spark.readStream.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+        return self._named(reader.load(self._location, "binaryFile", _LISTING))
 
-    def _name_of(self, uri: str) -> Column:
-        path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        relative = F.substr(path, F.lit(len(Folder(self._spark, self._location).base_path()) + 2))
-        parted = "^file_name=([^/]*)/"
-        escaped = F.replace(F.regexp_extract(relative, parted, 1), F.lit("+"), F.lit("%2B"))
-        return F.when(relative.rlike(parted), F.url_decode(escaped)).otherwise(relative)
+    def unseen(self, loaded: DataFrame, among: DataFrame | None = None) -> Iterator["TextFiles"]:
+        """The files whose `file_name` is not in `loaded`, in name order, in at least one group of bounded size.
+
+        `among` is a part of the listing. A file that has any part there is taken whole.
+        """
+        listed = (self.listing() if among is None else among).select("file_name", "place").distinct()
+        waiting, size = checkpointed(listed.join(loaded, "file_name", "left_anti")), GROUP_FILES.of(self._spark)
+        files = waiting.orderBy("file_name").take(size + 1)
+        while True:
+            yield TextFiles(self._spark, self._location, [file.place for file in files[:size]])
+            if len(files) <= size:
+                return
+            files = waiting.where(F.col("file_name") > files[size - 1].file_name).orderBy("file_name").take(size + 1)
+
+    def skipped(self) -> tuple[int, int]:
+        """How many files of the whole folder are hidden, unfinished or empty, and the bytes in them."""
+        listed = TextFiles(self._spark, self._location).listing().agg(F.count("*"), F.sum("length")).first()
+        return tuple(present - (read or 0) for present, read in zip(self._folder.usage(), listed))
+
+    def _paths(self) -> list[str]:
+        if self._only is None:
+            return [self._location]
+        base = self._folder.base()
+        return [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{base}/{place}") for place in self._only]
+
+    def _named(self, files: DataFrame) -> DataFrame:
+        placed = files.withColumn("place", self._place_of("_metadata.file_path")).drop("content")
+        return placed.withColumn("file_name", _file_name(F.col("place")))
+
+    def _place_of(self, uri: str) -> Column:
+        """The path below the folder of a file, or of the folder of its parts."""
+        above = f"^[^:/]+:(?://[^/]*)?+(?:/[^/]*){{{self._folder.depth()}}}/"
+        return _decoded(F.regexp_extract(uri, f"{above}(file_name=[^/]*/|.*)", 1))
 
 
 class LineTable:
-    """Files that were archived as rows of `file_name`, `byte_offset` and `line_text`."""
+    """Files that were archived as rows of `file_name`, `byte_offset` and `line_text`. Read like `TextFiles`."""
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
 
-    def lines(self, parse: Parser, across_files: bool = False, skip: DataFrame | None = None) -> DataFrame:
-        """As `TextFiles.lines`. The rows are in no order, so each block is sorted first."""
-        rows = self._rows
-        if skip is not None:
-            rows = rows.join(skip, "file_name", "left_anti")
-        rows = rows.withColumn("_block", F.expr(f"byte_offset div {_TABLE_BLOCK_BYTES}"))
-        block = ["file_name", "_block"]
+    def scan(self, parse: Parser, across_files: bool = False) -> Scan:
+        """The rows are in no order, so each block is sorted first."""
+        rows = self._rows.withColumn("_start", F.expr(f"byte_offset div {_TABLE_BLOCK_BYTES}"))
+        block = ["file_name", "_start"]
         blocks = rows.groupBy(block).agg(F.count("*").alias("n_lines"), F.lit(1).alias("_first"))
         position = F.row_number().over(Window.partitionBy(block).orderBy("byte_offset"))
         lines = parse(rows).withColumn("_position", position).drop("byte_offset")
-        return _number(lines, blocks, block, across_files)
+        return _numbered(lines, blocks, block, across_files)
+
+    def unseen(self, loaded: DataFrame) -> Iterator["LineTable"]:
+        yield LineTable(self._rows.join(loaded, "file_name", "left_anti"))
+
+    def skipped(self) -> tuple[int, int]:
+        return 0, 0
 
 
 LineSource = TextFiles | LineTable
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("value").alias("line_text"),
-    )
+def _decoded(escaped: Column) -> Column:
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _file_name(place: Column) -> Column:
+    return F.when(place.endswith("/"), _decoded(F.regexp_extract(place, "(?s)=(.*?)(%2F)?/", 1))).otherwise(place)
 
 
-def _number(lines: DataFrame, blocks: DataFrame, block: list[str], across_files: bool) -> DataFrame:
+def _numbered(lines: DataFrame, blocks: DataFrame, block: list[str], across_files: bool) -> Scan:
     """Shift each line's `_position` by what its block needs to follow on from the earlier blocks."""
     in_file = Window.partitionBy("file_name").orderBy(block).rowsBetween(Window.unboundedPreceding, 0)
     before = {"line_no": F.sum("n_lines").over(in_file) - F.col("n_lines")}
     if across_files:
         blocks = total_before(blocks, ["file_name", *block], "n_lines", "_before")
         before["idx"] = F.col("_before")
-    shifts = blocks.withColumns({name: n + 1 - F.col("_first") for name, n in before.items()})
-    shifted = lines.join(broadcast_if_small(checkpointed(shifts.drop("n_lines", "_first", "_before"))), block)
-    numbers = {name: F.col(name) + F.col("_position") for name in before}
-    return shifted.withColumns(numbers).drop("_path", "_block", "_position")
+    blocks = checkpointed(blocks.withColumns({name: n + 1 - F.col("_first") for name, n in before.items()}))
+
+    # Known by a hash, which is checked to be unique, a block takes three numbers whatever its path.
+    number = F.xxhash64(*block)
+    n_blocks, n_numbers = blocks.agg(F.count("*"), F.count_distinct(number)).first()
+    if n_numbers == n_blocks <= BROADCAST_BLOCKS.of(lines.sparkSession):
+        shifts = F.broadcast(blocks.select(number.alias("_block"), *before))
+        shifted = lines.withColumn("_block", number).join(shifts, "_block")
+    else:
+        shifted = lines.join(blocks.select(*block, *before), block)
+    own = lines.drop("file_name", "_path", "_start", "_position").columns
+    numbers = [(F.col(name) + F.col("_position")).alias(name) for name in before]
+    files = blocks.groupBy("file_name").agg(F.sum("n_lines").alias("n_lines"))
+    return Scan(shifted.select("file_name", *own, *numbers), files)

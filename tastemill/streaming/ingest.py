@@ -7,9 +7,11 @@ from pyspark.sql.types import StructType
 
 from tastemill.functions.ratings import is_complete, newest
 from tastemill.operators.documents import apply_patches, fold_changes
-from tastemill.operators.parsing import good_lines, malformed_lines, parse_ratings
+from tastemill.operators.parsing import good_lines, parse_ratings
+from tastemill.plans.loading import LOADED_FILES, quarantine, report_skipped
 from tastemill.schemas import LINES, RATING_FIELDS, RATINGS
 from tastemill.sources.store import Commit, Store
+from tastemill.sources.tables import BATCH_BYTES
 from tastemill.sources.text import TextFiles
 from tastemill.streaming.runner import each_event_once, start
 
@@ -19,15 +21,23 @@ LATE_AFTER = 3600
 FILE_RATINGS = StructType([LINES["file_name"], *(RATINGS[name] for name in RATING_FIELDS)])
 
 
-def import_lines(files: TextFiles, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append the good lines of arriving files to `file_ratings`, numbered within their own file."""
+def import_lines(
+    files: TextFiles, store: Store, every: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
+    """Append the good lines of arriving files to `file_ratings`, numbered within their own file.
 
-    def write(lines: DataFrame, commit: Commit) -> None:
-        good = good_lines(lines).withColumnRenamed("line_no", "idx")
-        commit.append("file_ratings", good, FILE_RATINGS)
-        commit.append("rejected_rating_lines", malformed_lines(lines))
+    A micro-batch takes about `batch_bytes` of files. One that came in parts is read whole with the first of
+    them, and `streamed_files` keeps it from being read again with the others.
+    """
+
+    def write(arrived: DataFrame, commit: Commit) -> None:
+        for group in files.unseen(store.read("streamed_files", LOADED_FILES), among=arrived):
+            scan = group.scan(parse_ratings)
+            commit.append("file_ratings", good_lines(scan.lines).withColumnRenamed("line_no", "idx"), FILE_RATINGS)
+            commit.append("streamed_files", quarantine(commit, scan))
 
-    return start("import_lines", parse_ratings(files.stream()), store, write, every, compute=files.numbered)
+    report_skipped(files)
+    return start("import_lines", files.arrivals(batch_bytes), store, write, every)
 
 
 def store_feed(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -8,9 +8,10 @@ from tastemill.operators.parsing import parse_items, parse_ratings
 from tastemill.plans import loading, tables
 from tastemill.queries.common import table
 from tastemill.schemas import GENRES, USER_LISTS
+from tastemill.settings import BROADCAST_BLOCKS, GROUP_FILES
 from tastemill.sources.store import Store
 from tastemill.sources.text import LineTable, TextFiles
-from tests.support import Stopped, configured, rows, stopping_at_commit
+from tests.support import Stopped, configured, physical_plan, rows, stopping_at_commit
 
 FLAGS = "|1" + "|0" * (len(GENRES) - 1)
 
@@ -68,10 +69,38 @@ def test_lines_are_numbered_across_blocks_and_files(spark, inbox, files, store):
     assert ("a.txt.gz", 44, "too_few_tokens", "bad") in rows(store.read("rejected_rating_lines"))
 
 
+@pytest.mark.parametrize("too_many", [False, True])
+def test_lines_are_not_shuffled_unless_there_are_too_many_blocks(spark, inbox, files, scaled_out, too_many):
+    (inbox / "a.txt").write_text("".join(f"1 2 3 {number}\n" for number in range(1, 2001)))
+    limits = {"spark.sql.files.maxPartitionBytes": "300"} | ({BROADCAST_BLOCKS.key: "50"} if too_many else {})
+    with configured(spark, limits):
+        lines = files.scan(parse_ratings, across_files=True).lines
+    assert ("Exchange hashpartitioning" in physical_plan(lines)) == too_many
+    assert rows(lines, "idx", "line_no", "ts") == [(number,) * 3 for number in range(1, 2001)]
+
+
+def test_hidden_and_unfinished_files_are_reported(inbox, files, store, capsys):
+    for name in ("a.txt", "_late.txt", "b._COPYING_"):
+        (inbox / name).write_text("1 2 3 4\n")
+    assert loading.import_ratings(files, store).count() == 1
+    assert "Skipped 2 hidden, unfinished or empty files with 16 bytes" in capsys.readouterr().out
+
+
+def test_many_new_files_are_appended_in_groups_that_each_commit(spark, inbox, files, store):
+    for number in range(1, 6):
+        (inbox / f"{number}.txt").write_text(f"1 2 3 {number}\n")
+    with configured(spark, {GROUP_FILES.key: "2"}):
+        with pytest.raises(Stopped), stopping_at_commit(2):
+            loading.append_ratings(files, store)
+        assert store.read("ratings").count() == 2
+        assert rows(loading.append_ratings(files, store), "idx", "ts") == [(number, number) for number in range(1, 6)]
+    assert store.version == 3
+
+
 def test_archived_lines_are_numbered_across_blocks(spark):
     lines = [(name, offset, "") for name in "ba" for offset in (2**40, 0, 2**30, 7)]
     source = LineTable(spark.createDataFrame(lines, "file_name string, byte_offset long, line_text string"))
-    numbered = source.lines(lambda df: df.selectExpr("*", "byte_offset AS at"), across_files=True)
+    numbered = source.scan(lambda df: df.selectExpr("*", "byte_offset AS at"), across_files=True).lines
     expected = [(name, offset, n % 4 + 1, n + 1) for n, (name, offset, _) in enumerate(sorted(lines))]
     assert rows(numbered, "file_name", "at", "line_no", "idx") == expected
 

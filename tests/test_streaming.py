@@ -113,6 +113,28 @@ def test_arriving_files_are_imported_once(spark, inbox, store):
     assert rows(store.read("rejected_rating_lines"), "line_no") == [(2,)] * 3
 
 
+def test_a_backlog_is_worked_off_in_batches_that_keep_files_whole(spark, inbox, store):
+    (inbox / "file_name=big").mkdir()
+    for name, number in {"file_name=big/2": 2, "small": 1, "file_name=big/1": 1}.items():
+        (inbox / name).write_text(f"1 1 1 {number}\n")
+    ingest.import_lines(TextFiles(spark, str(inbox)), store, batch_bytes=10).awaitTermination()
+    assert store.version == 3
+    assert rows(store.read("file_ratings"), "file_name", "idx", "ts") == [("big", 1, 1), ("big", 2, 2), ("small", 1, 1)]
+
+
+def test_refits_recur_and_one_that_is_no_better_is_rejected(spark, streamed, odd, odd_dir, store):
+    saved = saved_model(spark, odd_dir)
+    three_stars = FactorModel(*(side.withColumn("features", F.lit([0.5] * 12)) for side in (saved.users, saved.items)))
+    with store.commit() as commit:
+        models.save_model(commit, three_stars, None)
+    useless = AlsParams(iterations=1, reg=1e6)
+    serving = streamed(learning.retrain, table(spark, odd_dir, "ratings"), growth=0.01, params=useless)
+
+    verdicts = rows(serving.read("promotions"), "promoted")
+    assert verdicts == [(False,)] * 3
+    assert serving.mark(models.PARAMS) is None and rows(serving.read("user_factors")) == rows(three_stars.users)
+
+
 def test_refits_are_due_as_events_pile_up_and_replace_a_worse_model(spark, streamed, odd, odd_dir, store):
     saved = saved_model(spark, odd_dir)
     with store.commit() as commit:
