@@ -50,6 +50,7 @@ def _table(name: str, read: Callable = scan_table) -> Operand:
 FILES = Operand("files", "text file, or folder of them", TextFiles)
 STORE = Operand("store", "folder that the job publishes its tables to", Store)
 MODEL = Operand("model", "store that holds the model", lambda spark, root: models.load_model(Store(spark, root)))
+TARGET = Operand("target", "folder that gets one subfolder per table or type, for other programs to read")
 LOCATION = Operand("location", "Parquet file or folder")
 ROWS = Operand("rows", "Parquet file or folder, or <store>/<table>", scan_table)
 TABLE = Operand("table", "name of a table in the store")
@@ -84,7 +85,9 @@ K = Options({"k": {"type": int, "help": "items per list"}})
 FAIL_FAST = Options({"fail_fast": {"action": "store_true", "help": "fail on the first malformed line"}})
 FOLDS = Options({"folds": {"type": int, "help": "number of folds"}})
 SWEEPS = Options({"sweeps": {"type": int, "help": "number of sweeps"}})
+NAMES = Options({"tables": {"nargs": "+", "help": "only these tables"}})
 VERB = Options({"verb": {"help": "apply only the requests with this verb"}})
+BATCH_BYTES = Options({"batch_bytes": {"type": int, "help": "bytes of files to take at a time"}})
 EVERY = Options({"every": {"help": "keep running, with a trigger interval such as '1 minute'"}})
 
 COMMANDS: dict[str, tuple] = {
@@ -100,11 +103,13 @@ COMMANDS: dict[str, tuple] = {
     "bulk-write": (tables.bulk_write, ROWS, STORE, DOCUMENT_TABLE),
     "adopt": (tables.adopt, LOCATION, STORE, INPUT_TABLE),
     "compact": (tables.compact, STORE, TABLE),
+    "list-folders": (tables.list_folders, STORE, NAMES),
+    "publish": (tables.publish, STORE, TARGET, NAMES),
     "insert": (documents.insert, REQUESTS, STORE),
     "delete": (documents.delete, REQUESTS, STORE),
     "upsert": (documents.upsert, REQUESTS, STORE),
     "replay": (documents.apply_log, REQUESTS, STORE, VERB),
-    "export-json": (exchange.export_json, ROWS, DOC_TYPE, STORE),
+    "export-json": (exchange.export_json, ROWS, DOC_TYPE, TARGET),
     "import-json": (exchange.import_json, _table("json_docs"), DOC_TYPE, STORE),
     "summary": (reports.summarize, RATINGS),
     "add-audiences": (reports.add_to_audiences, RATINGS, MOVIES, Operand("origin", "label of these ratings"), STORE),
@@ -121,7 +126,7 @@ COMMANDS: dict[str, tuple] = {
     "recommend": (recommender.train_and_recommend, RATINGS, STORE, GRID, K),
     "recommend-from-files": (recommender.recommend_from_files, FILES, STORE, GRID, K),
     "publish-lists": (recommender.publish_lists, MODEL, STORE, K),
-    "stream-files": (ingest.import_lines, FILES, STORE, EVERY),
+    "stream-files": (ingest.import_lines, FILES, STORE, EVERY, BATCH_BYTES),
     "stream-feed": (ingest.store_feed, LIVE_FEED, STORE, EVERY),
     "stream-current": (ingest.current_ratings, LIVE_FEED, STORE, EVERY),
     "stream-upserts": (ingest.upsert_documents, _table("doc_requests", stream_table), STORE, EVERY),
@@ -174,7 +179,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             result.write.parquet(args.output)
             result = spark.read.schema(result.schema).parquet(args.output)
         # A result that goes neither to a store nor to a folder is at least shown.
-        if args.show or not (args.output or STORE.name in args):
+        if args.show or not (args.output or STORE.name in args or TARGET.name in args):
             result.show(args.show or 20, truncate=False)
 
 
@@ -182,7 +187,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         run(session_builder(f"tastemill {args.command}").getOrCreate(), args)
-    except (AnalysisException, MissingTable) as error:
+    except (AnalysisException, MissingTable, FileExistsError) as error:
         raise SystemExit(f"tastemill {args.command}: {error}") from error
 
 

@@ -1,13 +1,54 @@
 """Typed access to untrusted JSON. Bodies are parsed to VARIANT, which keeps `3`, `3.0` and `"3"` apart."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import to_integer
 
+# Spark's parser refuses very long numbers, names and strings and very deep nesting. No shorter body has any.
+_PARSER_LIMIT = 1000
+
 
 def json_members(body: Column) -> Column:
-    """The top-level members of `body` as a map, or null unless it is exactly one valid JSON object."""
+    """The top-level members of `body` as a map, or null unless it is exactly one valid JSON object.
+
+    Only long bodies that Spark's parser refuses are sent to Python's, which allows about 10,000 levels.
+    """
+
+    @F.arrow_udf("map<string, string>")
+    def outlined(bodies: pa.Array) -> pa.Array:
+        return pa.array([text and _outline(text) for text in bodies.to_pylist()], pa.map_(pa.string(), pa.string()))
+
+    refused = F.when((F.octet_length(body) > _PARSER_LIMIT) & _parsed_members(body).isNull(), body)
+    second_try = F.transform_values(outlined(refused), lambda _, text: F.try_parse_json(text))
+    return F.coalesce(_parsed_members(body), second_try)
+
+
+def _outline(body: str) -> list[tuple[bytes, str]] | None:
+    """An object's members as JSON within the limits. A value that no decoder can use keeps only its kind."""
+
+    def shallow(value, nested: bool = False):
+        if isinstance(value, list):
+            return [] if nested else [shallow(entry, nested=True) for entry in value]
+        return {} if isinstance(value, dict) else value
+
+    def integer(digits: str) -> int | float:
+        return int(digits) if len(digits) <= 20 else 0.5
+
+    try:
+        # `int` refuses NaN and Infinity, which are not JSON.
+        members = json.loads(body, parse_int=integer, parse_float=lambda _: 0.5, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(members, dict):
+        return None
+    return [(name.encode(errors="replace"), json.dumps(shallow(value))) for name, value in members.items()]
+
+
+def _parsed_members(body: Column) -> Column:
     # The parser stops after the first value and so accepts `{} junk`. Parsing `[body, hash of body]`
     # and finding the hash in second place proves that nothing followed the object.
     seal = F.xxhash64(body)

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from tastemill.operators.codecs import decode_items, decode_ratings, decode_users, from_documents, to_document
 from tastemill.schemas import DOCUMENT_TABLES
 from tastemill.session import checkpointed
+from tastemill.sources.files import Folder
 from tastemill.sources.store import Store
 
 DECODERS = {"Rating": decode_ratings, "Item": decode_items, "User": decode_users}
 
 
-def export_json(rows: DataFrame, doc_type: str, store: Store) -> DataFrame:
-    """Publish the rows as UTF-8 JSON lines under the name of their type, in place of any earlier export.
+def export_json(rows: DataFrame, doc_type: str, target: str) -> DataFrame:
+    """Write the rows as UTF-8 JSON lines to the folder `<target>/<doc_type>`, in place of any earlier export.
 
     Ratings and users are written as `{"_id": ..., "_source": document}`; items have no document id and
     are written bare. Returns the rows with `doc_json`.
     """
-    line = to_document(doc_type, _has_id(doc_type))
-    with store.commit() as commit:
-        commit.replace(doc_type, rows.select(line.alias("value")), fmt="text")
+    with Folder(rows.sparkSession, target).replacing(doc_type) as folder:
+        rows.select(to_document(doc_type, _has_id(doc_type))).write.text(folder)
     return rows.withColumn("doc_json", to_document(doc_type))
 
 

@@ -1,10 +1,13 @@
-"""Jobs on whole tables of a store: declaring, filling, adopting and compacting them."""
+"""Jobs on whole tables of a store: declaring, filling, adopting, compacting and publishing them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import fresh_id
-from tastemill.schemas import RATINGS, TABLES, USER_LISTS
+from tastemill.schemas import RATINGS, TABLES, USER_LISTS, conform
+from tastemill.sources.files import Folder
 from tastemill.sources.store import Store
 
 
@@ -37,4 +40,22 @@ def adopt(location: str, store: Store, table: str) -> None:
 def compact(store: Store, table: str) -> None:
     """Rewrite a table that many appends or upserts have left in small parts."""
     with store.commit() as commit:
-        commit.replace(table, store.read(table).hint("rebalance"), store.schema(table), store.format(table))
+        commit.replace(table, store.read(table).hint("rebalance"), store.schema(table))
+
+
+def list_folders(store: Store, tables: Sequence[str] = ()) -> DataFrame:
+    """Print the folders that now make up the named tables, or all. A retention policy may expire any other part."""
+    listed = [(name, role, folder) for name in tables or store.names() for folder, role in store.folders(name)]
+    for line in listed:
+        print(*line, sep="\t")
+    return store.spark.createDataFrame(listed, "table string, role string, folder string")
+
+
+def publish(store: Store, target: str, tables: Sequence[str] = ()) -> None:
+    """Copy the named tables, or all, to plain Parquet folders `<target>/<table>`, in place of earlier copies.
+
+    Any program can read those, knowing nothing of the store.
+    """
+    for name in tables or store.names():
+        with Folder(store.spark, target).replacing(name) as folder:
+            conform(store.read(name), store.schema(name)).write.parquet(folder)

@@ -7,6 +7,7 @@ from tastemill.operators import codecs
 from tastemill.plans.exchange import export_json, import_json
 from tastemill.queries.common import empty_store, table
 from tastemill.schemas import GENRES
+from tastemill.session import scratch_folder
 
 _OBJECTS_CTE = """objects AS (
     SELECT doc_id, doc_type, CASE WHEN json_valid(doc_json) THEN
@@ -24,7 +25,8 @@ def _member(name: str) -> str:
 
 def ratings_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored rating as the JSON document that is exported."""
-    return export_json(table(spark, data_dir, "ratings"), "Rating", empty_store(spark)).select("doc_id", "doc_json")
+    documents = export_json(table(spark, data_dir, "ratings"), "Rating", scratch_folder(spark, "export"))
+    return documents.select("doc_id", "doc_json")
 
 
 RATINGS_TO_JSON_SQL = """
@@ -35,7 +37,7 @@ FROM ratings"""
 
 def items_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog title as the JSON document that is exported, with its length in UTF-8."""
-    documents = export_json(table(spark, data_dir, "movies"), "Item", empty_store(spark))
+    documents = export_json(table(spark, data_dir, "movies"), "Item", scratch_folder(spark, "export"))
     return documents.select("itemid", "doc_json", F.octet_length("doc_json").alias("n_bytes"))
 
 
@@ -48,7 +50,8 @@ FROM movies"""
 
 def users_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored user list as the JSON document that is exported."""
-    return export_json(table(spark, data_dir, "user_lists"), "User", empty_store(spark)).select("doc_id", "doc_json")
+    documents = export_json(table(spark, data_dir, "user_lists"), "User", scratch_folder(spark, "export"))
+    return documents.select("doc_id", "doc_json")
 
 
 USERS_TO_JSON_SQL = """

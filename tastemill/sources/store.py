@@ -60,18 +60,19 @@ class Store:
         """The table's declared schema, which unlike that of its rows says what must not be null."""
         return StructType.fromJson(self._table(name)["schema"])
 
-    def format(self, name: str) -> str:
-        return self._table(name)["format"]
+    def folders(self, name: str) -> list[tuple[str, str]]:
+        """Where the table's rows lie, oldest first: in `parts`, or in `changes`, which replace rows by key."""
+        table = self._table(name)
+        adopted = [(table["adopted"], "parts")] if table["adopted"] else []
+        return adopted + [(f"{self.root}/{part}", role) for role in ("parts", "changes") for part in table[role]]
+
+    def names(self) -> list[str]:
+        return list(self._state["tables"])
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A value that a job recorded with its output, such as how far it got."""
         return self._state["marks"].get(name, default)
 
-    def live_parts(self) -> list[str]:
-        """The subfolders that the current tables use. A retention policy may expire all others."""
-        tables = self._state["tables"].values()
-        return [f"{self.root}/{part}" for table in tables for part in table["parts"] + table["changes"]]
-
     @contextmanager
     def commit(self, recreate: bool = False) -> Iterator["Commit"]:
         """Publish everything written in the block, if it ends normally.
@@ -97,7 +98,7 @@ class Store:
 
     def _scan(self, table: dict, parts: list[str], adopted: str | None = None) -> DataFrame:
         paths = [f"{self.root}/{part}" for part in parts] + ([adopted] if adopted else [])
-        return self.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]))
+        return self.spark.read.load(paths, "parquet", StructType.fromJson(table["schema"]))
 
     def _newest_changes(self, table: dict) -> DataFrame:
         parts = [self._scan(table, [part]) for part in table["changes"]]
@@ -119,23 +120,18 @@ class Commit:
         self._tables = state["tables"]
         self._marks = state["marks"]
 
-    def create(self, name: str, schema: StructType, adopt: str | None = None, fmt: str = "parquet") -> None:
+    def create(self, name: str, schema: StructType, adopt: str | None = None) -> None:
         """Start the table afresh: empty, or with the files at `adopt`, which are read in place."""
-        self._tables[name] = _new_table(schema, adopt, fmt)
+        self._tables[name] = _new_table(schema, adopt)
 
     def copy(self, name: str, new_name: str) -> None:
         """Keep the table's present rows under a second name. No data is written."""
         self._tables[new_name] = copy.deepcopy(self._tables[name])
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        schema: StructType | None = None,
-        fmt: str = "parquet",
-        partition_by: str | None = None,
+        self, name: str, rows: DataFrame, schema: StructType | None = None, partition_by: str | None = None
     ) -> DataFrame:
-        self.create(name, schema or rows.schema.toNullable(), fmt=fmt)
+        self.create(name, schema or rows.schema.toNullable())
         return self._write(name, conform(rows, schema) if schema else rows, "parts", partition_by)
 
     def append(self, name: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
@@ -174,13 +170,13 @@ class Commit:
     def _write(self, name: str, rows: DataFrame, section: str, partition_by: str | None = None) -> DataFrame:
         table = self._tables[name]
         part = f"{name}/{self._store.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self._store.root}/{part}", table["format"], partitionBy=partition_by)
+        rows.write.parquet(f"{self._store.root}/{part}", partitionBy=partition_by)
         table[section].append(part)
         return self._store._scan(table, [part])
 
 
-def _new_table(schema: StructType, adopt: str | None = None, fmt: str = "parquet") -> dict:
-    return {"schema": schema.jsonValue(), "format": fmt, "adopted": adopt, "parts": [], "key": [], "changes": []}
+def _new_table(schema: StructType, adopt: str | None = None) -> dict:
+    return {"schema": schema.jsonValue(), "adopted": adopt, "parts": [], "key": [], "changes": []}
 
 
 def _blank() -> dict:

@@ -45,3 +45,16 @@ def test_a_query_is_shown_or_written(spark, command, odd_dir, tmp_path):
     assert "n_users" in command("query", "rating_summary", odd_dir)
     assert command("query", "item_popularity", odd_dir, "--output", tmp_path / "top") == ""
     assert spark.read.parquet(str(tmp_path / "top")).count() == 50
+
+
+def test_a_tables_current_folders_are_listed_and_it_is_published_at_a_fixed_address(spark, command, tmp_path):
+    path, root, target = tmp_path / "ratings.txt", tmp_path / "store", tmp_path / "published"
+    for stars in (3, 5):
+        path.write_text(f"1 2 {stars} 4\n")
+        command("import-ratings", path, root)
+        command("publish", root, target)
+    name, role, folder = command("list-folders", root, "--tables", "ratings").strip().split("\t")
+    assert (name, role) == ("ratings", "parts")
+    for address in (folder, str(target / "ratings")):
+        assert rows(spark.read.parquet(address), "rating") == [(5,)]
+    assert spark.read.parquet(str(target / "user_lists")).columns == ["doc_id", "userid", "itemids", "written_at"]

@@ -6,23 +6,34 @@ import pytest
 
 from tastemill.operators.codecs import decode_ratings
 from tastemill.plans.exchange import export_json, import_json, read_export
+from tastemill.queries.catalog import QUERIES
 from tastemill.queries.common import table
 from tastemill.schemas import JSON_DOCS
-from tests.support import rows
+from tests.support import Stopped, rows, stopping_at_commit, write_tables
 
 
 @pytest.mark.parametrize("doc_type, name", [("Rating", "ratings"), ("Item", "movies"), ("User", "user_lists")])
-def test_an_export_reads_back_unchanged_also_after_a_rerun(spark, odd_dir, store, doc_type, name):
+def test_a_plain_reader_finds_the_last_complete_export_once(spark, odd_dir, tmp_path, doc_type, name):
     original = table(spark, odd_dir, name)
-    for _ in range(2):
-        export_json(original, doc_type, store)
-    restored = read_export(store.read(doc_type), doc_type)
+    export_json(original.limit(5), doc_type, str(tmp_path))
+    export_json(original, doc_type, str(tmp_path))
+    with pytest.raises(Stopped), stopping_at_commit():
+        export_json(original.limit(1), doc_type, str(tmp_path))
+    restored = read_export(spark.read.text(str(tmp_path / doc_type)), doc_type)
     assert rows(restored) == rows(original, *restored.columns)
 
 
-def test_exported_files_are_utf8_json_lines(spark, odd, odd_dir, store, tmp_path):
-    export_json(table(spark, odd_dir, "movies"), "Item", store)
-    lines = [line for path in tmp_path.glob("store/Item/*/part-*") for line in path.read_bytes().splitlines()]
+def test_an_export_leaves_somebody_elses_folder_alone(spark, odd_dir, tmp_path):
+    (tmp_path / "Item").mkdir()
+    (tmp_path / "Item" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_json(table(spark, odd_dir, "movies"), "Item", str(tmp_path))
+    assert [path.name for path in tmp_path.rglob("*")] == ["Item", "notes.txt"]
+
+
+def test_exported_files_are_utf8_json_lines(spark, odd, odd_dir, tmp_path):
+    export_json(table(spark, odd_dir, "movies"), "Item", str(tmp_path))
+    lines = [line for path in tmp_path.glob("Item/part-*") for line in path.read_bytes().splitlines()]
     titles = {document["itemid"]: document["name"] for document in map(json.loads, lines)}
     assert titles == {movie["itemid"]: movie["title"] for movie in odd["movies"]}
 
@@ -32,7 +43,35 @@ def test_a_damaged_export_fails(spark):
         read_export(spark.createDataFrame([('{"itemid": 1',)], "value string"), "Item").collect()
 
 
-def test_only_strict_json_objects_and_integers_are_accepted(spark):
+# Valid members that exceed the limits of Spark's parser.
+EXTREME = {
+    "number": f'"x": {"9" * 5000},',
+    "array": f'"x": {"[" * 1100}{"]" * 1100},',
+    "null": f'"{"x" * 60_000}": null,',
+}
+
+
+def test_documents_with_extreme_members_are_decoded_searched_and_counted(spark, tmp_path):
+    members = {
+        "Item": '"itemid": 7, "name": "É\\n", "comedy": true',
+        "User": '"userid": 1, "itemids": [3, "4", 5.0, [6]]',
+    }
+    documents = [
+        {"doc_id": kind, "doc_type": doc_type, "doc_version": 1, "doc_json": f"{{{extra}{own}}}"}
+        for doc_type, own in members.items()
+        for kind, extra in EXTREME.items()
+    ]
+    folder, kinds = write_tables(tmp_path, json_docs=documents), sorted(EXTREME)
+    assert rows(QUERIES["json_to_items"](spark, folder)) == [(kind, 7, "É\n", None, ["comedy"]) for kind in kinds]
+    assert rows(QUERIES["json_to_users"](spark, folder)) == [(kind, 1, "array", [3, 4]) for kind in kinds]
+    assert rows(QUERIES["search_docs_raw"](spark, folder), "doc_id") == [(kind,) for kind in kinds]
+    assert rows(QUERIES["search_first_raw"](spark, folder), "doc_id") == [("array",)]
+    drift = QUERIES["mapping_drift"](spark, folder).where("doc_type = 'User' AND field_name LIKE 'x%'")
+    assert rows(drift.selectExpr("length(field_name)", "json_kind")) == [(1, "array"), (1, "number"), (60_000, "null")]
+
+
+@pytest.mark.parametrize("extra", ["", *EXTREME.values()], ids=["plain", *EXTREME])
+def test_only_strict_json_objects_and_integers_are_accepted(spark, extra):
     verdicts = {
         ' {"rating": -0} ': ("ok", 0),
         '{"rating": "+04"}': ("ok", 4),
@@ -51,8 +90,10 @@ def test_only_strict_json_objects_and_integers_are_accepted(spark):
         '{"rating": 4}]': ("malformed", None),
         '[{"rating": 4}]': ("malformed", None),
         "null": ("malformed", None),
+        f'{{"rating": {"9" * 1200}}}': ("bad_field", None),
     }
-    decoded = decode_ratings(spark.createDataFrame([(body, "Rating", 1, body) for body in verdicts], JSON_DOCS))
+    documents = [(body, "Rating", 1, body.replace("{", "{" + extra, 1)) for body in verdicts]
+    decoded = decode_ratings(spark.createDataFrame(documents, JSON_DOCS))
     assert {body: tuple(verdict) for body, *verdict in rows(decoded, "doc_id", "status", "rating")} == verdicts
 
 

@@ -11,7 +11,7 @@ from tests.support import Stopped, rows, stopping_at_commit
 
 def test_each_set_gets_its_own_folder_and_the_rest_is_quarantined(spark, odd, odd_dir, store):
     models.write_splits(table(spark, odd_dir, "ratings"), store)
-    [folder] = [part for part in store.live_parts() if "/splits/" in part]
+    [(folder, _)] = store.folders("splits")
     for name in ("train", "validation", "test"):
         expected = sorted((row["doc_id"],) for row in brute_force.split(odd["ratings"], name))
         assert rows(spark.read.parquet(f"{folder}/split_name={name}"), "doc_id") == expected

@@ -33,7 +33,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, store):
         commit.replace("numbers", store.read("numbers").select((F.col("id") + 10).alias("id")))
     assert rows(earlier) == [(0,), (1,)]
     assert rows(store.read("numbers")) == [(10,), (11,)]
-    assert len(store.live_parts()) == 1
+    assert len(store.folders("numbers")) == 1
 
 
 def test_the_second_of_two_writers_fails(store):
@@ -64,7 +64,7 @@ def test_upserts_survive_merging_and_compaction(spark, store, monkeypatch):
 
     tables.compact(store, "pairs")
     assert rows(reopened(store).read("pairs")) == sorted(expected.items())
-    assert len(store.live_parts()) == 1
+    assert len(store.folders("pairs")) == 1
 
 
 def test_recreating_drops_old_tables_and_declares_types(spark, store):
