@@ -104,10 +104,9 @@ def apply_patches(documents: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def upsert(documents: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The whole table after the upserts, and per request with an id `created` or `updated`."""
+    """The documents that the upserts change or create, and per request `created`, `updated` or `invalid`."""
     patched = checkpointed(apply_patches(documents, fold_changes(requests, field_names(documents))))
-    table = without(documents, patched).unionByName(patched.drop("created_by"))
-
     creators = patched.select(F.col("created_by").alias("seq"), F.lit("created").alias("status")).dropna()
-    outcomes = requests.select("seq", "doc_id").dropna().join(creators, "seq", "left")
-    return table, outcomes.fillna({"status": "updated"})
+    status = F.when(F.col("doc_id").isNull(), "invalid").otherwise(F.coalesce("status", F.lit("updated")))
+    outcomes = requests.select("seq", "doc_id").join(creators, "seq", "left").withColumn("status", status)
+    return patched.drop("created_by"), outcomes

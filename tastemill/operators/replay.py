@@ -1,17 +1,16 @@
 """Replaying a mixed request log, in which each request sees the effect of all earlier ones.
 
-Whether a versioned update succeeds depends on which earlier ones did, and no window function can
-say that. So versions are stepped through in Python, on rows that Spark has sorted, while field values
-are filled forward by Spark. A hot document's requests are cut into segments: every segment is first
-summarized as "the version it leaves, given the version it finds", the summaries are chained, and
-then all segments replay at once from their known starting versions.
-"""
+Whether a document is present, its version and its fields are all window functions of its requests. The one
+exception is whether a versioned update succeeds, which depends on which earlier ones did. That is settled
+first, by a fold over those requests alone, and the successful ones then count as plain updates.
 
-from collections.abc import Iterator
+A hot document's requests are cut into segments. Each is summarized as if it were a single request, the
+summaries are replayed, and then all segments replay at once from the states that they find.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tastemill.functions.batches import Batches
@@ -22,42 +21,41 @@ from tastemill.session import checkpointed
 VERBS = ["get", "insert", "update", "upsert", "update_versioned", "delete"]
 WRITES = ["created", "updated", "deleted"]
 
-# Not a request: puts the document at `expected_version` before the requests of a segment.
+# Not a request: puts the document in place, at the version in `creates`, before the requests of a segment.
 _OPEN = "open"
 
-_SUMMARY = (
-    "doc_id string, segment int, from_absent bigint, resets boolean, bumps bigint, "
-    "starts array<bigint>, landings array<bigint>"
-)
+# A fold copies its list whenever it appends to it, so it keeps the list in runs of this length.
+_RUN = 256
 
 
-def replay(documents: DataFrame, requests: DataFrame) -> DataFrame:
+def replay(documents: DataFrame, requests: DataFrame, without_id: str = "invalid") -> DataFrame:
     """Per request: `seq`, `doc_id`, `status`, and the document's version and fields right after it.
 
     An insert without an id uses `new:<seq>`, so that later requests and reruns can name it. Other
-    requests without an id, and unknown verbs, are `invalid`.
+    requests without an id get the status `without_id`, and unknown verbs are `invalid`.
     """
-    fields = field_names(documents)
-    assigned_id = F.when(F.col("verb") == "insert", F.concat(F.lit("new:"), F.col("seq").cast("string")))
+    fields, verb = field_names(documents), F.col("verb")
+    assigned_id = F.when(verb == "insert", F.concat(F.lit("new:"), F.col("seq").cast("string")))
     requests = with_all_fields(requests, documents).withColumn("doc_id", F.coalesce("doc_id", assigned_id))
-    is_valid = F.col("doc_id").isNotNull() & F.col("verb").isin(VERBS)
-    valid = requests.where(is_valid).select("doc_id", "seq", "verb", "expected_version", *fields)
+    is_valid = F.col("doc_id").isNotNull() & verb.isNotNull() & verb.isin(VERBS)
+    creates = F.when(verb.isin("insert", "upsert"), 1).cast("bigint").alias("creates")
+    valid = requests.where(is_valid).select("doc_id", "seq", "verb", "expected_version", creates, *fields)
 
     timeline = Timeline.of(valid, "doc_id", "seq")
-    log = timeline.segmented(_with_openings(valid, named_by(documents, valid)))
-    if timeline.cuts:
+    log = timeline.segmented(_with_openings(valid.withColumn("life", F.col("seq")), named_by(documents, valid)))
+    versioned = valid.where(verb == "update_versioned")
+    if not versioned.isEmpty():
         log = checkpointed(log)
-        log = _with_openings(log, _starting_versions(log.where(timeline.hot.match)))
-    ordered = log.repartition("doc_id", "segment").sortWithinPartitions("doc_id", "segment", "seq")
-    stepped = ordered.mapInArrow(_step_through, f"{log.schema.toDDL()}, status string, doc_version bigint")
-    if timeline.cuts:
-        stepped = checkpointed(stepped)
+        winners = _successful(_with_versions(named_by(log, versioned), timeline), timeline)
+        log = log.join(winners.withColumn("won", F.lit(True)), "seq", "left")
+        log = log.withColumn("verb", F.when(F.col("won"), "update").otherwise(verb))
 
+    stepped = _with_versions(log, timeline).withColumn("status", _status())
     written = stepped.withColumns({name: _written(name) for name in fields})
-    filled = timeline.fill_forward(written, fields).where(F.col("verb") != _OPEN)
+    filled = timeline.fill_forward(written, fields).where(verb != _OPEN)
     history = filled.select("seq", "doc_id", "status", "doc_version", *(f"{name}.{name}" for name in fields))
-    invalid = requests.where(~is_valid).select("seq", "doc_id", F.lit("invalid").alias("status"))
-    return history.unionByName(invalid, allowMissingColumns=True)
+    refusal = F.when(verb.isin(VERBS), without_id).otherwise("invalid").alias("status")
+    return history.unionByName(requests.where(~is_valid).select("seq", "doc_id", refusal), allowMissingColumns=True)
 
 
 def table_after(documents: DataFrame, history: DataFrame) -> DataFrame:
@@ -68,6 +66,15 @@ def table_after(documents: DataFrame, history: DataFrame) -> DataFrame:
     return without(documents, last).unionByName(last.where(F.col("doc_version").isNotNull()))
 
 
+def _status() -> Column:
+    verb = F.col("verb")
+    status = F.when(verb == _OPEN, _OPEN).when(~F.col("found"), F.nvl2("creates", F.lit("created"), F.lit("missing")))
+    if_present = {"get": "found", "insert": "exists", "delete": "deleted", "update_versioned": "conflict"}
+    for name, outcome in if_present.items():
+        status = status.when(verb == name, outcome)
+    return status.otherwise("updated")
+
+
 def _written(field: str) -> Column:
     """What a request writes to the field, in a struct so that a written null differs from no write."""
     status, value = F.col("status"), F.col(field)
@@ -76,104 +83,107 @@ def _written(field: str) -> Column:
 
 
 def _with_openings(log: DataFrame, states: DataFrame) -> DataFrame:
-    openings = states.withColumnRenamed("doc_version", "expected_version").withColumn("verb", F.lit(_OPEN))
+    openings = states.withColumnRenamed("doc_version", "creates").withColumn("verb", F.lit(_OPEN))
     return log.unionByName(openings, allowMissingColumns=True)
 
 
-def _step(version: int | None, verb: str, expected: int | None) -> tuple[str, int | None]:
-    """A request's status and the version it leaves. None is an absent document."""
-    if verb == _OPEN:
-        return _OPEN, expected
-    if version is None:
-        return ("created", 1) if verb in ("insert", "upsert") else ("missing", None)
-    if verb == "get":
-        return "found", version
-    if verb == "insert":
-        return "exists", version
-    if verb == "delete":
-        return "deleted", None
-    if verb == "update_versioned" and expected != version:
-        return "conflict", version
-    return "updated", version + 1
-
-
-def _tuples(rows: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:
-    return zip(*(rows[name].to_pandas(integer_object_nulls=True).tolist() for name in names))
-
-
-def _step_through(batches: Batches) -> Batches:
-    current, version = None, None
-    for batch in batches:
-        statuses, versions = [], []
-        for doc_id, segment, verb, expected in _tuples(batch, "doc_id", "segment", "verb", "expected_version"):
-            if (doc_id, segment) != current:
-                current, version = (doc_id, segment), None
-            status, version = _step(version, verb, expected)
-            statuses.append(status)
-            versions.append(version)
-        batch = batch.append_column("status", pa.array(statuses, pa.string()))
-        yield batch.append_column("doc_version", pa.array(versions, pa.int64()))
-
-
-def _starting_versions(log: DataFrame) -> DataFrame:
-    """The `doc_version` that each segment finds, for segments that find the document present."""
-    steps = log.select("doc_id", "segment", "seq", "verb", "expected_version")
-    summaries = steps.groupBy("doc_id", "segment").applyInArrow(_summarize, _SUMMARY)
-    ordered = summaries.repartition("doc_id").sortWithinPartitions("doc_id", "segment")
-    return ordered.mapInArrow(_chain, "doc_id string, segment int, doc_version bigint").dropna()
-
-
-def _summarize(segment: pa.Table) -> pa.Table:
-    """What a segment does to any version that it may find.
-
-    An absent document leaves as `from_absent`, and so does any other if the segment `resets` it.
-    Otherwise the version gains `bumps` from plain updates, and from a run of successful versioned
-    updates: a version of at least `starts[i]` is lifted to at least `landings[i]`.
+def _with_versions(log: DataFrame, timeline: Timeline) -> DataFrame:
+    """`_stepped` requests, as if every versioned update failed."""
+
+    def by_segment(rows: DataFrame) -> DataFrame:
+        effects = {"clears": F.col("verb") == "delete", "adds": F.col("verb").isin("update", "upsert").cast("bigint")}
+        return _stepped(rows.withColumns(effects), Window.partitionBy("doc_id", "segment").orderBy("seq"))
+
+    if not timeline.cuts:
+        return by_segment(log)
+    log = checkpointed(log)
+    summaries = by_segment(log.where(timeline.hot.match)).groupBy("doc_id", "segment").agg(
+        F.max("clears").alias("clears"),
+        F.sum("adds").alias("adds"),
+        F.max_by("doc_version", F.struct("seq")).alias("creates"),
+        F.max_by("life", F.struct("seq")).alias("life"),
+    )
+    in_order = Window.partitionBy("doc_id").orderBy("segment")
+    left_behind = [F.lag(name).over(in_order).alias(name) for name in ("doc_version", "life")]
+    found = _stepped(summaries, in_order).select("doc_id", "segment", *left_behind).dropna(subset="doc_version")
+    return checkpointed(by_segment(_with_openings(log, found)))
+
+
+def _stepped(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether each step `found` the document, and the `doc_version` and `life` that it leaves.
+
+    A step first `clears` the document or not. Then it `adds` to the version of one that is there, or else
+    `creates` one at the given version, if any, which begins the step's own `life`.
     """
-    segment = segment.sort_by("seq", null_placement="at_start")
-    from_absent, resets, bumps, wanted = None, False, 0, []
-    for verb, expected in _tuples(segment, "verb", "expected_version"):
-        _, from_absent = _step(from_absent, verb, expected)
-        resets |= verb in (_OPEN, "delete")
-        bumps += verb in ("update", "upsert")
-        if verb == "update_versioned" and expected is not None and abs(expected - bumps) < 2**63 - 1:
-            wanted.append(expected - bumps)
-
-    landing_of = {}
-    for version in reversed([] if resets else wanted):
-        landing_of[version] = landing_of.get(version + 1, version + 1)
-    start_of = {}
-    for version in sorted(landing_of):
-        start_of.setdefault(landing_of[version], version)
-
-    versions = pa.list_(pa.int64())
-    return pa.table(
-        {
-            "doc_id": segment["doc_id"][:1],
-            "segment": segment["segment"][:1],
-            "from_absent": pa.array([from_absent], pa.int64()),
-            "resets": [resets],
-            "bumps": [bumps],
-            "starts": pa.array([list(start_of.values())], versions),
-            "landings": pa.array([list(start_of)], versions),
-        }
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    leaves_one = F.when(F.col("creates").isNotNull(), True).when(F.col("clears"), False)
+    steps = steps.withColumn("found", F.coalesce(F.last(leaves_one, ignorenulls=True).over(before), F.lit(False)))
+    survives = F.col("found") & ~F.col("clears")
+    born = ~survives & F.col("creates").isNotNull()
+    steps = steps.withColumn("_added", F.sum(F.when(survives, F.col("adds")).otherwise(0)).over(so_far))
+    birth = F.when(born, F.struct("life", (F.col("creates") - F.col("_added")).alias("base")))
+    origin = F.when(survives | born, F.last(birth, ignorenulls=True).over(so_far))
+    return steps.withColumns({"doc_version": origin.base + F.col("_added"), "life": origin.life})
+
+
+def _successful(stepped: DataFrame, timeline: Timeline) -> DataFrame:
+    """The `seq` of every versioned update that meets the version it expects.
+
+    Its `lead` over the version without such updates is how many of them must have succeeded in that life.
+    """
+    lead = F.try_subtract("expected_version", "doc_version").alias("lead")
+    segment = ["doc_id", "life", "segment"]
+    claims = stepped.where("verb = 'update_versioned'").select(*segment, "seq", lead).where("lead >= 0")
+    rows = claims.withColumn("won_before", F.lit(0).cast("bigint"))
+    if timeline.cuts:
+        rows = rows.unionByName(_won_before(claims.where(timeline.hot.match)), allowMissingColumns=True)
+    in_order = F.sort_array(F.collect_list(F.when(F.col("seq").isNotNull(), F.struct("seq", "lead"))))
+    contests = rows.groupBy(segment).agg(in_order.alias("claims"), F.max("won_before").alias("won_before"))
+
+    def tally(won: Column, runs: Column, run: Column) -> Column:
+        return F.struct(won.alias("won"), runs.alias("runs"), run.alias("run"))
+
+    def step(so_far: Column, claim: Column) -> Column:
+        longer_run = tally(so_far.won + 1, so_far.runs, F.array_append(so_far.run, claim.seq))
+        new_run = tally(so_far.won + 1, F.array_append(so_far.runs, so_far.run), F.array(claim.seq))
+        return F.when(claim.lead != so_far.won, so_far).when(F.size(so_far.run) < _RUN, longer_run).otherwise(new_run)
+
+    no_run = F.array().cast("array<bigint>")
+    start = tally(F.col("won_before"), F.array(no_run), no_run)
+    winners = F.aggregate("claims", start, step, lambda last: F.concat(F.flatten(last.runs), last.run))
+    return contests.select(F.explode(winners).alias("seq"))
+
+
+def _won_before(claims: DataFrame) -> DataFrame:
+    """For hot documents: how many claims have succeeded in each life before each of its segments."""
+    segment = "doc_id string, life bigint, segment int"
+    summaries = claims.groupBy("doc_id", "life", "segment").applyInArrow(
+        _summarize, f"{segment}, starts array<bigint>, landings array<bigint>"
     )
+    ordered = summaries.repartition("doc_id", "life").sortWithinPartitions("doc_id", "life", "segment")
+    return ordered.mapInArrow(_chain, f"{segment}, won_before bigint")
+
+
+def _summarize(claims: pa.Table) -> pa.Table:
+    """What a segment does to any count of successes: one of at least `starts[i]` rises to at least `landings[i]`."""
+    landing_of, start_of = {}, {}
+    for lead in claims.sort_by([("seq", "descending")])["lead"].to_pylist():
+        landing_of[lead] = landing_of.get(lead + 1, min(lead + 1, 2**63 - 1))
+    for lead in sorted(landing_of):
+        start_of.setdefault(landing_of[lead], lead)
+    summary = claims.select(["doc_id", "life", "segment"])[:1]
+    return summary.append_column("starts", [[list(start_of.values())]]).append_column("landings", [[list(start_of)]])
 
 
-def _chain(batches: Batches) -> Batches:
-    """Pass each document's version from summary to summary, noting what every segment finds."""
-    current, version = None, None
-    for batch in batches:
+def _chain(summaries: Batches) -> Batches:
+    """Pass the count from summary to summary, noting what every segment finds."""
+    current, won = None, 0
+    for batch in summaries:
         found = []
-        for row, summary in enumerate(batch.drop_columns(["starts", "landings"]).to_pylist()):
-            if summary["doc_id"] != current:
-                current, version = summary["doc_id"], None
-            found.append(version)
-            if version is None or summary["resets"]:
-                version = summary["from_absent"]
-                continue
-            run = np.searchsorted(batch["starts"][row].values.to_numpy(), version, side="right")
-            if run:
-                version = max(version, batch["landings"][row][run - 1].as_py())
-            version += summary["bumps"]
-        yield batch.select(["doc_id", "segment"]).append_column("doc_version", pa.array(found, pa.int64()))
+        for row, life in enumerate(batch.select(["doc_id", "life"]).to_pylist()):
+            if life != current:
+                current, won = life, 0
+            found.append(won)
+            if run := np.searchsorted(batch["starts"][row].values.to_numpy(), won, side="right"):
+                won = max(won, batch["landings"][row][run - 1].as_py())
+        yield batch.drop_columns(["starts", "landings"]).append_column("won_before", pa.array(found, pa.int64()))

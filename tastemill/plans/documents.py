@@ -1,24 +1,27 @@
 """Jobs that apply a log of requests to a document table in the store.
 
-Each publishes the changed table, the outcome of every request and the last `seq` it applied in one
-commit, and skips requests up to that `seq` when run again. Each returns the outcomes of this run.
+Each publishes the changed table, the outcome of every request and the last `seq` applied in one commit,
+and returns the outcomes of this run. A request that has an outcome is never applied again, by any of these
+jobs. One that arrives after a higher `seq` was applied takes effect now, on the table as it then is.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators import documents as batches
-from tastemill.operators.replay import replay, table_after
+from tastemill.operators.replay import VERBS, replay, table_after
+from tastemill.session import staged
 from tastemill.sources.store import Commit, Store
 
 
 def insert(requests: DataFrame, store: Store, table: str = "ratings") -> DataFrame:
     """Apply the `insert` requests. The stored documents are not rewritten."""
     with _applying(requests, store, table, "insert") as (pending, commit):
-        outcomes = commit.append(f"{table}_insert_outcomes", batches.insert_outcomes(store.read(table), pending))
+        outcomes = commit.append(_outcomes_of(table, "insert"), batches.insert_outcomes(store.read(table), pending))
         commit.append(table, outcomes.where(F.col("status") == "created"))
     return outcomes
 
@@ -27,38 +30,48 @@ def delete(requests: DataFrame, store: Store, table: str = "ratings") -> DataFra
     """Apply the `delete` requests."""
     documents = store.read(table)
     with _applying(requests, store, table, "delete") as (pending, commit):
-        outcomes = commit.append(f"{table}_delete_outcomes", batches.delete_outcomes(documents, pending))
+        outcomes = commit.append(_outcomes_of(table, "delete"), batches.delete_outcomes(documents, pending))
         remaining = batches.without(documents, outcomes.where(F.col("status") == "deleted"))
         commit.replace(table, remaining, store.schema(table))
     return outcomes
 
 
 def upsert(requests: DataFrame, store: Store, table: str = "ratings") -> DataFrame:
-    """Apply the `upsert` requests that have an id."""
+    """Apply the `upsert` requests. The table is scanned once, and only the merged documents are written."""
     with _applying(requests, store, table, "upsert") as (pending, commit):
         merged, outcomes = batches.upsert(store.read(table), pending)
-        commit.replace(table, merged, store.schema(table))
-        return commit.append(f"{table}_upsert_outcomes", outcomes)
+        commit.upsert(table, merged, batches.KEY)
+        return commit.append(_outcomes_of(table, "upsert"), outcomes)
 
 
 def apply_log(requests: DataFrame, store: Store, table: str = "ratings", verb: str | None = None) -> DataFrame:
-    """Replay all requests, or only those with `verb`, each seeing the effect of the earlier ones."""
+    """Replay all requests, or only those with `verb`, each seeing the effect of the earlier ones.
+
+    A request without the id that it needs is `invalid` in a mixed log, and `missing` in a batch of one verb.
+    """
+    if verb not in (None, *VERBS):
+        raise ValueError(f"the verb must be one of {', '.join(VERBS)}")
     documents = store.read(table)
     with _applying(requests, store, table, verb) as (pending, commit):
-        history = commit.append(f"{table}_{verb or 'request'}_outcomes", replay(documents, pending))
+        history = commit.append(_outcomes_of(table, verb), replay(documents, pending, "missing" if verb else "invalid"))
         commit.replace(table, table_after(documents, history), store.schema(table))
     return history
 
 
+def _outcomes_of(table: str, verb: str | None) -> str:
+    return f"{table}_{verb or 'request'}_outcomes"
+
+
 @contextmanager
 def _applying(requests: DataFrame, store: Store, table: str, verb: str | None) -> Iterator[tuple[DataFrame, Commit]]:
-    """The requests still to apply, and the commit that records them."""
-    mark = f"{table}.{verb or 'request'}.last_seq"
+    """The requests that have no outcome yet, and the commit that records them."""
+    mark = f"{table}.last_seq"
     pending = requests.where(F.col("verb") == verb) if verb else requests
-    if store.mark(mark) is not None:
-        pending = pending.where(F.col("seq") > store.mark(mark))
-    last_seq = pending.agg(F.max("seq")).collect()[0][0]
+    (first_seq, last_seq), applied = pending.agg(F.min("seq"), F.max("seq")).first(), store.mark(mark)
+    logs = [log for name in (None, *VERBS) if (log := _outcomes_of(table, name)) in store]
+    if logs and first_seq is not None and (applied is None or first_seq <= applied):
+        answered = reduce(DataFrame.union, (store.read(log).select("seq") for log in logs))
+        pending = staged(pending.join(answered.where(F.col("seq") >= first_seq), "seq", "left_anti"))
     with store.commit() as commit:
         yield pending, commit
-        if last_seq is not None:
-            commit.mark(mark, last_seq)
+        commit.mark(mark, max((seq for seq in (applied, last_seq) if seq is not None), default=None))

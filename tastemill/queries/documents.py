@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.documents import lookup
 from tastemill.operators.replay import replay
-from tastemill.plans import documents
-from tastemill.queries.common import store_with, table
-from tastemill.schemas import RATING_FIELDS
+from tastemill.plans import documents, tables
+from tastemill.queries.common import empty_store, location, store_with, table
+from tastemill.schemas import RATING_FIELDS, TABLES
+from tastemill.session import scratch_folder
 from tastemill.sources.store import Store
 
 
@@ -77,8 +78,7 @@ FROM (SELECT seq, doc_id, CASE WHEN seq = min(seq) OVER (PARTITION BY doc_id) TH
 
 def update_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document right after each `update` request, which never creates one."""
-    history = documents.apply_log(*_requests_and_store(spark, data_dir), verb="update")
-    return history.replace("invalid", "missing", "status")
+    return documents.apply_log(*_requests_and_store(spark, data_dir), verb="update")
 
 
 UPDATE_DOCS_SQL = f"""
@@ -90,7 +90,7 @@ FROM doc_requests q LEFT JOIN history h USING (seq) WHERE verb = 'update'"""
 def update_docs_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each `update_versioned` request met the version that it expected."""
     history = documents.apply_log(*_requests_and_store(spark, data_dir), verb="update_versioned")
-    return history.replace("invalid", "missing", "status").select("seq", "doc_id", "status", "doc_version", "rating")
+    return history.select("seq", "doc_id", "status", "doc_version", "rating")
 
 
 UPDATE_DOCS_VERSIONED_SQL = f"""
@@ -141,3 +141,24 @@ REPLAY_OUTCOMES_SQL = f"""
 WITH {_history_cte(_KNOWN_VERB)}
 SELECT seq, coalesce(status, 'invalid') AS status, doc_version, h.rating
 FROM doc_requests LEFT JOIN history h USING (seq)"""
+
+
+def publish_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another program finds at the tables' fixed addresses, published before and after the `delete` requests."""
+    store, target = empty_store(spark), scratch_folder(spark, "published")
+    with store.commit() as commit:
+        for doc_type, name in {"Rating": "ratings", "User": "user_lists"}.items():
+            commit.create(doc_type, TABLES[name], adopt=location(data_dir, name))
+    tables.publish(store, target)
+    documents.delete(table(spark, data_dir, "doc_requests"), store, "Rating")
+    tables.publish(store, target, ["Rating", "User"])
+    ratings, users = (
+        spark.read.parquet(f"{target}/{doc_type}").select(F.lit(doc_type).alias("doc_type"), "*")
+        for doc_type in ("Rating", "User")
+    )
+    return ratings.unionByName(users, allowMissingColumns=True)
+
+
+PUBLISH_STORE_JOB_SQL = """
+SELECT 'Rating' AS doc_type, * FROM ratings ANTI JOIN (FROM doc_requests WHERE verb = 'delete') USING (doc_id)
+UNION ALL BY NAME SELECT 'User' AS doc_type, * FROM user_lists"""

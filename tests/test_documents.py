@@ -1,3 +1,7 @@
+import re
+from functools import partial
+from random import Random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,9 +12,9 @@ from tastemill.operators import replay
 from tastemill.plans import documents, tables
 from tastemill.queries.common import table
 from tastemill.queries.documents import REPLAY_REQUESTS_SQL, UPSERT_DOCS_SQL
-from tastemill.schemas import RATING_FIELDS
+from tastemill.schemas import DOC_REQUESTS, RATING_FIELDS, RATINGS
 from tastemill.sources.store import Store
-from tests.support import Stopped, assert_matches_sql, in_order, rows, stopping_at_commit
+from tests.support import Stopped, assert_matches_sql, executed_plans, in_order, rows, stopping_at_commit
 
 
 @pytest.fixture
@@ -24,12 +28,42 @@ def filled(odd_dir, store):
     return store
 
 
+def one_by_one(ratings, requests, without_id="invalid"):
+    """The history of the requests, applied in the order given, and the table that they leave."""
+    stored, history = {row["doc_id"]: [row[name] for name in ["doc_version", *RATING_FIELDS]] for row in ratings}, []
+    for request in requests:
+        verb, doc_id, sent = request["verb"], request["doc_id"], [request.get(name) for name in RATING_FIELDS]
+        if verb == "insert" and doc_id is None:
+            doc_id = f"new:{request['seq']}"
+        if verb not in replay.VERBS or doc_id is None:
+            status = without_id if verb in replay.VERBS else "invalid"
+        elif doc_id not in stored and verb in ("insert", "upsert"):
+            status, stored[doc_id] = "created", [1, *sent]
+        elif doc_id not in stored:
+            status = "missing"
+        elif verb == "delete":
+            status, _ = "deleted", stored.pop(doc_id)
+        elif verb in ("get", "insert"):
+            status = "found" if verb == "get" else "exists"
+        elif verb == "update_versioned" and request["expected_version"] != stored[doc_id][0]:
+            status = "conflict"
+        else:
+            version, *old = stored[doc_id]
+            status, stored[doc_id] = "updated", [version + 1, *(a if b is None else b for a, b in zip(old, sent))]
+        after = stored[doc_id] if doc_id in stored and status != "invalid" else [None] * 6
+        history.append((request["seq"], doc_id, status, *after))
+    return sorted(history), in_order((doc_id, *document) for doc_id, document in stored.items())
+
+
+def by_seq(requests, verb=None):
+    return sorted((row for row in requests if verb in (None, row["verb"])), key=lambda row: row["seq"])
+
+
 def test_inserts_match_applying_them_one_by_one(odd, requests, filled, both_plans):
     outcomes = {row[0]: row[1:] for row in rows(documents.insert(requests, filled))}
 
     stored = {row["doc_id"]: tuple(row[name] for name in ["doc_version", *RATING_FIELDS]) for row in odd["ratings"]}
-    inserts = sorted((row for row in odd["doc_requests"] if row["verb"] == "insert"), key=lambda row: row["seq"])
-    for request in inserts:
+    for request in by_seq(odd["doc_requests"], "insert"):
         status, doc_id, *document = outcomes.pop(request["seq"])
         assert doc_id == request["doc_id"] or (request["doc_id"] is None and doc_id and doc_id not in stored)
         assert status == ("exists" if doc_id in stored else "created")
@@ -45,6 +79,29 @@ def test_deleted_documents_are_gone_and_the_rest_unchanged(odd, requests, filled
     assert rows(filled.read("ratings")) == [row for row in before if row[0] not in named]
 
 
+@pytest.mark.parametrize("verb", [None, "update", "update_versioned"])
+def test_stored_outcomes_and_table_match_applying_the_log_one_by_one(odd, requests, filled, both_plans, verb):
+    with executed_plans() as plans:
+        documents.apply_log(requests, filled, verb=verb)
+    expected = one_by_one(odd["ratings"], by_seq(odd["doc_requests"], verb), "missing" if verb else "invalid")
+    assert (rows(filled.read(f"ratings_{verb or 'request'}_outcomes")), rows(filled.read("ratings"))) == expected
+    if verb == "update" or both_plans == "small":
+        assert not re.search("Python|Arrow|Pandas", "".join(plans))
+
+
+@pytest.mark.parametrize("deletes", [0, 1])
+def test_a_hot_document_with_long_runs_of_versioned_updates(spark, both_plans, deletes):
+    random, log, version = Random(deletes), [], 5
+    ratings = [{"doc_id": "hot", "doc_version": version, **dict.fromkeys(RATING_FIELDS, 1)}]
+    for seq in range(1500):
+        [verb] = random.choices(replay.VERBS, [5, 5, 10, 10, 200, deletes])
+        request = {"seq": seq, "verb": verb, "doc_id": "hot", random.choice(RATING_FIELDS): seq}
+        log.append(request | {"expected_version": random.choice([version] * 5 + [None, 3, 2**63 - 1, -(2**63)])})
+        [(_, _, _, version, *_)], _ = one_by_one([ratings[0] | {"doc_version": version}] * bool(version), log[-1:])
+    history = replay.replay(spark.createDataFrame(ratings, RATINGS), spark.createDataFrame(log[::-1], DOC_REQUESTS))
+    assert rows(history) == one_by_one(ratings, log)[0]
+
+
 @pytest.mark.parametrize(
     "job, sql", [(documents.upsert, UPSERT_DOCS_SQL), (documents.apply_log, REPLAY_REQUESTS_SQL)], ids=["upsert", "log"]
 )
@@ -58,6 +115,29 @@ def test_a_growing_log_is_applied_once_despite_stops_and_reruns(spark, odd_dir,
     assert_matches_sql(resumed.read("ratings"), odd_dir, sql)
 
 
+@pytest.mark.parametrize("verb", [*replay.VERBS, None])
+def test_requests_that_arrive_late_are_answered_and_none_twice(odd, requests, filled, verb):
+    batch_jobs = {"insert": documents.insert, "delete": documents.delete, "upsert": documents.upsert}
+    job, named = batch_jobs.get(verb, partial(documents.apply_log, verb=verb)), requests.dropna(subset="doc_id")
+    log = [row for row in by_seq(odd["doc_requests"], verb) if row["doc_id"] is not None]
+    early, late = ([row for row in log if (row["seq"] % 3 == 0) == is_late] for is_late in (False, True))
+
+    job(named.where("seq % 3 != 0"), filled)
+    assert late and rows(job(named, filled), "seq") == [(row["seq"],) for row in late]
+    assert documents.apply_log(named.where(F.col("seq").isin([row["seq"] for row in log])), filled).count() == 0
+    assert rows(filled.read("ratings")) == one_by_one(odd["ratings"], early + late)[1]
+
+
+def test_an_upsert_scans_the_table_once_and_writes_only_what_it_changes(odd, odd_dir, requests, filled, scaled_out):
+    with executed_plans() as plans:
+        outcomes = documents.upsert(requests, filled)
+    assert "".join(plans).count(f"{odd_dir}/ratings.parquet") == 1
+    upserts = by_seq(odd["doc_requests"], "upsert")
+    assert rows(outcomes.selectExpr("seq", "status = 'invalid'")) == [(r["seq"], r["doc_id"] is None) for r in upserts]
+    [_, (changes, _)] = filled.folders("ratings")
+    assert filled.spark.read.parquet(changes).count() == len({row["doc_id"] for row in upserts} - {None})
+
+
 def test_replay_works_on_tables_with_other_fields(spark):
     stored = spark.createDataFrame([("a", 2, "Old", True)], ["doc_id", "doc_version", "title", "seen"])
     log = [(1, "update_versioned", "a", 1, "Stale"), (2, "update_versioned", "a", 2, "New"), (3, "delete", "a", 0, "x")]
@@ -69,19 +149,14 @@ def test_replay_works_on_tables_with_other_fields(spark):
     ]
 
 
-REQUESTS = st.tuples(st.sampled_from(replay.VERBS + ["update_versioned"] * 8), st.none() | st.integers(0, 7))
-
-
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(REQUESTS, min_size=1, max_size=12), min_size=1, max_size=4))
-def test_chained_segment_summaries_give_the_versions_of_a_plain_replay(later_segments):
-    summaries, expected, version = [], [], None
-    for number, segment in enumerate([[("insert", None)], *later_segments]):
-        verbs, versions = zip(*segment)
-        columns = {"doc_id": ["a"] * len(verbs), "segment": [number] * len(verbs), "seq": range(len(verbs))}
-        steps = pa.table({**columns, "verb": verbs, "expected_version": pa.array(versions, pa.int64())})
-        summaries += replay._summarize(steps).to_batches()
-        expected.append(version)
-        for request in segment:
-            _, version = replay._step(version, *request)
-    assert pa.Table.from_batches(replay._chain(summaries))["doc_version"].to_pylist() == expected
+@given(st.lists(st.lists(st.integers(0, 7), min_size=1, max_size=12), min_size=1, max_size=5))
+def test_chained_segment_summaries_count_the_successes_of_a_plain_replay(segments):
+    summaries, expected, won = [], [], 0
+    for number, leads in enumerate(segments):
+        claims = [{"doc_id": "a", "life": 1, "segment": number, "seq": n, "lead": lead} for n, lead in enumerate(leads)]
+        summaries += replay._summarize(pa.Table.from_pylist(claims)).to_batches()
+        expected.append(won)
+        for lead in leads:
+            won += lead == won
+    assert pa.Table.from_batches(replay._chain(summaries))["won_before"].to_pylist() == expected
