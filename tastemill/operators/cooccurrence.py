@@ -7,6 +7,7 @@ Joining ratings with themselves on the user would emit every pair of a user's it
 * A tile's shards are added up stripe by stripe, and only each item's best partners leave that task.
 * The few most active users, who link nearly everything, stay out of the tiles. Each item records in
   a bit mask which of them rated it, and their part of any count is read from two masks.
+* Any other user with items in many blocks is split, so that no task pairs all of that user's blocks.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ from tastemill.settings import BLOCK_RATINGS
 # Users handled by mask. Each one doubles the number of different masks.
 MASKED_USERS = 4
 
+# A join key stands for about this many of a user's blocks as rows of tiles, however many the user has.
+_BLOCKS_PER_PIECE = 16
+
 _INCREMENTS_AT_ONCE = 2**22
 _PARTNERS = "itemid bigint, other_itemid bigint, n_both bigint, overlap double"
 
@@ -81,12 +85,9 @@ def _counted_partners(pairs: DataFrame, items: DataFrame, k: int, size: int) ->
     n_shards = F.ceil(F.sum("n_users").over(Window.partitionBy("block")) * 10 / BLOCK_RATINGS.of(spark))
     slot = ((F.col("number") - 1) % size).cast("int")
     slots = checkpointed(items.select("itemid", "block", slot.alias("slot"), n_shards.alias("n_shards")))
-    baskets = lookup_join(pairs, slots, ["itemid"]).repartition("userid").groupBy("userid", "block", "n_shards")
-    baskets = baskets.agg(F.collect_list("slot").alias("slots"))
-    left = baskets.selectExpr("userid", "block AS row_block", "slots AS rows")
-    right = baskets.selectExpr("userid", "block AS column_block", "slots AS columns", "n_shards")
-    shard = F.pmod(F.xxhash64("userid"), "n_shards")
-    tiles = left.join(right, "userid").where("row_block <= column_block").withColumn("shard", shard)
+    baskets = lookup_join(pairs, slots, ["itemid"]).groupBy("userid", "block", "n_shards")
+    tile, tasks = ["row_block", "column_block"], task_count(pairs)
+    tiles = _tile_parts(checkpointed(baskets.agg(F.collect_list("slot").alias("slots"))), tasks)
 
     def count(shard: pa.Table) -> pa.Table:
         return _count_tile(shard, size)
@@ -94,7 +95,6 @@ def _counted_partners(pairs: DataFrame, items: DataFrame, k: int, size: int) ->
     def prune(stripe: pa.Table) -> pa.Table:
         return _best_in_stripe(stripe, size, k)
 
-    tile, tasks = ["row_block", "column_block"], task_count(pairs)
     counted = tiles.repartition(tasks, *tile, "shard").groupBy(*tile, "shard").applyInArrow(
         count, "row_block bigint, column_block bigint, stripe bigint, cells array<int>, counts array<int>"
     )
@@ -106,6 +106,20 @@ def _counted_partners(pairs: DataFrame, items: DataFrame, k: int, size: int) ->
     return stripes.groupBy(*tile, "stripe").applyInArrow(prune, _PARTNERS)
 
 
+def _tile_parts(baskets: DataFrame, tasks: int) -> DataFrame:
+    """Each user's two baskets for every tile. The rows of a user with many blocks are shared among several tasks."""
+    n_pieces = F.ceil(F.count("*") / _BLOCKS_PER_PIECE).alias("n_pieces")
+    wide = baskets.groupBy("userid").agg(n_pieces).where("n_pieces > 1")
+    baskets = lookup_join(baskets, wide, ["userid"], "left").fillna({"n_pieces": 1})
+    left = baskets.selectExpr("userid", "pmod(hash(block), n_pieces) AS piece", "block AS row_block", "slots AS rows")
+    right = baskets.selectExpr(
+        "userid", "explode(sequence(0, n_pieces - 1)) AS piece", "block AS column_block", "slots AS columns", "n_shards"
+    )
+    left, right = (side.repartition(tasks, "userid", "piece") for side in (left, right))
+    parts = left.join(right, ["userid", "piece"]).where("row_block <= column_block").drop("piece")
+    return parts.withColumn("shard", F.pmod(F.xxhash64("userid"), "n_shards"))
+
+
 def _count_tile(shard: pa.Table, size: int) -> pa.Table:
     """The non-zero counts of one shard, in as many stripes as the tile has shards."""
     counts = np.zeros(size * size, np.int32)

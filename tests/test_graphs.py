@@ -3,18 +3,21 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tastemill.operators import cooccurrence
 from tastemill.operators.components import user_components
 from tastemill.operators.cooccurrence import co_rated_items
 from tastemill.queries.statistics import rating_components
 from tests import brute_force
-from tests.support import rows
+from tests.support import largest_share, rows
 
 PAIRS = "userid long, itemid long"
 
 
-@pytest.mark.parametrize("n_very_active", [0, 2, 6])
-def test_co_ratings_counted_in_tiles_equal_comparing_all_items(spark, scaled_out, n_very_active):
+@pytest.mark.parametrize("n_very_active", [0, 2, 8])
+def test_co_ratings_counted_in_tiles_equal_comparing_all_items(spark, scaled_out, monkeypatch, n_very_active):
+    monkeypatch.setattr(cooccurrence, "_BLOCKS_PER_PIECE", 2)
     random = Random(n_very_active)
     pairs = [(user, random.randrange(1 + user % 40)) for user in range(80) for _ in range(4)]
     pairs += [(100 + user, item) for user in range(n_very_active) for item in random.sample(range(60), 40)]
@@ -29,6 +32,13 @@ def test_co_ratings_counted_in_tiles_equal_comparing_all_items(spark, scaled_out
     assert rows(co_rated_items(ratings, k=3, block_items=16)) == sorted(expected)
 
 
+def test_each_of_eight_heavy_users_is_shared_among_tasks(spark, scaled_out):
+    baskets = spark.range(8 * 400).selectExpr("id % 8 AS userid", "id div 8 AS block", "1 AS n_shards", "0 AS slots")
+    parts = cooccurrence._tile_parts(baskets, tasks=64)
+    assert parts.count() == 8 * 400 * 401 // 2
+    assert largest_share(parts, F.spark_partition_id()) < 1 / 8 / 2
+
+
 def test_components_of_odd_ratings(spark, odd, odd_dir, both_plans):
     pairs = [(row["userid"], row["itemid"]) for row in odd["ratings"] if None not in (row["userid"], row["itemid"])]
     assert rows(rating_components(spark, odd_dir)) == brute_force.components(pairs)
