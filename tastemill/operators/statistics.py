@@ -1,7 +1,5 @@
 """Exact summaries of the stored ratings."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from tastemill.functions.ratings import all_present, genre_names, is_complete, n
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import top_n
 from tastemill.operators.splits import is_usable
-from tastemill.schemas import GENRE_FLAGS, GENRES
+from tastemill.schemas import GENRE_FLAGS, GENRES, RATING_FIELDS
 from tastemill.session import checkpointed
 
 STARS = range(1, 6)
@@ -78,29 +76,33 @@ def item_votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per check, the number of ratings that would break or bias training."""
+    """Per check, the number of ratings that would break or bias training. The ratings are scanned once."""
 
     def is_wide(column: str) -> Column:
         return ~F.col(column).between(-(2**31), 2**31 - 1)
 
-    def surplus(name: str, rows: DataFrame, *columns: str) -> DataFrame:
-        groups = rows.groupBy(*columns).count()
-        return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias(name))
-
-    uncatalogued = item_counts(ratings).join(movies, "itemid", "left_anti")
-    checks = [
-        ratings.agg(
-            F.count_if(~is_usable()).alias("missing_field"),
-            F.count_if(F.col("ts").isNull()).alias("missing_ts"),
-            F.count_if(~F.col("rating").between(min(STARS), max(STARS))).alias("rating_range"),
-            F.count_if(is_wide("userid") | is_wide("itemid")).alias("wide_id"),
-        ),
-        uncatalogued.agg(F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("unknown_item")),
-        surplus("repeated_idx", ratings.where(all_present("idx")), "idx"),
-        surplus("repeated_pair", ratings.where(all_present("userid", "itemid")), "userid", "itemid"),
-        surplus("repeated_row", ratings, "idx", "userid", "itemid", "rating", "ts"),
-    ]
-    return reduce(DataFrame.union, (one.unpivot([], one.columns, "check_name", "n_rows") for one in checks))
+    faults = {
+        "missing_field": ~is_usable(),
+        "missing_ts": F.col("ts").isNull(),
+        "rating_range": ~F.col("rating").between(min(STARS), max(STARS)),
+        "wide_id": is_wide("userid") | is_wide("itemid"),
+        "unknown_item": all_present("itemid") & F.col("catalogued").isNull(),
+    }
+    repeats = {"repeated_idx": ["idx", "idx"], "repeated_pair": ["userid", "itemid"]}
+    n, catalog = F.col("count"), movies.selectExpr("itemid", "true AS catalogued")
+    distinct = lookup_join(ratings.groupBy(RATING_FIELDS).count(), catalog, ["itemid"], "left", like=ratings)
+
+    # Every distinct row adds to the tallies that it concerns: one per fault, and one per group that may repeat.
+    def tally(name: str, amount: Column, a: Column | str = F.lit(0), b: Column | str = F.lit(0)) -> Column:
+        return F.struct(F.lit(name), a, b, amount).cast("struct<name: string, a: bigint, b: bigint, n: bigint>")
+
+    tallies = [tally(name, F.when(fault, n)) for name, fault in faults.items()] + [tally("repeated_row", n - 1)]
+    tallies += [tally(name, F.when(all_present(*group), n), *group) for name, group in repeats.items()]
+    groups = distinct.select(F.inline(F.array(tallies))).where("n > 0").groupBy("name", "a", "b")
+    failing = groups.agg((F.sum("n") - F.col("name").isin(*repeats).cast("int")).alias("n"))
+    names = [*faults, *repeats, "repeated_row"]
+    totals = failing.agg(*(F.sum(F.when(F.col("name") == name, F.col("n"))).alias(name) for name in names))
+    return totals.fillna(0).unpivot([], names, "check_name", "n_rows")
 
 
 def favourite_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
