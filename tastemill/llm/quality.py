@@ -41,8 +41,8 @@ class Training:
     max_examples: int = 40_000
     learner_examples: int = 5_000
     epochs: int = 4
-    alpha: float = 1.0
-    beta: float = 0.1
+    alpha: float = 8.0
+    beta: float = 1.0
     l1: float = 0.01
     l2: float = 0.01
 
