@@ -11,6 +11,7 @@ hardly any false candidate becomes a row, and it splits a segment that very many
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -18,7 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.corpus import written
-from tastemill.operators.joins import salted_join
+from tastemill.operators.joins import Lookup, salted_join
+from tastemill.operators.skew import find_hot_keys
+
+# About this many lines of a segment are tried as witnesses at first, and then each time this many times more.
+_FIRST_WITNESSES = 48
 
 
 @dataclass(frozen=True)
@@ -37,32 +42,59 @@ class EditJoin:
             raise ValueError("max_edits must be from 1 to 6")
 
     def pairs(self, lines: DataFrame) -> DataFrame:
-        """`a`, `b` and `distance` of each similar pair, once, among rows with a unique `id` and a `line`."""
+        """Every similar pair among rows with a unique `id` and a `line`: the ids `a < b`, and their `distance`."""
+        lines, entries = self._indexed(lines)
+        return self._verified(entries, entries, lines)
+
+    def repeats(self, lines: DataFrame) -> DataFrame:
+        """The `id` of every line that is similar to one with a smaller id: the `b` of `pairs`, each once.
+
+        One witness settles a line. So each segment's lines are tried as witnesses in growing portions, on the
+        lines that are still unsettled, and a large group of similar lines never has all its pairs formed.
+        """
+        lines, entries = self._indexed(lines)
+        largest = entries.agg(F.max("n")).first()[0] or 1
+        turn, unsettled, settled = F.pmod(F.xxhash64("id"), "n"), entries, []
+        tried, portion = 0, _FIRST_WITNESSES
+        while tried < largest:
+            witnesses = entries.where(turn.between(tried, tried + portion - 1))
+            settled.append(written(self._verified(witnesses, unsettled, lines).selectExpr("b AS id").distinct()))
+            unsettled = unsettled.join(settled[-1], "id", "left_anti")
+            tried, portion = tried + portion, portion * _FIRST_WITNESSES
+        return reduce(DataFrame.union, settled)
+
+    def _indexed(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines that are long enough, and an entry for each of their keys that `n` of them share."""
         measured = lines.select("id", "line", F.length("line").alias("chars")).where(F.col("chars") >= self.min_chars)
         lines = written(self.with_keys(measured).withColumn("tally", self._tally(F.col("line"))))
         entries = lines.select("id", "chars", "tally", "segments", F.explode("keys").alias("key"))
         entries = entries.withColumn("indexed", F.array_contains("segments", F.col("key"))).drop("segments")
         shared = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("indexed").alias("any_indexed"))
-        entries = written(salted_join(entries, shared.where("n > 1 AND any_indexed"), ["key"]))
+        return lines, written(salted_join(entries, shared.where("n > 1 AND any_indexed"), ["key"]))
 
+    def _verified(self, earlier: DataFrame, later: DataFrame, lines: DataFrame) -> DataFrame:
+        """The similar pairs of an `a` among the `earlier` entries and a greater `b` among the `later` ones."""
         # Deleting the edited characters from two similar lines leaves equal counts, so they meet in some cell.
         lowered = F.transform(F.lit(self._deletions), lambda deleted: F.col("tally") - deleted)
-        cell = F.explode(F.when(F.col("n") > self.crowd, lowered).otherwise(F.array(F.lit(0))))
-        cells = entries.withColumn("cell", cell)
-        index = cells.where("indexed").select("key", "cell", F.struct("chars", "id", "tally").alias("a"))
-        probes = cells.select("key", "cell", F.struct("chars", "id", "tally").alias("b"))
-        met = index.join(probes, ["key", "cell"]).where(f"b.chars - a.chars BETWEEN 0 AND {self.max_edits}")
-        met = met.where(self._similar_tallies(F.col("a.tally") - F.col("b.tally"))).where("a < b")
-        candidates = written(met.selectExpr("a.id AS a", "b.id AS b").distinct())
+        cell = F.explode(F.when(F.col("n") > self.crowd, lowered).otherwise(F.array(F.lit(0)))).alias("cell")
+        entry = F.struct("id", "chars", "tally", "indexed")
+        left, right = earlier.select("key", cell, entry.alias("a")), later.select("key", cell, entry.alias("b"))
+        in_reach = f"abs(a.chars - b.chars) <= {self.max_edits} AND IF(a.chars < b.chars, a.indexed, b.indexed)"
+        met = left.join(right, ["key", "cell"]).where(in_reach).where(self._similar_tallies()).where("a.id < b.id")
+        candidates = spelled = written(met.selectExpr("a.id AS a", "b.id AS b").distinct())
 
         for side in ("a", "b"):
-            candidates = salted_join(candidates, lines.select("id", "line").toDF(side, f"line_{side}"), [side])
-        spelled = candidates.select("a", "b", *(F.split(f"line_{side}", "").alias(f"chars_{side}") for side in "ab"))
-        distance = banded_distance(F.col("chars_a"), F.col("chars_b"), self.max_edits)
-        # Behind a generator the distance is computed once, rather than again for the filter.
-        return spelled.select("a", "b", F.explode(F.array(distance)).alias("distance")).where(
-            F.col("distance") <= self.max_edits
+            by_side = Lookup([side], hot=find_hot_keys(candidates, [side]))
+            spelled = by_side.join(spelled, lines.select("id", "line").toDF(side, f"line_{side}"))
+        by_length = spelled.selectExpr(
+            "a",
+            "b",
+            "split(IF(length(line_a) < length(line_b), line_a, line_b), '') AS shorter",
+            "split(IF(length(line_a) < length(line_b), line_b, line_a), '') AS longer",
         )
+        # Behind a generator the distance is computed once, rather than again for the filter.
+        distance = F.explode(F.array(banded_distance(F.col("shorter"), F.col("longer"), self.max_edits)))
+        return by_length.select("a", "b", distance.alias("distance")).where(F.col("distance") <= self.max_edits)
 
     def with_keys(self, lines: DataFrame) -> DataFrame:
         """Add the hashed `segments` of a `line` of `chars` characters, and all `keys` that it is found or probes by.
@@ -111,11 +143,11 @@ class EditJoin:
         zero = F.lit(0).cast("bigint")
         return F.aggregate(F.split(line, ""), zero, lambda total, char: total + places[F.ascii(char) % F.size(places)])
 
-    def _similar_tallies(self, difference: Column) -> Column:
+    def _similar_tallies(self) -> Column:
         edits, base = self.max_edits, 2 * self.max_edits + 1
-        digits = difference + edits * sum(self._places)
+        digits = F.col("a.tally") - F.col("b.tally") + edits * sum(self._places)
         changes = (F.abs(F.call_function("div", digits, F.lit(place)) % base - edits) for place in self._places)
-        return sum(changes) + F.col("b.chars") - F.col("a.chars") <= 2 * edits
+        return sum(changes) + F.abs(F.col("a.chars") - F.col("b.chars")) <= 2 * edits
 
 
 def banded_distance(shorter: Column, longer: Column, limit: int) -> Column:

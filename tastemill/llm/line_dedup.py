@@ -27,9 +27,9 @@ def remove_repeated_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataF
     """
     texts = spread(docs).select(document_key(), whole_text().alias("text"))
     suspects = _suspects(_lines(texts), join)
-    similar = join.pairs(suspects.where("line IS NOT NULL").selectExpr("place AS id", "line").distinct())
+    similar = join.repeats(suspects.where("line IS NOT NULL").selectExpr("place AS id", "line").distinct())
     exact = suspects.where("place != first").selectExpr("place.doc", "place.number AS exact")
-    near = similar.selectExpr("greatest(a, b).doc AS doc", "greatest(a, b).number AS near")
+    near = similar.selectExpr("id.doc", "id.number AS near")
     removed = exact.unionByName(near, allowMissingColumns=True).groupBy("doc")
     removed = removed.agg(F.collect_set("exact").alias("exact"), F.collect_set("near").alias("near"))
 

@@ -63,7 +63,23 @@ def test_the_join_finds_all_similar_pairs(spark, scaled_out, join):
         if min(len(a), len(b)) >= join.min_chars and (edits := distance(a, b, join.max_edits)) <= join.max_edits
     ]
     pairs = join.pairs(spark.createDataFrame(list(enumerate(lines)), "id int, line string"))
-    assert len(expected) > 100 and rows(pairs.selectExpr("least(a, b)", "greatest(a, b)", "distance")) == expected
+    assert len(expected) > 100 and rows(pairs) == expected
+
+
+def test_a_large_group_of_similar_lines_is_settled_by_a_small_part_of_its_pairs(spark, monkeypatch):
+    rng, counts, verified = random.Random(17), [], EditJoin._verified
+
+    def counting(*arguments):
+        pairs = verified(*arguments).checkpoint()
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(EditJoin, "_verified", counting)
+    endings = [chr(0x4E00 + n) for n in range(1000)] + ["".join(rng.choices("abcd", k=7)) for _ in range(200)]
+    lines = [f"one of very many: {ending}." for ending in dict.fromkeys(rng.sample(endings, len(endings)))]
+    expected = [(n,) for n, line in enumerate(lines) if any(distance(line, other, 2) <= 2 for other in lines[:n])]
+    assert rows(EditJoin().repeats(spark.createDataFrame(list(enumerate(lines)), "id int, line string"))) == expected
+    assert len(counts) == 2 and sum(counts) < 0.15 * 1000 * 999 / 2
 
 
 def test_odd_rows_lose_the_lines_that_repeat_an_earlier_one(spark, both_plans):
