@@ -1,11 +1,11 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Linked documents start out dealt evenly by hash. In every round a join tells each where its neighbours are,
+Linked documents start out dealt evenly by hash. In every sweep a join tells each where its neighbours are,
 and it applies for the shard that has most of them. Applications are summed into a table whose size depends
 only on the number of shards, and are granted, best gain first, while both shards stay within their quotas
 (Ugander and Backstrom, "Balanced label propagation for partitioning massive graphs", 2013).
 
-Documents without links take no part in the rounds. They are poured in at the end, to level the shards.
+Documents without links take no part in the sweeps. They are poured in at the end, to level the shards.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ from tastemill.operators.ordering import number_rows, total_before
 from tastemill.operators.skew import find_hot_keys
 
 # At first only documents with a single link move, so that a hub does not run from those who come to join it.
-_LEAF_ROUNDS = 2
+_LEAF_SWEEPS = 2
 
 # Applications are granted in lots: by gain of 1, 2 to 3, 4 to 7 or more, and by hash into this many per shard.
 _GAIN_CLASSES, _LOTS_PER_SHARD = 4, 1024
@@ -31,13 +31,13 @@ _GAIN_CLASSES, _LOTS_PER_SHARD = 4, 1024
 class Layout:
     """No shard exceeds the mean size by more than the share `slack`, plus one document.
 
-    The slack is used only if hardly any document is without links. A round collects up to
+    The slack is used only if hardly any document is without links. A sweep collects up to
     4 * max(1024 * n_shards, n_shards ** 2) sums, which suits up to about a thousand shards.
     """
 
     n_shards: int
     slack: float = 0.02
-    max_rounds: int = 12
+    max_sweeps: int = 12
 
 
 def stored_size() -> Column:
@@ -114,8 +114,8 @@ def _propagate(
     """Move the nodes until none has a better shard or none may go there. Also gives the shards' final loads."""
     sizes = dict(nodes.groupBy("shard").sum("size").collect())
     loads = np.array([sizes.get(shard, 0) for shard in range(layout.n_shards)])
-    to_neighbour, last_move = Lookup(["neighbour"], hot=find_hot_keys(edges, ["neighbour"])), _LEAF_ROUNDS - 1
-    for number in range(layout.max_rounds):
+    to_neighbour, last_move = Lookup(["neighbour"], hot=find_hot_keys(edges, ["neighbour"])), _LEAF_SWEEPS - 1
+    for number in range(layout.max_sweeps):
         seen = to_neighbour.join(edges, nodes.selectExpr("doc_id AS neighbour", "shard"))
         nodes = written(_applications(nodes, seen, number, layout.n_shards))
         lots = nodes.where("restless").groupBy("lot").agg(F.sum("size").alias("size")).toArrow()
@@ -132,7 +132,7 @@ def _propagate(
 def _applications(nodes: DataFrame, seen: DataFrame, number: int, n_shards: int) -> DataFrame:
     """Add whether a node is `restless`, as another shard has more of its neighbours, and its `lot` if it may apply.
 
-    Between any two shards only one direction is open in a round, so that neighbours never swap places.
+    Between any two shards only one direction is open in a sweep, so that neighbours never swap places.
     """
     votes = seen.groupBy("doc_id", "shard").agg(F.count("*").alias("n")).groupBy("doc_id")
     polls = votes.agg(F.collect_list(F.struct("n", "shard")).alias("poll"), F.sum("n").alias("degree"))
@@ -145,7 +145,7 @@ def _applications(nodes: DataFrame, seen: DataFrame, number: int, n_shards: int)
         own.alias("origin"),
         best.shard.alias("goal"),
     )
-    applies = (best.n > at_home) & ((F.col("degree") == 1) | F.lit(number >= _LEAF_ROUNDS))
+    applies = (best.n > at_home) & ((F.col("degree") == 1) | F.lit(number >= _LEAF_SWEEPS))
     return nodes.join(polls, "doc_id", "left").select(
         *("row", "doc_id", "size", "ticket", "shard"),
         (F.array_max("poll.n") > at_home).alias("restless"),

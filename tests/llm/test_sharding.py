@@ -30,8 +30,8 @@ def assigned_by(spark, n_items: int, links: list[tuple], layout: Layout) -> tupl
 def test_propagation_cuts_few_links_of_a_graph_without_free_documents(spark):
     rng = random.Random(14)
     links = [(n, n // 10 * 10 + (n + rng.randint(1, 9)) % 10) for n in range(800) for _ in range(5)]
-    _, cut_by_hash = assigned_by(spark, 800, links, Layout(4, max_rounds=0))
-    assigned, cut = assigned_by(spark, 800, [*links, (1, None), (2, 5000), (3, 3)], Layout(4, 0.05, max_rounds=8))
+    _, cut_by_hash = assigned_by(spark, 800, links, Layout(4, max_sweeps=0))
+    assigned, cut = assigned_by(spark, 800, [*links, (1, None), (2, 5000), (3, 3)], Layout(4, 0.05, max_sweeps=8))
     assert_level(assigned, 4, slack=0.05)
     assert cut_by_hash > 0.7 and cut < 0.2
 
