@@ -43,9 +43,10 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    labels = table(docs.sparkSession, data_dir, "labels").where(~held_out())
-    return fit_quality(docs, labels.selectExpr("doc_id", "quality AS label"))
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier learned from the folder's labelled documents."""
+    labels = table(spark, data_dir, "labels").where(~held_out())
+    return fit_quality(table(spark, data_dir, "documents"), labels.selectExpr("doc_id", "quality AS label"))
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
@@ -116,9 +117,8 @@ FROM texts"""
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good text, and whether the filter would let it pass."""
-    docs = table(spark, data_dir, "documents")
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    scores = score_quality(docs, quality_model(docs, data_dir))
+    scores = score_quality(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
