@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that the stage
-before it kept. All but the last return the columns of `docs`. Run it with
+before it kept. All but the last return the columns of `docs`, whatever those are. A null text counts as
+empty, a null id or source is a value like any other, and an empty table stays empty. Run it with
 
     spark-submit corpus_pipeline.py <data folder> <new output folder>
 """
@@ -20,8 +21,8 @@ from tastemill.session import session_builder
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labels, and drop what the classifier rejects. Without labels, everything stays."""
-    return keep_quality(docs, queries.quality_model(docs, sf_dir), queries.QUALITY_THRESHOLD)
+    """Drop what a classifier of the folder's labelled documents rejects. Without labels, everything stays."""
+    return keep_quality(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
