@@ -5,8 +5,6 @@ sum over the partitions' totals turns those into global offsets, and the second
 where a window ends. No id is shuffled, and only the very last sequence can be short.
 """
 
-import json
-import struct
 from functools import partial
 from itertools import accumulate
 
@@ -15,22 +13,22 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tastemill.functions.batches import Batches
-from tastemill.llm.corpus import BLANKS, document_id, text_bytes, written
-from tastemill.llm.vocabulary import Memo, once_per_worker, parts, read_tokenizer
+from tastemill.llm.corpus import document_id, text_bytes, written
+from tastemill.llm.encoding import ID_TYPE, encoder_for
+from tastemill.llm.vocabulary import once_per_worker, read_tokenizer
 from tastemill.llm.words import ragged_range, text_slices
 from tastemill.operators.sizes import spread
 
-ID_BYTES = 4
+ID_BYTES = ID_TYPE.itemsize
 
 _ENCODED = "doc_id bigint, part bigint, before bigint, doc_tokens bigint, ids binary"
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
 def pack_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, cache_entries: int = 2**19
+    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, cache_slots: int = 2**21
 ) -> DataFrame:
     """The boundary records: one row for each piece of a document in a sequence.
 
@@ -41,14 +39,13 @@ def pack_pieces(
     sequences. Every row is a document of its own, even if it is repeated or its id is null. Documents keep
     the order of the input's partitions. Other columns are ignored.
 
-    The tokenizer must drop white space, since words are encoded one by one, through a cache of
-    `cache_entries` in each worker.
+    Any `tokenizers` file will do. A word-end tokenizer is several times faster, as each worker then keeps
+    the ids of words in `cache_slots` of 64 bytes.
     """
     spark = docs.sparkSession
     definition = read_tokenizer(spark, tokenizer_path)
-    _require_separate_words(definition)
-    shared = spark.sparkContext.broadcast({"definition": definition, "cache_entries": cache_entries})
-    encode = partial(_encode, shared=shared, end=_as_bytes([end_id]))
+    shared = spark.sparkContext.broadcast({"definition": definition, "cache_slots": cache_slots})
+    encode = partial(_encode, shared=shared, end_id=end_id)
     encoded = written(spread(docs).select(document_id(), text_bytes()).mapInArrow(encode, _ENCODED))
 
     totals = dict(sorted(encoded.groupBy("part").sum("doc_tokens").collect()))
@@ -69,30 +66,16 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Da
         "sequence_id",
         "length",
         F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("boundaries"),
-        F.rpad(ids, padded.cast("int"), F.lit(_as_bytes([pad_id]))).alias("ids"),
+        F.rpad(ids, padded.cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
     )
 
 
-def _word_ids(definition: str, cache_entries: int) -> Memo:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(word: bytes) -> bytes:
-        return _as_bytes(tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids)
-
-    return Memo(encode, cache_entries)
-
-
-def _encode(batches: Batches, shared: Broadcast, end: bytes) -> Batches:
+def _encode(batches: Batches, shared: Broadcast, end_id: int) -> Batches:
     so_far = 0
     for rows in text_slices(batches):
-        ids_of = once_per_worker(shared, _word_ids).__getitem__
-        ids = [
-            b"".join([*(b"".join(map(ids_of, part.split())) for part in parts(text)), end])
-            for text in rows["text"].to_pylist()
-        ]
-        sizes = np.array([len(document) // ID_BYTES for document in ids])
+        flat, counts = once_per_worker(shared, encoder_for).encode(rows["text"].to_pylist())
+        ended, sizes = np.insert(flat, counts.cumsum(), end_id), counts + 1
+        ids = [document.tobytes() for document in np.split(ended, sizes.cumsum()[:-1])]
         part, before = np.full(len(rows), TaskContext.get().partitionId()), so_far + sizes.cumsum() - sizes
         yield pa.record_batch(dict(doc_id=rows["doc_id"], part=part, before=before, doc_tokens=sizes, ids=ids))
         so_far += sizes.sum()
@@ -117,14 +100,3 @@ def _cut(batches: Batches, offsets: Broadcast, window: int) -> Batches:
                 "ids": [ids[n][a * ID_BYTES : b * ID_BYTES] for n, a, b in zip(doc, start, stop)],
             }
         )
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _require_separate_words(definition: str) -> None:
-    ids_of = _word_ids(definition, cache_entries=0)
-    drops_blanks = all(ids_of[f"to{blank}day".encode()] == ids_of[b"to"] + ids_of[b"day"] for blank in BLANKS)
-    if not drops_blanks or any(set(token["content"]) & set(BLANKS) for token in json.loads(definition)["added_tokens"]):
-        raise ValueError("packing needs a tokenizer that splits at white space and drops it")

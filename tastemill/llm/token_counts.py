@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Regex, Tokenizer, pre_tokenizers
+from tokenizers import Regex, pre_tokenizers
 
 from tastemill.functions.batches import Batches, run_starts
 from tastemill.llm.corpus import document_id, text_bytes
-from tastemill.llm.vocabulary import Memo, once_per_worker, parts, read_tokenizer
+from tastemill.llm.vocabulary import Memo, load_tokenizer, once_per_worker, parts, read_tokenizer
 from tastemill.llm.words import text_slices
 from tastemill.operators.sizes import spread
 
@@ -61,9 +61,7 @@ class _Lookup:
     """A worker's tokenizer, with both tiers of `lengths` in one dictionary so that a hit takes one probe."""
 
     def __init__(self, definition: str, patterns: list[str], cache_entries: int, frequent: dict | None = None):
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = load_tokenizer(definition)
         added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._added = re.compile(f"({'|'.join(map(re.escape, reversed(added))) or '(?!)'})")
         self._basic, self._full = map(re.compile, patterns)

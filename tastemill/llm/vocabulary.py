@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 from tastemill.sources.files import Folder
 
@@ -29,6 +30,15 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
         return file.read()
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer for whole texts, which keeps to the one core that its task has."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def once_per_worker(shared: Broadcast, build: Callable):
     """`build(**settings)` for a broadcast dictionary. Workers keep broadcasts between tasks, and so the result."""
     state = shared.value

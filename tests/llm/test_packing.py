@@ -1,5 +1,6 @@
 import random
 import zlib
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -7,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tastemill.llm import packing, queries
+from tastemill.llm import encoding, queries
+from tastemill.llm.encoding import WordEncoder, encoder_for
 from tastemill.llm.packing import assemble_sequences, pack_pieces
 from tastemill.llm.vocabulary import tokenizer_file
 from tests.llm.corpora import frame, prose, with_odd_rows
@@ -15,7 +17,7 @@ from tests.support import data_dir, physical_plan, records, rows
 
 PATH = tokenizer_file(queries.PACKING_TOKENIZER)
 TOKENIZER = Tokenizer.from_file(PATH)
-WORD_IDS = packing._word_ids(TOKENIZER.to_str(), cache_entries=20)
+ENCODER = encoder_for(TOKENIZER.to_str(), cache_slots=50)
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -29,7 +31,7 @@ def unpacked(ids: bytes) -> list[int]:
 def test_pieces_are_the_concatenated_ids_cut_at_every_window(spark):
     rng, window = random.Random(2), 64
     docs = with_odd_rows([" ".join("a" * 63), prose(rng, 3000), *(prose(rng, n) for n in range(40))])
-    pieces = pack_pieces(frame(spark, docs, partitions=70), PATH, end_id=2, window=window, cache_entries=50)
+    pieces = pack_pieces(frame(spark, docs, partitions=70), PATH, end_id=2, window=window, cache_slots=50)
     assert "Exchange" not in physical_plan(pieces)
 
     expected, position = [], 0
@@ -51,22 +53,35 @@ def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark,
     assert [tuple(piece) for piece in last.boundaries] == [(0, 2, 1, 8), (2, last_words + 1, 2, 0)]
 
 
-PIECES = st.sampled_from([" ", "\n", "\v", "'", "'S", "a", "Σ", "́", "7", ".", " ", "<|endoftext|>"])
+PIECES = st.sampled_from([*" \n\v\0'aÉßΣ\u0301\u00a07.,", " ", "'S", "word", "x" * 22, "<|endoftext|>"])
 
 
-@settings(max_examples=500, deadline=None)
-@given(st.lists(PIECES | st.characters(codec="utf-8"), max_size=30).map("".join))
-def test_encoding_word_by_word_gives_the_librarys_ids(text):
-    assert unpacked(b"".join(WORD_IDS[word] for word in text.encode().split())) == ids_of(text)[:-1]
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.lists(PIECES | PIECES | st.characters(codec="utf-8"), max_size=20).map("".join), max_size=3))
+def test_encoding_word_by_word_gives_the_librarys_ids_on_misses_and_on_hits(texts):
+    expected = [ids_of(text)[:-1] for text in texts * 2]
+    with mock.patch.object(encoding, "_WORDS_AT_ONCE", 3):
+        ids, counts = ENCODER.encode([text.encode() for text in texts * 2])
+    assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
+def test_every_short_word_and_long_words_with_one_beginning_get_the_librarys_ids():
+    text = " ".join(f"{chr(a)}{chr(b)}{end}" for a in range(300) for b in range(0, 300, 3) for end in ("", "."))
+    text += "".join(f" {'internationalinternationally'[:n]}" * 2 for n in range(20, 29))
+    assert isinstance(ENCODER, WordEncoder)
+    for part in (text, text[-500:], text[-500:]):
+        assert ENCODER.encode([part.encode()])[0].tolist() == ids_of(part)[:-1]
 
 
 def test_an_empty_table_has_no_sequences(spark):
     assert rows(assemble_sequences(pack_pieces(frame(spark, []), PATH, end_id=2), pad_id=0)) == []
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="white space"):
-        pack_pieces(frame(spark, []), tokenizer_file(queries.COUNTING_TOKENIZER), end_id=2)
+def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
+    path, docs = tokenizer_file(queries.COUNTING_TOKENIZER), with_odd_rows(["a  b\n", "c"])
+    pieces, other = pack_pieces(frame(spark, docs), path, end_id=0), Tokenizer.from_file(path)
+    expected = [[*other.encode(text or "").ids, 0] for _, text, _ in docs]
+    assert [unpacked(piece.ids) for piece in pieces.orderBy("offset").collect()] == expected
 
 
 def test_sample_documents(spark):
