@@ -24,8 +24,8 @@ WRITES = ["created", "updated", "deleted"]
 # Not a request: puts the document in place, at the version in `creates`, before the requests of a segment.
 _OPEN = "open"
 
-# A fold copies its list whenever it appends to it, so it keeps the list in runs of this length.
-_RUN = 256
+# A fold copies its state at every step. So successes are first only counted, then listed per run of this length.
+_RUN = 128
 
 
 def replay(documents: DataFrame, requests: DataFrame, without_id: str = "invalid") -> DataFrame:
@@ -139,19 +139,18 @@ def _successful(stepped: DataFrame, timeline: Timeline) -> DataFrame:
         rows = rows.unionByName(_won_before(claims.where(timeline.hot.match)), allowMissingColumns=True)
     in_order = F.sort_array(F.collect_list(F.when(F.col("seq").isNotNull(), F.struct("seq", "lead"))))
     contests = rows.groupBy(segment).agg(in_order.alias("claims"), F.max("won_before").alias("won_before"))
+    runs = F.transform(F.expr(f"sequence(1, size(claims), {_RUN})"), lambda first: F.slice("claims", first, _RUN))
 
-    def tally(won: Column, runs: Column, run: Column) -> Column:
-        return F.struct(won.alias("won"), runs.alias("runs"), run.alias("run"))
+    def count_after(counts: Column, run: Column) -> Column:
+        won = F.aggregate(run, F.element_at(counts, -1), lambda won, claim: won + (claim.lead == won).cast("int"))
+        return F.array_append(counts, won)
 
-    def step(so_far: Column, claim: Column) -> Column:
-        longer_run = tally(so_far.won + 1, so_far.runs, F.array_append(so_far.run, claim.seq))
-        new_run = tally(so_far.won + 1, F.array_append(so_far.runs, so_far.run), F.array(claim.seq))
-        return F.when(claim.lead != so_far.won, so_far).when(F.size(so_far.run) < _RUN, longer_run).otherwise(new_run)
+    def with_winner(seqs: Column, claim: Column) -> Column:
+        return F.when(claim.lead == F.col("won") + F.size(seqs), F.array_append(seqs, claim.seq)).otherwise(seqs)
 
-    no_run = F.array().cast("array<bigint>")
-    start = tally(F.col("won_before"), F.array(no_run), no_run)
-    winners = F.aggregate("claims", start, step, lambda last: F.concat(F.flatten(last.runs), last.run))
-    return contests.select(F.explode(winners).alias("seq"))
+    before_runs = F.aggregate("runs", F.array("won_before"), count_after)
+    by_run = contests.withColumn("runs", runs).select(F.inline(F.arrays_zip("runs", before_runs)).alias("run", "won"))
+    return by_run.select(F.explode(F.aggregate("run", F.array().cast("array<bigint>"), with_winner)).alias("seq"))
 
 
 def _won_before(claims: DataFrame) -> DataFrame:

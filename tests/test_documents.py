@@ -102,6 +102,13 @@ def test_a_hot_document_with_long_runs_of_versioned_updates(spark, both_plans, d
     assert rows(history) == one_by_one(ratings, log)[0]
 
 
+def test_a_hundred_thousand_versioned_updates_in_a_row_all_succeed(spark):
+    stored = spark.range(1).selectExpr("'a' AS doc_id", "1L AS doc_version", "0L AS note")
+    log = ["id AS seq", "'update_versioned' AS verb", "'a' AS doc_id", "id AS expected_version", "id AS note"]
+    history = replay.replay(stored, spark.range(1, 100_001).selectExpr(*log))
+    assert rows(replay.table_after(stored, history)) == [("a", 100_001, 100_000)]
+
+
 @pytest.mark.parametrize(
     "job, sql", [(documents.upsert, UPSERT_DOCS_SQL), (documents.apply_log, REPLAY_REQUESTS_SQL)], ids=["upsert", "log"]
 )
