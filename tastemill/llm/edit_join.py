@@ -10,6 +10,7 @@ hardly any false candidate becomes a row, and it splits a segment that very many
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement
@@ -86,15 +87,9 @@ class EditJoin:
         for side in ("a", "b"):
             by_side = Lookup([side], hot=find_hot_keys(candidates, [side]))
             spelled = by_side.join(spelled, lines.select("id", "line").toDF(side, f"line_{side}"))
-        by_length = spelled.selectExpr(
-            "a",
-            "b",
-            "split(IF(length(line_a) < length(line_b), line_a, line_b), '') AS shorter",
-            "split(IF(length(line_a) < length(line_b), line_b, line_a), '') AS longer",
-        )
         # Behind a generator the distance is computed once, rather than again for the filter.
-        distance = F.explode(F.array(banded_distance(F.col("shorter"), F.col("longer"), self.max_edits)))
-        return by_length.select("a", "b", distance.alias("distance")).where(F.col("distance") <= self.max_edits)
+        distance = F.explode(F.array(banded_distance(F.col("line_a"), F.col("line_b"), self.max_edits)))
+        return spelled.select("a", "b", distance.alias("distance")).where(F.col("distance") <= self.max_edits)
 
     def with_keys(self, lines: DataFrame) -> DataFrame:
         """Add the hashed `segments` of a `line` of `chars` characters, and all `keys` that it is found or probes by.
@@ -150,32 +145,68 @@ class EditJoin:
         return sum(changes) + F.abs(F.col("a.chars") - F.col("b.chars")) <= 2 * edits
 
 
-def banded_distance(shorter: Column, longer: Column, limit: int) -> Column:
-    """The edit distance of two arrays of characters whose lengths differ by at most `limit`, or more than `limit`.
+def banded_distance(a: Column, b: Column, limit: int) -> Column:
+    """The edit distance of two strings whose lengths differ by at most `limit`, or more than `limit`.
 
-    One step per character moves a band of `2 * limit + 1` cells down the diagonal of the distance table, held
-    as two bit vectors of rises and falls (Hyyrö, "A bit-vector algorithm for computing Levenshtein and
-    Damerau edit distances", 2003).
+    What both begin and end with does not change it, and is left out.
+    """
+    shortest = F.least(F.length(a), F.length(b))
+
+    def of_middles(head: Column, tail: Column) -> Column:
+        # One more equal character keeps a middle from being empty.
+        middles = (F.concat(F.lit("."), text.substr(head + 1, F.length(text) - head - tail)) for text in (a, b))
+        characters = F.array([F.split(middle, "") for middle in middles])
+        by_length = F.array_sort(characters, lambda x, y: F.size(x) - F.size(y))
+        return _given(by_length, lambda pair: _along_diagonal(pair[0], pair[1], limit))
+
+    def after_head(head: Column) -> Column:
+        tail = _longest(shortest - head, lambda n: F.right(a, n) == F.right(b, n))
+        return _given(tail, lambda tail: of_middles(head, tail))
+
+    return _given(_longest(shortest, lambda n: F.left(a, n) == F.left(b, n)), after_head)
+
+
+def _along_diagonal(shorter: Column, longer: Column, limit: int) -> Column:
+    """Move a band of `2 * limit + 1` cells down the distance table, one character a step, until it is beyond `limit`.
+
+    The band is held as two bit vectors of rises and falls (Hyyrö, "A bit-vector algorithm for computing
+    Levenshtein and Damerau edit distances", 2003).
     """
     band, above = 2 ** (2 * limit + 1) - 1, 2**limit - 1
     surplus = F.size(longer) - F.size(shorter)
 
-    def matches(char: Column, n: Column) -> Column:
-        bits = (F.when(F.get(longer, n + bit - limit) == char, 2**bit).otherwise(0) for bit in range(2 * limit + 1))
-        return sum(bits)
+    def as_state(rises: Column, falls: Column, distance: Column) -> Column:
+        return F.struct(rises.alias("rises"), falls.alias("falls"), distance.alias("distance"))
 
-    def step(state: Column, equal: Column) -> Column:
-        rises, falls = state.rises, state.falls
+    def step(state: Column, n: Column) -> Column:
+        rises, falls, bits = state.rises, state.falls, range(2 * limit + 1)
+        equal = sum(F.when(F.get(longer, n + bit - limit) == shorter[n], 2**bit).otherwise(0) for bit in bits)
         level = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises).bitwiseOR(equal).bitwiseOR(falls).bitwiseAND(band)
-        grows, below = falls.bitwiseOR(F.bitwise_not(level.bitwiseOR(rises))), F.shiftright(level, 1)
-        return as_state(
-            level.bitwiseAND(rises).bitwiseOR(F.bitwise_not(below.bitwiseOR(grows))).bitwiseAND(band),
-            below.bitwiseAND(grows),
-            state.distance + 1 - F.bit_get(level, surplus + limit),
-        )
 
-    def as_state(rises: Column, falls: Column, distance: Column) -> Column:
-        return F.struct(rises.alias("rises"), falls.alias("falls"), distance.alias("distance"))
+        def moved(level: Column) -> Column:
+            grows, below = falls.bitwiseOR(F.bitwise_not(level.bitwiseOR(rises))), F.shiftright(level, 1)
+            return as_state(
+                level.bitwiseAND(rises).bitwiseOR(F.bitwise_not(below.bitwiseOR(grows))).bitwiseAND(band),
+                below.bitwiseAND(grows),
+                state.distance + 1 - F.bit_get(level, surplus + limit),
+            )
+
+        return F.when(state.distance > limit, state).otherwise(_given(level, moved))
 
     start = as_state(F.lit(band - above), F.lit(above), surplus)
-    return F.aggregate(F.transform(shorter, matches), start, step).distance
+    return F.aggregate(F.sequence(F.lit(0), F.size(shorter) - 1), start, step).distance
+
+
+def _longest(most: Column, holds: Callable[[Column], Column]) -> Column:
+    """The greatest length up to `most` for which a condition still `holds`, by binary search."""
+    steps = F.lit(2 ** np.arange(30, -1, -1, dtype=np.int32))
+
+    def search(most: Column) -> Column:
+        return F.aggregate(steps, F.lit(0), lambda n, up: F.when((up <= most - n) & holds(n + up), n + up).otherwise(n))
+
+    return _given(most, search)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is referred to."""
+    return F.transform(F.array(value), use)[0]

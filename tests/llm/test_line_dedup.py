@@ -45,10 +45,10 @@ def one_by_one(docs: list[tuple]) -> dict:
 @pytest.mark.parametrize("limit", [1, 2, 5])
 def test_the_banded_distance_is_exact_up_to_its_limit(spark, limit):
     rng = random.Random(limit)
-    lines = ["".join(rng.choices("ab🙂", k=rng.choice([1, 2, 3, 5, 9, 90]))) for _ in range(3000)]
-    pairs = [sorted([line, edited(rng, line, rng.randrange(3 * limit), "ab🙂") or "a"], key=len) for line in lines]
-    pairs = spark.createDataFrame([(a, b) for a, b in pairs if len(b) - len(a) <= limit], "a string, b string")
-    both = banded_distance(F.split("a", ""), F.split("b", ""), limit), F.levenshtein("a", "b")
+    lines = ["".join(rng.choices("ab🙂", k=rng.choice([0, 1, 2, 3, 5, 9, 90]))) for _ in range(3000)]
+    pairs = [(line, edited(rng, line, rng.randrange(3 * limit), "ab🙂")) for line in lines]
+    pairs = spark.createDataFrame([(a, b) for a, b in pairs if abs(len(b) - len(a)) <= limit], "a string, b string")
+    both = banded_distance(F.col("a"), F.col("b"), limit), F.levenshtein("a", "b")
     assert set(rows(pairs.select(*(F.least(x, F.lit(limit + 1)) for x in both)))) == {(n, n) for n in range(limit + 2)}
 
 
