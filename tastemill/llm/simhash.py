@@ -52,7 +52,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -
     leaders = _leaders(_fingerprints(docs, shingle_words), radius).where("leader = first").select("leader.doc")
     rows, restored = set_aside(docs, "doc_id", "text")
     rest = F.to_json(F.struct(*(name for name in rows.columns if name != "text")))
-    distinct = top_n(rows.select("*", document_key()), ["doc"], [rest], 1)
+    # With the very type of the stored key, the join reuses this shuffle of the texts.
+    distinct = top_n(rows.withColumn("doc", document_key().cast(DOCUMENT_KEY)), ["doc"], [rest], 1)
     return distinct.join(leaders, "doc", "left_semi").select(restored)
 
 
