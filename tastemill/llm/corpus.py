@@ -1,5 +1,7 @@
 """What the operators share: expressions on documents, and tables of intermediate results."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def document_key() -> Column:
     return F.struct(document_id().alias("id"), F.xxhash64(whole_text()).alias("digest")).alias("doc")
 
 
+def integers(values: list[int]) -> Column:
+    """A constant array that takes one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), "array<int>")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to one short row each on `doc`. The short side is hashed, so no text is sorted."""
     return docs.join(findings.hint("shuffle_hash"), "doc", how)

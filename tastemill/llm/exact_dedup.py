@@ -9,7 +9,6 @@ Copies of one text cannot be split by any bit. Their bucket gets overflow pages,
 and only the first row of every chain link is compared across pages.
 """
 
-import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.llm.corpus import BLANKS, set_aside, whole_text, written
+from tastemill.llm.corpus import BLANKS, integers, set_aside, whole_text, written
 from tastemill.operators.sizes import spread
 from tastemill.settings import ONE_TASK_BYTES, SHUFFLE_PARTITIONS
 
@@ -83,7 +82,7 @@ class Directory:
     def paged(self, rows: DataFrame) -> DataFrame:
         """Add the `page` of each row's `hash`, and whether its bucket `overflows`."""
         entry, starts = _prefix(self.depth), [0, *accumulate(self.pages)]
-        first, n_pages = (_integers([values[b] for b in self.buckets])[entry] for values in (starts, self.pages))
+        first, n_pages = (integers([values[b] for b in self.buckets])[entry] for values in (starts, self.pages))
         page = first + F.pmod(F.hash("doc_id", F.spark_partition_id()), n_pages)
         return rows.withColumns({"page": page, "overflows": n_pages > 1})
 
@@ -139,8 +138,3 @@ def _content() -> Column:
 
 def _prefix(bits: int) -> Column:
     return F.shiftrightunsigned("hash", 64 - bits).cast("int") if bits else F.lit(0)
-
-
-def _integers(values: list[int]) -> Column:
-    """A constant array that takes one node of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), "array<int>")

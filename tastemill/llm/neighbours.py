@@ -6,6 +6,9 @@ nothing in the far half is nearer to a query than the query is to that sphere. T
 bound, times a factor, exceeds the distance of the k-th neighbour so far. A factor of 1 is exact, and a
 larger one skips more at some loss of recall.
 
+Shards are skipped by the same rule, as each lies within one of the `Regions`. A query first searches the region
+that it lies in. It then takes the distance of its k-th neighbour along to the regions that may hold a nearer one.
+
 Every vector is indexed. Blocks of queries walk each shard's tree together, and only winners become rows.
 """
 
@@ -17,34 +20,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.corpus import written
+from tastemill.functions.vectors import to_matrix
+from tastemill.llm.corpus import integers, written
+from tastemill.llm.regions import ROUNDING, Regions, crosses, distances
 from tastemill.operators.ordering import top_n
 
 # The numbers in one shard or one block of queries: 65,536 vectors of 64.
 SHARD_VALUES = 2**22
 
-_MIN_SHARDS = 8
+_MIN_REGIONS = 8
 _PAIRS_AT_ONCE = 4096
 
+# A region this many times the mean size is cut into several shards, even if one could hold it.
+_UNEVEN = 1.5
+
 # Beyond this many pairs of a block and a shard, a task takes several, one after the other.
 _MAX_TASKS = 100_000
 
-# Bounds give way by this share, so that rounding never skips a neighbour or a tie.
-_ROUNDING = 1e-10
-
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
 
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """The vectors in tree order by `shard` and `position`. Vectors of each length have their own trees.
+    """The vectors in tree order by `region`, `shard` and `position`. Vectors of each length have their own trees.
 
+    Region `r` is dealt by id to `n_shards[r]` shards, so even copies of one vector never overfill a shard.
     The positions `low` up to `high` are a leaf, or a node whose halves meet at `(low + high) // 2`. The row
     there holds the node's `radius` and the position of its `vantage` point.
     """
 
     rows: DataFrame
-    n_shards: int
+    regions: Regions
+    n_shards: np.ndarray
     leaf_size: int
 
     @classmethod
@@ -53,15 +60,21 @@ class VantageIndex:
 
         def plant(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
-            order, vantage, radius = _plant(_matrix(rows), leaf_size)
+            order, vantage, radius = _plant(to_matrix(rows["embedding"]), leaf_size)
             nodes = {"position": np.arange(len(rows)), "vantage": vantage, "radius": radius}
             return pa.table({name: rows[name].take(order) for name in rows.column_names} | nodes)
 
-        n_shards = max(_MIN_SHARDS, _n_groups(vectors, shard_values))
-        dealt = usable_vectors(vectors).withColumn("shard", _group_of_id(n_shards))
+        sound = _sound_vectors(vectors)
+        n_values, width = (value or 1 for value in sound.agg(F.sum("width"), F.mode("width", True)).first())
+        regions = Regions.fitted(sound, max(_MIN_REGIONS, math.ceil(n_values / shard_values)), width)
+        capacity = min(shard_values, max(width, _UNEVEN * n_values / regions.count))
+        n_shards = _n_parts(sound.withColumn("region", regions.home()), regions, capacity)
+
+        dealt = usable_vectors(vectors).withColumn("region", regions.home()).withColumn("shard", _one_of(n_shards))
+        dealt = _in_tasks(dealt, n_shards, F.col("shard"))
         schema = f"{dealt.schema.toNullable().toDDL()}, position bigint, vantage bigint, radius double"
-        trees = dealt.repartitionById(n_shards, "shard").groupBy("shard", "width").applyInArrow(plant, schema)
-        return cls(written(trees), n_shards, leaf_size)
+        trees = dealt.groupBy("task", "region", "shard", "width").applyInArrow(plant, schema)
+        return cls(written(trees.drop("task")), regions, n_shards, leaf_size)
 
     def search(self, queries: DataFrame, k: int, factor: float = 1.0, block_values: int = SHARD_VALUES) -> DataFrame:
         """`query_id`, `rank` from 1, `vec_id` and `distance` of the `k` nearest found, or of all if there are fewer.
@@ -71,24 +84,36 @@ class VantageIndex:
         """
         if factor < 1:
             raise ValueError("the pruning factor must be at least 1")
-        leaf_size, n_blocks = self.leaf_size, _n_groups(queries, block_values)
+
+        def nearest(found: DataFrame) -> DataFrame:
+            return top_n(found, ["query_id"], ["distance", "vec_id"], k)
+
+        asked = written(usable_vectors(queries).withColumn("region", self.regions.home()))
+        at_home = written(nearest(self._walked(asked.withColumn("bound", F.lit(math.inf)), k, factor, block_values)))
+
+        bounds = at_home.where(F.col("place") == k).selectExpr("query_id AS vec_id", "distance AS bound")
+        bounded = asked.join(bounds, "vec_id", "left").fillna({"bound": math.inf})
+        others = F.array_remove(self.regions.within(F.col("bound") / factor), F.col("region"))
+        visits = written(bounded.withColumn("region", others)).withColumn("region", F.explode("region"))
+        found = at_home.drop("place").unionByName(self._walked(visits, k, factor, block_values))
+        return nearest(found).select("query_id", F.col("place").alias("rank"), "vec_id", "distance")
+
+    def _walked(self, visits: DataFrame, k: int, factor: float, block_values: int) -> DataFrame:
+        """What each query finds within its `bound` in the shards of a `region`. Shards without visitors stay put."""
+        leaf_size, n_blocks = self.leaf_size, _n_parts(visits, self.regions, block_values)
 
         def walk(asked: pa.Table, tree: pa.Table) -> pa.Table:
             if not (len(asked) and len(tree)):
                 return _FOUND.empty_table()
             return _Walk(tree.sort_by("position"), leaf_size, asked, k, factor).result()
 
-        blocks = usable_vectors(queries).withColumn("block", _group_of_id(n_blocks))
-        sides = blocks.withColumn("shard", _each_of(self.n_shards)), self.rows.withColumn("block", _each_of(n_blocks))
-        n_tasks = min(n_blocks * self.n_shards, _MAX_TASKS)
-        task = ((F.col("block").cast("bigint") * self.n_shards + F.col("shard")) % n_tasks).cast("int")
+        blocks = visits.withColumn("block", _one_of(n_blocks)).withColumn("shard", _each_of(self.n_shards))
+        pair = F.col("block").cast("bigint") * _of_region(self.n_shards) + F.col("shard")
         asked, trees = (
-            side.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "block", "shard", "width")
-            for side in sides
+            _in_tasks(side, n_blocks * self.n_shards, pair).groupBy("task", "region", "block", "shard", "width")
+            for side in (blocks, self.rows.withColumn("block", _each_of(n_blocks)))
         )
-        found = asked.cogroup(trees).applyInArrow(walk, "query_id bigint, vec_id bigint, distance double")
-        nearest = top_n(found, ["query_id"], ["distance", "vec_id"], k)
-        return nearest.select("query_id", F.col("place").alias("rank"), "vec_id", "distance")
+        return asked.cogroup(trees).applyInArrow(walk, "query_id bigint, vec_id bigint, distance double")
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -96,10 +121,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
     Of several rows with one id, that with the smallest vector counts. Other columns are ignored.
     """
-    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
-    rows = rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
-    return top_n(rows, ["vec_id"], ["embedding"], 1).drop("place").withColumn("width", F.size("embedding"))
+    return top_n(_sound_vectors(vectors), ["vec_id"], ["embedding"], 1).drop("place")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float | None:
@@ -108,24 +130,35 @@ def recall(found: DataFrame, exact: DataFrame) -> float | None:
     return hits.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
 
 
-def _n_groups(vectors: DataFrame, n_values: int) -> int:
-    return max(1, math.ceil((vectors.agg(F.sum(F.array_size("embedding"))).first()[0] or 0) / n_values))
+def _sound_vectors(vectors: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding", F.array_size("embedding").alias("width"))
+    return rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
+
+
+def _n_parts(vectors: DataFrame, regions: Regions, capacity: float) -> np.ndarray:
+    """How many parts of `capacity` numbers the vectors of each region fill. One sum per region is collected."""
+    n_values = dict(vectors.groupBy("region").sum("width").collect())
+    return np.array([math.ceil(n_values.get(region, 0) / capacity) for region in range(regions.count)])
 
 
-def _group_of_id(n_groups: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).cast("int")
+def _of_region(values: np.ndarray) -> Column:
+    return integers(values.tolist())[F.col("region")]
 
 
-def _each_of(n_groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
+def _one_of(n_parts: np.ndarray) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), _of_region(n_parts)).cast("int")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _each_of(n_parts: np.ndarray) -> Column:
+    return F.explode(F.when(_of_region(n_parts) > 0, F.sequence(F.lit(0), _of_region(n_parts) - 1)))
 
 
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(a - b).sum(axis=-1))
+def _in_tasks(rows: DataFrame, n_parts: np.ndarray, part: Column) -> DataFrame:
+    """Shuffle the rows so that each `part` of each region has a `task` of its own."""
+    n_tasks = int(np.clip(n_parts.sum(), 1, _MAX_TASKS))
+    task = (_of_region((n_parts.cumsum() - n_parts) % n_tasks) + part) % n_tasks
+    return rows.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
 
 
 def _plant(points: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,20 +171,21 @@ def _plant(points: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray,
             # The last point is the farthest from the parent's vantage point. Such corners separate best.
             middle = (low + high) // 2
             vantage[middle] = order[high - 1]
-            distances = _distances(points[order[low:high]], points[vantage[middle]])
-            outwards = np.argsort(distances, kind="stable")
-            order[low:high], radius[middle] = order[low:high][outwards], distances[outwards[middle - low]]
+            apart = distances(points[order[low:high]], points[vantage[middle]])
+            outwards = np.argsort(apart, kind="stable")
+            order[low:high], radius[middle] = order[low:high][outwards], apart[outwards[middle - low]]
             waiting += [(low, middle), (middle, high)]
     return order, np.argsort(order)[vantage], radius
 
 
 class _Walk:
-    """A block of queries in one tree. Each first goes to its own leaf, which gives it a distance to prune by."""
+    """A block of queries in one tree. Each first goes to its own leaf, which tightens the `bound` it prunes by."""
 
     def __init__(self, tree: pa.Table, leaf_size: int, queries: pa.Table, k: int, factor: float):
-        self.points, self.queries = _matrix(tree), _matrix(queries)
+        self.points, self.queries = to_matrix(tree["embedding"]), to_matrix(queries["embedding"])
         self.ids, self.vantage, self.radius = (tree[name].to_numpy() for name in ("vec_id", "vantage", "radius"))
         self.query_ids, self.leaf_size, self.k, self.factor = queries["vec_id"].to_numpy(), leaf_size, k, factor
+        self.bound = queries["bound"].to_numpy().copy()
         self.best = np.full((len(queries), k), np.inf)
         self.best_ids = np.zeros((len(queries), k), np.int64)
         self.home = np.full(len(queries), -1)
@@ -171,27 +205,27 @@ class _Walk:
                 self.home[asking] = low
             return
         middle = (low + high) // 2
-        beyond = _distances(self.queries[asking], self.points[self.vantage[middle]]) - self.radius[middle]
+        beyond = distances(self.queries[asking], self.points[self.vantage[middle]]) - self.radius[middle]
         for half, own in (((low, middle), beyond < 0), ((middle, high), beyond >= 0)):
-            reach = self.best[asking, -1] / self.factor
-            near = np.abs(beyond) <= reach + _ROUNDING * (reach + self.radius[middle])
+            near = crosses(beyond, self.radius[middle], self.bound[asking] / self.factor)
             self._visit(*half, asking[own if homeward else own | near], homeward)
 
     def _scan(self, low: int, high: int, asking: np.ndarray) -> None:
         """Screen a leaf with one matrix product, and measure only the contenders exactly."""
         queries, points, ids = self.queries[asking], self.points[low:high], self.ids[low:high]
         squares = np.square(queries).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
-        contends = squares * (1 - _ROUNDING) - 2 * queries @ points.T <= np.square(self.best[asking, -1:])
+        contends = squares * (1 - ROUNDING) - 2 * queries @ points.T <= np.square(self.bound[asking, None])
         contends &= self.query_ids[asking, None] != ids
         query, point = np.nonzero(contends)
-        distances = np.full(contends.shape, np.inf)
+        measured = np.full(contends.shape, np.inf)
         for start in range(0, len(query), _PAIRS_AT_ONCE):
             some_query, some_point = query[start : start + _PAIRS_AT_ONCE], point[start : start + _PAIRS_AT_ONCE]
-            distances[some_query, some_point] = _distances(queries[some_query], points[some_point])
+            measured[some_query, some_point] = distances(queries[some_query], points[some_point])
 
         changed = contends.any(axis=1)
         asking = asking[changed]
-        distances = np.hstack([self.best[asking], distances[changed]])
+        measured = np.hstack([self.best[asking], measured[changed]])
         ids = np.hstack([self.best_ids[asking], np.tile(ids, (len(asking), 1))])
-        winners = np.lexsort((ids, distances))[:, : self.k]
-        self.best[asking], self.best_ids[asking] = (np.take_along_axis(x, winners, 1) for x in (distances, ids))
+        winners = np.lexsort((ids, measured))[:, : self.k]
+        self.best[asking], self.best_ids[asking] = (np.take_along_axis(x, winners, 1) for x in (measured, ids))
+        self.bound[asking] = np.minimum(self.bound[asking], self.best[asking, -1])

@@ -29,11 +29,34 @@ def test_factor_one_is_exact_with_ties_copies_and_several_blocks(spark):
     vectors = {n: grid[n if n % 3 else 0].tolist() for n in range(3000)}
     table = frame(spark, list(vectors.items()))
     index = VantageIndex.build(table, shard_values=900, leaf_size=4)
-    assert index.n_shards == 10 and max(count for _, count in rows(index.rows.groupBy("shard").count())) < 400
+    sizes = [count for *_, count in rows(index.rows.groupBy("region", "shard").count())]
+    assert len(sizes) == index.n_shards.sum() and sum(sizes) == 3000 and max(sizes) < 400
     found = index.search(table.where("vec_id % 20 = 0"), 10, factor=1, block_values=200)
     assert rows(found) == by_all_pairs(vectors, range(0, 3000, 20))
 
 
+def test_an_exact_search_of_clustered_vectors_skips_most_shards(spark):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(100, 32)).repeat(30, axis=0) + 0.01 * rng.normal(size=(3000, 32))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    table = frame(spark, list(vectors.items()))
+    index = VantageIndex.build(table, shard_values=3000)
+    with mock.patch.object(VantageIndex, "_walked", autospec=True, side_effect=VantageIndex._walked) as walked:
+        found = index.search(table.where("vec_id % 50 = 0"), 10, factor=1)
+    assert rows(found) == by_all_pairs(vectors, range(0, 3000, 50))
+    n_visits = sum(call.args[1].count() for call in walked.call_args_list)
+    assert index.regions.count == 32 and n_visits < 0.15 * 60 * 32
+
+
+def test_vectors_of_other_lengths_and_queries_from_outside_are_exact(spark):
+    rng = np.random.default_rng(3)
+    vectors = {n: rng.integers(1, 50, (2, 4, 4, 7)[n % 4]).astype(float).tolist() for n in range(400)}
+    index = VantageIndex.build(frame(spark, list(vectors.items())))
+    strangers = {-1: [-900.0, 3.0], -2: [25.0] * 4, -3: [1.0] * 7, -4: [1.0] * 5}
+    expected = [row for n in sorted(strangers) for row in by_all_pairs(vectors | {n: strangers[n]}, [n], k=40)]
+    assert rows(index.search(frame(spark, list(strangers.items())), 40)) == expected
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = {0: [1.0, 0.0], 1: [2.0**127, 1.0], -2: [0.0, 2.0], 3: [1.0, 0.0], 4: [1.0, 1.0, 1.0]}
     unusable = enumerate([None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]], 10)
@@ -45,9 +68,10 @@ def test_a_larger_factor_scans_fewer_vectors():
     points = np.random.default_rng(1).normal(size=(5000, 4))
     order, vantage, radius = neighbours._plant(points, 16)
     tree = pa.table({"vec_id": order, "embedding": points[order].tolist(), "vantage": vantage, "radius": radius})
+    asked = tree.sort_by("vec_id")[:50].append_column("bound", pa.array([math.inf] * 50))
 
     def scanned_share(factor: float) -> float:
-        walk = neighbours._Walk(tree, 16, tree.sort_by("vec_id")[:50], 10, factor)
+        walk = neighbours._Walk(tree, 16, asked, 10, factor)
         with mock.patch.object(walk, "_scan", wraps=walk._scan) as scan:
             assert len(walk.result()) == 500
         return sum((high - low) * len(asking) for (low, high, asking), _ in scan.call_args_list) / (50 * 5000)
