@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.corpus import numbered, set_aside, whole_text, written
-from tastemill.operators.joins import Lookup, salted_join
+from tastemill.llm.groups import with_group
 from tastemill.operators.ordering import number_rows, total_before
-from tastemill.operators.skew import find_hot_keys
 
 # At first only documents with a single link move, so that a hub does not run from those who come to join it.
 _LEAF_SWEEPS = 2
@@ -47,9 +46,9 @@ def stored_size() -> Column:
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """Links `(a, b)` from each document to the smallest id with the same text. Null equals empty."""
-    digests = written(docs.select(F.col("doc_id").alias("a"), F.unhex(F.sha2(whole_text(), 256)).alias("digest")))
+    digests = numbered(docs.select(F.col("doc_id").alias("a"), F.unhex(F.sha2(whole_text(), 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("a").alias("b"), F.count("a").alias("n")).where("n > 1")
-    return salted_join(digests, groups, ["digest"]).where("a != b").select("a", "b")
+    return with_group(digests, groups, "digest", "row").where("a != b").select("a", "b")
 
 
 def assign_shards(items: DataFrame, links: DataFrame, layout: Layout) -> DataFrame:
@@ -114,9 +113,9 @@ def _propagate(
     """Move the nodes until none has a better shard or none may go there. Also gives the shards' final loads."""
     sizes = dict(nodes.groupBy("shard").sum("size").collect())
     loads = np.array([sizes.get(shard, 0) for shard in range(layout.n_shards)])
-    to_neighbour, last_move = Lookup(["neighbour"], hot=find_hot_keys(edges, ["neighbour"])), _LEAF_SWEEPS - 1
+    last_move = _LEAF_SWEEPS - 1
     for number in range(layout.max_sweeps):
-        seen = to_neighbour.join(edges, nodes.selectExpr("doc_id AS neighbour", "shard"))
+        seen = with_group(edges, nodes.selectExpr("doc_id AS neighbour", "shard"), "neighbour", "doc_id")
         nodes = written(_applications(nodes, seen, number, layout.n_shards))
         lots = nodes.where("restless").groupBy("lot").agg(F.sum("size").alias("size")).toArrow()
         granted = _grant(lots.drop_null(), loads, *quotas)
