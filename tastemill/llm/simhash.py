@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tastemill.functions.batches import Batches
-from tastemill.llm.corpus import DOCUMENT_KEY, document_key, set_aside, text_bytes, written
+from tastemill.llm.corpus import DOCUMENT_KEY, document_key, numbered, set_aside, text_bytes, written
+from tastemill.llm.groups import with_group
 from tastemill.llm.words import text_slices
 from tastemill.operators.components import label_nodes
-from tastemill.operators.joins import salted_join
 from tastemill.operators.ordering import top_n
 from tastemill.operators.sizes import spread
 
@@ -40,7 +40,7 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, radius: int = 2)
     Repeated rows each get their row. Other columns are ignored.
     """
     prints = _fingerprints(docs, shingle_words)
-    members = salted_join(prints, _leaders(prints, radius), ["fingerprint"])
+    members = with_group(prints, _leaders(prints, radius), "fingerprint", "row")
     return members.selectExpr("doc.id AS doc_id", "fingerprint", "leader.doc.id AS component_id")
 
 
@@ -83,7 +83,7 @@ def _leaders(prints: DataFrame, radius: int) -> DataFrame:
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = label_nodes(nodes, links).withColumnRenamed("node", "fingerprint")
     leaders = labels.join(distinct, "fingerprint").groupBy("label").agg(F.min("first").alias("leader"))
-    linked = salted_join(labels, leaders, ["label"])
+    linked = with_group(labels, leaders, "label", "fingerprint")
     return distinct.join(linked, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 
@@ -94,7 +94,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch({"doc": rows["doc"], "fingerprint": np.frombuffer(prints, np.int64)})
 
     texts = spread(docs).select(document_key(), text_bytes())
-    return written(texts.mapInArrow(fingerprint_rows, f"doc {DOCUMENT_KEY}, fingerprint bigint"))
+    return numbered(texts.mapInArrow(fingerprint_rows, f"doc {DOCUMENT_KEY}, fingerprint bigint"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
