@@ -30,7 +30,7 @@ QUALITY_THRESHOLD, FOLDS = 0.3, 5
 MIX = Recipe(weights=(5, 2, 1), share=1.0, max_copies=3)
 SHARDS = Layout(n_shards=16)
 
-# With full shards of 64-dimensional embeddings, recall is 0.99 at this factor, 0.95 at 6 and 0.88 at 7.
+# On 50,000 evenly spread embeddings of 64 dimensions, recall is 0.987 at this factor. It falls quickly beyond 6.
 PRUNING_FACTOR = 5.0
 
 
