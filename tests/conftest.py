@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.local.dir", str(tmp_path_factory.mktemp("local")))
         .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )

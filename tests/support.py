@@ -3,8 +3,8 @@
 import itertools
 import math
 import os
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -100,6 +100,21 @@ def executed_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that `work` leaves on the disk."""
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    work()
+    return sum(size for path, size in sizes().items() if path not in before)
+
+
 def largest_share(df: DataFrame, *groups) -> float:
     counts = [row["count"] for row in df.groupBy(*groups).count().collect()]
     return max(counts) / sum(counts)
