@@ -8,6 +8,7 @@ from tastemill import settings
 from tastemill.functions import equations
 from tastemill.functions.vectors import to_matrix
 from tastemill.operators.als import AlsParams, parameter_grid
+from tastemill.operators.selection import cross_validate
 from tastemill.operators.sizes import block_count
 from tastemill.plans import models
 from tastemill.queries.common import table
@@ -70,3 +71,7 @@ def test_blocks_fill_the_cores_and_stay_within_their_size(spark, n_ratings, side
 def test_candidates_share_the_cores(ratings, store, blocks_sent):
     grid = parameter_grid(regs=[0.1, 0.2, 0.5, 1], iterations=[QUICK.iterations])
     assert blocks_sent(lambda: models.select(ratings, store, grid)) < 3 * len(grid)
+
+
+def test_folds_share_the_cores(ratings, blocks_sent):
+    assert blocks_sent(lambda: cross_validate(ratings, QUICK).collect()) < 3 * 5
