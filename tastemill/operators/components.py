@@ -19,6 +19,9 @@ from tastemill.operators.joins import lookup_join
 from tastemill.session import staged
 from tastemill.settings import BLOCK_RATINGS
 
+# Edges that a task contracts at a time, which takes about ten times their own size.
+_CHUNK_EDGES = 2**18
+
 
 def user_components(ratings: DataFrame) -> DataFrame:
     """Per user: their `component`, named by its smallest user id, and its `n_users` and `n_items`."""
@@ -53,17 +56,28 @@ def label_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _stars(batches: Batches, n_edges: int) -> Batches:
-    """Replace every `n_edges` edges by one from each of their nodes to the smallest that it reaches."""
-    for edges in in_chunks(batches, n_edges):
-        nodes, (a, b) = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-        root = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
-        yield pa.record_batch({"a": nodes, "b": nodes[root]})
+    """Replace a task's edges by one from each node to the smallest that it reaches, in bounded memory.
+
+    Each chunk of edges is merged into the stars so far, which are passed on once they fill a chunk themselves.
+    """
+    size, held = min(n_edges, _CHUNK_EDGES), []
+    for edges in in_chunks(batches, size):
+        held = [_contracted(pa.concat_batches([*held, edges]))]
+        if len(held[0]) >= size:
+            yield held.pop()
+    yield from held
+
+
+def _contracted(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, (a, b) = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return pa.record_batch([nodes, nodes[root]], schema=edges.schema)
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:

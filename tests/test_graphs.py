@@ -1,14 +1,18 @@
 """Co-rated items and connected components."""
 
+import tracemalloc
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import cooccurrence
+from tastemill.operators import components, cooccurrence
 from tastemill.operators.components import user_components
 from tastemill.operators.cooccurrence import co_rated_items
 from tastemill.queries.statistics import rating_components
+from tastemill.settings import BLOCK_RATINGS
 from tests import brute_force
 from tests.support import largest_share, rows
 
@@ -48,3 +52,19 @@ def test_long_chains_stay_whole_and_apart(spark, scaled_out):
     pairs = [(n, n + step) for n in range(3000) for step in (0, 1) if (n, step) != (1999, 1)]
     Random(1).shuffle(pairs)
     assert rows(user_components(spark.createDataFrame(pairs, PAIRS))) == brute_force.components(pairs)
+
+
+def test_a_task_with_more_edges_needs_no_more_memory():
+    def peak_bytes(n_batches):
+        random = np.random.default_rng(2)
+        edges = (pa.record_batch(list(random.integers(0, 5000, (2, 10_000))), ["a", "b"]) for _ in range(n_batches))
+        tracemalloc.start()
+        try:
+            [stars] = components._stars(edges, BLOCK_RATINGS.default)
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert stars.to_pydict() == {"a": list(range(5000)), "b": [0] * 5000}
+        return peak
+
+    assert peak_bytes(240) < 1.2 * peak_bytes(60)
