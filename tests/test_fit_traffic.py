@@ -8,11 +8,15 @@ from tastemill import settings
 from tastemill.functions import equations
 from tastemill.functions.vectors import to_matrix
 from tastemill.operators.als import AlsParams, parameter_grid
+from tastemill.operators.least_squares import Solver
 from tastemill.operators.selection import cross_validate
 from tastemill.operators.sizes import block_count
 from tastemill.plans import models
-from tastemill.queries.common import table
-from tests.support import configured, shuffled_bytes, write_tables
+from tastemill.queries.common import store_with, stream, table
+from tastemill.session import cached
+from tastemill.streaming import learning
+from tests import brute_force
+from tests.support import assert_vectors, configured, shuffled_bytes, write_tables
 
 N_USERS, N_ITEMS, N_RATINGS = 64, 150, 6000
 QUICK = AlsParams(iterations=3)
@@ -75,3 +79,25 @@ def test_candidates_share_the_cores(ratings, store, blocks_sent):
 
 def test_folds_share_the_cores(ratings, blocks_sent):
     assert blocks_sent(lambda: cross_validate(ratings, QUICK).collect()) < 3 * 5
+
+
+@pytest.mark.parametrize("hot_rows", [50, 50_000])
+def test_a_sweep_without_a_broadcast_moves_neither_ratings_nor_users(spark, hot_rows):
+    drawn = "if(id % 2 = 0, 0, id div 20) AS userid", f"pmod(xxhash64(id), {N_ITEMS}) AS itemid", "id % 5 AS rating"
+    ratings = spark.range(400_000).selectExpr(*drawn)
+    noise = "transform(sequence(1, 12), i -> xxhash64(id, i) / pow(2, 63)) AS features"
+    items = spark.range(N_ITEMS).selectExpr("id AS itemid", noise)
+    expected = brute_force.vectors(Solver.of(ratings, items).sweep(items).collect(), "itemid")
+
+    limits = {settings.BROADCAST_BYTES.key: "0", settings.ONE_TASK_BYTES.key: "0", settings.HOT_KEY_ROWS.key: hot_rows}
+    with configured(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        solver = Solver.of(ratings, items)
+        with cached(solver.rows):
+            assert_vectors(solver.sweep(items), "itemid", expected)
+            assert shuffled_bytes(spark, lambda: solver.sweep(items, QUICK.iterations)) < 8 * BLOCK_BYTES
+
+
+def test_a_refit_in_a_stream_sends_one_block_per_core(spark, odd_dir, ratings, blocks_sent):
+    feed, serving = stream(spark, odd_dir, "rating_feed"), store_with(spark, odd_dir, "user_factors", "item_factors")
+    assert blocks_sent(lambda: learning.retrain(feed, ratings, serving, growth=0, params=QUICK).awaitTermination()) < 6
+    assert serving.read("promotions").count() == 1
