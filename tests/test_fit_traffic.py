@@ -11,9 +11,10 @@ from tastemill.operators.als import AlsParams, parameter_grid
 from tastemill.operators.least_squares import Solver
 from tastemill.operators.selection import cross_validate
 from tastemill.operators.sizes import block_count
-from tastemill.plans import models
+from tastemill.plans import models, recommender
 from tastemill.queries.common import store_with, stream, table
 from tastemill.session import cached
+from tastemill.sources.text import TextFiles
 from tastemill.streaming import learning
 from tests import brute_force
 from tests.support import assert_vectors, configured, shuffled_bytes, write_tables
@@ -101,3 +102,9 @@ def test_a_refit_in_a_stream_sends_one_block_per_core(spark, odd_dir, ratings, b
     feed, serving = stream(spark, odd_dir, "rating_feed"), store_with(spark, odd_dir, "user_factors", "item_factors")
     assert blocks_sent(lambda: learning.retrain(feed, ratings, serving, growth=0, params=QUICK).awaitTermination()) < 6
     assert serving.read("promotions").count() == 1
+
+
+def test_the_job_from_files_sends_one_block_per_core(spark, dense, tmp_path, store, blocks_sent):
+    path = tmp_path / "ratings.txt"
+    path.write_text("".join("{userid} {itemid} {rating} {ts}\n".format(**row) for row in dense))
+    assert blocks_sent(lambda: recommender.recommend_from_files(TextFiles(spark, str(path)), store, [QUICK])) < 6
