@@ -12,7 +12,7 @@ from tastemill.operators.least_squares import Solver
 from tastemill.operators.selection import cross_validate
 from tastemill.operators.sizes import block_count
 from tastemill.plans import models, recommender
-from tastemill.queries.common import store_with, stream, table
+from tastemill.queries.common import saved_model, store_with, stream, table
 from tastemill.session import cached
 from tastemill.sources.text import TextFiles
 from tastemill.streaming import learning
@@ -108,3 +108,8 @@ def test_the_job_from_files_sends_one_block_per_core(spark, dense, tmp_path, sto
     path = tmp_path / "ratings.txt"
     path.write_text("".join("{userid} {itemid} {rating} {ts}\n".format(**row) for row in dense))
     assert blocks_sent(lambda: recommender.recommend_from_files(TextFiles(spark, str(path)), store, [QUICK])) < 6
+
+
+def test_a_challenger_sends_one_block_per_core(spark, odd_dir, ratings, store, blocks_sent):
+    feed, saved = table(spark, odd_dir, "rating_feed"), saved_model(spark, odd_dir)
+    assert blocks_sent(lambda: models.retrain_and_promote(ratings, feed, saved, store, QUICK)) < 6
