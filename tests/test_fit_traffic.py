@@ -113,3 +113,7 @@ def test_the_job_from_files_sends_one_block_per_core(spark, dense, tmp_path, sto
 def test_a_challenger_sends_one_block_per_core(spark, odd_dir, ratings, store, blocks_sent):
     feed, saved = table(spark, odd_dir, "rating_feed"), saved_model(spark, odd_dir)
     assert blocks_sent(lambda: models.retrain_and_promote(ratings, feed, saved, store, QUICK)) < 6
+
+
+def test_a_final_fit_sends_one_block_per_core(ratings, store, blocks_sent):
+    assert blocks_sent(lambda: models.refit_and_predict(ratings, store, QUICK).collect()) < 6
