@@ -117,3 +117,7 @@ def test_a_challenger_sends_one_block_per_core(spark, odd_dir, ratings, store, b
 
 def test_a_final_fit_sends_one_block_per_core(ratings, store, blocks_sent):
     assert blocks_sent(lambda: models.refit_and_predict(ratings, store, QUICK).collect()) < 6
+
+
+def test_the_main_job_sends_one_block_per_core(ratings, store, blocks_sent):
+    assert blocks_sent(lambda: recommender.train_and_recommend(ratings, store, [QUICK])) < 6
