@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import ExitStack, contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
@@ -101,7 +102,7 @@ def executed_plans() -> Iterator[list[str]]:
 
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The size of the shuffle files that `work` leaves on the disk."""
+    """The size of the shuffle files that `work` writes. They are watched, since Spark deletes them as it goes."""
 
     def sizes() -> dict[Path, int]:
         found = {}
@@ -110,9 +111,15 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
                 found[path] = path.stat().st_size
         return found
 
-    before = sizes()
-    work()
-    return sum(size for path, size in sizes().items() if path not in before)
+    before, seen = sizes(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(work)
+        while wait([running], timeout=0.03).not_done:
+            seen |= sizes()
+        running.result()
+    written = sum(size for path, size in (seen | sizes()).items() if path not in before)
+    assert written, "no shuffle files were found"
+    return written
 
 
 def largest_share(df: DataFrame, *groups) -> float:

@@ -125,3 +125,7 @@ def test_the_main_job_sends_one_block_per_core(ratings, store, blocks_sent):
 
 def test_the_report_sends_one_block_per_core(ratings, store, blocks_sent):
     assert blocks_sent(lambda: recommender.train(ratings, store, [QUICK])) < 6
+
+
+def test_a_plain_fit_sends_one_block_per_core(ratings, store, blocks_sent):
+    assert blocks_sent(lambda: models.fit(ratings, store, QUICK)) < 6
